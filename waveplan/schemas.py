@@ -246,3 +246,38 @@ FEED_STAGING_TABLE = {
     "mailbox_stats": "MailboxStatisticsStaging",
     "grants": "ExchangePermissionsStaging",
 }
+
+# Column lists of the staging tables this library writes, in table order.
+STAGING_COLUMNS = {
+    "directory_users_staging": (
+        "ObjectGUID SamAccountName userPrincipalName cn displayName GivenName SurName DistinguishedName "
+        "CanonicalName Mail mailNickname employeeID employeeNumber enabled department company city c co "
+        "physicalDeliveryOfficeName targetAddress altRecipient forwardingAddress deliverandRedirect "
+        "msExchRecipientTypeDetails msExchRemoteRecipientType msExchHideFromAddressLists homeMDB "
+        "legacyExchangeDN notes extensionattribute1 extensionattribute5 whenCreated whenChanged "
+        "LastLogonDate AccountExpirationDate msExchWhenMailboxCreated mS_DS_ConsistencyGuid "
+        "msExchMailboxGUID msExchArchiveGUID proxyAddresses memberof msExchPoliciesExcluded "
+        "msexchextensioncustomattribute1 ExpectedAzureADImmutableID SourceOrganization").split(),
+    "cloud_users_staging": (
+        "ObjectId UserPrincipalName ImmutableId DisplayName FirstName LastName Department City "
+        "UsageLocation UserType IsLicensed BlockCredential ValidationStatus WhenCreated LastDirSyncTime "
+        "SoftDeletionTimestamp ProxyAddresses AlternateEmailAddresses AlternateMobilePhones Licenses "
+        "ServiceStatus SourceOrganization").split(),
+    "recipients_staging": (
+        "Guid SourceOrganization ExchangeGuid Alias Name DisplayName DistinguishedName PrimarySmtpAddress "
+        "RecipientType RecipientTypeDetails SamAccountName Department City Company Database "
+        "MailboxMoveBatchName MailboxMoveStatus CustomAttribute1 HiddenFromAddressListsEnabled WhenCreated "
+        "EmailAddresses ManagedBy Capabilities").split(),
+    "mailboxes_staging": (
+        "Guid SourceOrganization ExchangeGuid ArchiveGuid Alias DisplayName PrimarySmtpAddress "
+        "UserPrincipalName RecipientTypeDetails Database ArchiveQuota MaxSendSize LitigationHoldEnabled "
+        "IsShared ForwardingSmtpAddress WhenMailboxCreated EmailAddresses GrantSendOnBehalfTo "
+        "Languages").split(),
+    "mailbox_stats_staging": (
+        "MailboxGuid DisplayName Database DatabaseName ServerName ItemCount DeletedItemCount "
+        "AssociatedItemCount TotalItemSize TotalDeletedItemSize IsArchiveMailbox IsQuarantined IsValid "
+        "DisconnectReason DisconnectDate LastLogonTime LastLoggedOnUserAccount StorageLimitStatus "
+        "TotalItemSizeInBytes TotalDeletedItemSizeInBytes TotalItemSizeInGB TotalDeletedItemSizeInGB "
+        "SourceOrganization").split(),
+    "permissions_staging": PERMISSION_COLUMNS,
+}

@@ -1,10 +1,16 @@
 """Validated loads into versioned tables.
 
-A table is a folder of immutable versions, ``<root>/<table>/version=<n>``. A load
-writes version n+1 and becomes current only when Spark commits it (the
-``_SUCCESS`` marker); until then readers keep seeing version n, and a failed or
-interrupted load leaves it untouched. Nothing is ever overwritten in place, so
-a job may read the current version of a table while writing the next one.
+A table is a folder of immutable versions::
+
+    <warehouse>/<table>/version=<n>/data/              full snapshot written by a replace
+    <warehouse>/<table>/version=<n>/appends/batch=<id>/ batches appended to that snapshot
+
+A replace writes version n+1; it becomes current only once Spark commits its
+``data`` folder (the ``_SUCCESS`` marker), so readers keep seeing version n until
+then and a failed or interrupted load leaves it untouched. Nothing is rewritten
+in place, so a job may read the current version of a table while writing the
+next one. An append writes one folder per batch id below the current version,
+so a batch that is rerun after a stop is stored once.
 """
 
 from __future__ import annotations
@@ -12,59 +18,86 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waveplan.session import work_path
 
-_VERSION = re.compile(r"version=(\d+)$")
+_VERSION = re.compile(r"^version=(\d+)$")
+_BATCH = re.compile(r"^batch=(.+)$")
+_TOKEN_FILE = "_RUN_TOKEN"
 
 
 class LoadError(ValueError):
     """A load was refused before anything was written."""
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
-def _committed_versions(spark: SparkSession, table_root: str) -> list[int]:
-    fs, root = _fs(spark, table_root)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        m = _VERSION.search(st.getPath().getName())
-        if m and st.isDirectory() and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
-def _all_versions(spark: SparkSession, table_root: str) -> list[int]:
-    fs, root = _fs(spark, table_root)
-    if not fs.exists(root):
-        return []
-    return sorted(int(m.group(1)) for st in fs.listStatus(root)
-                  if (m := _VERSION.search(st.getPath().getName())))
+class _FS:
+    """Thin access to the Hadoop file system of a path, for listing and markers."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        jvm = spark._jvm
+        self._jvm = jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self.root = self._Path(path)
+        self.fs = self.root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def path(self, *parts: str):
+        p = self.root
+        for part in parts:
+            p = self._Path(p, part)
+        return p
+
+    def exists(self, *parts: str) -> bool:
+        return bool(self.fs.exists(self.path(*parts)))
+
+    def children(self, *parts: str) -> list[str]:
+        p = self.path(*parts)
+        if not self.fs.exists(p):
+            return []
+        return [st.getPath().getName() for st in self.fs.listStatus(p) if st.isDirectory()]
+
+    def write_text(self, text: str, *parts: str) -> None:
+        out = self.fs.create(self.path(*parts), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def read_text(self, *parts: str) -> str | None:
+        p = self.path(*parts)
+        if not self.fs.exists(p):
+            return None
+        stream = self.fs.open(p)
+        try:
+            io = self._jvm.java.io
+            return io.BufferedReader(io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
 
 
 def warehouse_root(spark: SparkSession, warehouse: str | None = None) -> str:
+    """Folder of the versioned tables: ``warehouse`` or the shared work folder."""
     return warehouse.rstrip("/") if warehouse else work_path(spark, "warehouse")
 
 
 class VersionedTable:
-    """A folder of committed versions of one table."""
+    """One table stored as committed versions below ``<warehouse>/<name>``."""
 
     def __init__(self, spark: SparkSession, name: str, warehouse: str | None = None):
         self.spark = spark
         self.name = name
         self.root = f"{warehouse_root(spark, warehouse)}/{name}"
 
+    def _fs(self) -> _FS:
+        return _FS(self.spark, self.root)
+
+    def _versions(self) -> list[int]:
+        return sorted(int(m.group(1)) for n in self._fs().children() if (m := _VERSION.match(n)))
+
     def current_version(self) -> int | None:
-        v = _committed_versions(self.spark, self.root)
-        return v[-1] if v else None
+        fs = self._fs()
+        committed = [v for v in self._versions() if fs.exists(f"version={v}", "data", "_SUCCESS")]
+        return committed[-1] if committed else None
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/version={version}"
@@ -72,30 +105,92 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current_version() is not None
 
+    def token(self, version: int | None = None) -> str | None:
+        version = self.current_version() if version is None else version
+        if version is None:
+            return None
+        return self._fs().read_text(f"version={version}", _TOKEN_FILE)
+
+    def _batches(self, version: int) -> list[str]:
+        fs = self._fs()
+        names = fs.children(f"version={version}", "appends")
+        return sorted(n for n in names if _BATCH.match(n)
+                      and fs.exists(f"version={version}", "appends", n, "_SUCCESS"))
+
     def read(self, schema: StructType | None = None, version: int | None = None) -> DataFrame | None:
+        """The rows of a version (the current one by default): its snapshot
+        plus every committed batch appended to it."""
         version = self.current_version() if version is None else version
         if version is None:
             return None
+        paths = [f"{self.version_path(version)}/data"]
+        paths += [f"{self.version_path(version)}/appends/{b}" for b in self._batches(version)]
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.version_path(version))
+        return reader.parquet(*paths)
 
-    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
+    def write(self, df: DataFrame, token: str | None = None, before_commit=None) -> int:
         """Write ``df`` as the next version and return its number.
 
-        The number is one above every version folder present, committed or
-        not, so a retry after an interrupted write never reuses a half-written
-        folder.
+        With a ``token`` naming the run, a rerun of a run that already
+        committed returns that version instead of writing again. A new
+        version number is one above every version folder present, committed
+        or not, so a half-written folder is never reused. ``before_commit``
+        is called with the new version's folder before its snapshot is
+        written, to store companion outputs that must exist once it is current.
         """
-        existing = _all_versions(self.spark, self.root)
+        if token is not None:
+            current = self.current_version()
+            if current is not None and self.token(current) == token:
+                return current
+        existing = self._versions()
         version = (existing[-1] + 1) if existing else 1
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(version))
+        if token is not None:
+            self._fs().write_text(token, f"version={version}", _TOKEN_FILE)
+        if before_commit is not None:
+            before_commit(self.version_path(version))
+        df.write.mode("errorifexists").parquet(f"{self.version_path(version)}/data")
         return version
 
+    def append(self, df: DataFrame, batch_id: str, empty_like: DataFrame | None = None) -> int:
+        """Append ``df`` as batch ``batch_id`` of the current version.
+
+        A missing table is created first, with an empty snapshot shaped like
+        ``empty_like`` (or ``df``). A batch already committed is skipped; one
+        left half-written by a stop is written again in full.
+        """
+        version = self.current_version()
+        if version is None:
+            shape = empty_like if empty_like is not None else df
+            version = self.write(shape.limit(0))
+        if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
+            raise ValueError(f"batch id {batch_id!r} must be letters, digits, '.', '_' or '-'")
+        if f"batch={batch_id}" not in self._batches(version):
+            df.write.mode("overwrite").parquet(f"{self.version_path(version)}/appends/batch={batch_id}")
+        return version
+
+
+def input_token(spark: SparkSession, paths: list[str], *params) -> str:
+    """A name for one run over given inputs: the parameters plus each input
+    file's path, length and modification time. A rerun over unchanged
+    inputs gets the same token; changed inputs get a new one."""
+    import hashlib
+    h = hashlib.sha256(repr(params).encode("utf-8"))
+    for path in paths:
+        fs = _FS(spark, path)
+        if not fs.fs.exists(fs.root):
+            h.update(f"{path}:missing".encode("utf-8"))
+            continue
+        it = fs.fs.listFiles(fs.root, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode("utf-8"))
+    return h.hexdigest()[:32]
+
 
 def column_mismatches(actual: list[str], expected: list[str]) -> list[tuple[str, str]]:
     """(column, side) pairs where names differ, compared case-sensitively.
@@ -109,6 +204,7 @@ def column_mismatches(actual: list[str], expected: list[str]) -> list[tuple[str,
 
 
 def check_columns(df: DataFrame, expected: list[str], table: str) -> None:
+    """Raise LoadError naming every missing or extra column of ``df``."""
     problems = column_mismatches(df.columns, expected)
     if problems:
         detail = ", ".join(f"{c} ({side})" for c, side in problems)
@@ -116,27 +212,21 @@ def check_columns(df: DataFrame, expected: list[str], table: str) -> None:
 
 
 def load_replace(df: DataFrame, table: VersionedTable, expected_columns: list[str],
-                 validate: bool = True) -> DataFrame:
-    """Replace ``table`` with ``df`` after the column check; returns the new version."""
+                 validate: bool = True, token: str | None = None) -> DataFrame:
+    """Replace ``table`` with ``df`` after the column check; returns the new version's rows."""
     if validate:
         check_columns(df, expected_columns, table.name)
-    version = table.write(df.select(*expected_columns))
+    version = table.write(df.select(*expected_columns), token=token)
     return table.read(version=version)
 
 
-def load_append(df: DataFrame, table: VersionedTable, expected_columns: list[str],
+def load_append(df: DataFrame, table: VersionedTable, expected_columns: list[str], batch_id: str,
                 validate: bool = True) -> DataFrame:
-    """Append ``df`` to ``table`` by column name, creating the table if missing.
-
-    The next version is the current one plus the batch, so an interrupted
-    append leaves the table as it was and a rerun appends the batch once.
-    """
+    """Append ``df`` to ``table`` by column name, creating the table if missing."""
     if validate:
         check_columns(df, expected_columns, table.name)
-    current = table.read()
-    if current is not None and validate:
-        check_columns(df, current.columns, table.name)
-    batch = df.select(*expected_columns)
-    combined = batch if current is None else current.select(*expected_columns).unionByName(batch)
-    version = table.write(combined)
+        current = table.read()
+        if current is not None:
+            check_columns(df, current.columns, table.name)
+    version = table.append(df.select(*expected_columns), batch_id)
     return table.read(version=version)
