@@ -75,3 +75,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 def run_id() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def cut_lineage(df, eager: bool = True):
+    """Checkpoint ``df`` into the shared folder, cutting its lineage.
+
+    Iterative jobs call this every few rounds so plans stay small and a lost
+    executor recomputes from the last checkpoint, not from the inputs.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=eager)
