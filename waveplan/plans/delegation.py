@@ -253,3 +253,26 @@ def wave_dependency_matrix_from(grants: DataFrame, users: DataFrame, waves: Data
 def wave_dependency_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return wave_dependency_matrix_from(t.grants, t.user_master, t.wave_members)
+
+
+DEFAULT_WAVE_CAP = 500
+
+
+def pack_components_into_waves_from(grants: DataFrame, users: DataFrame, cap: int = DEFAULT_WAVE_CAP) -> DataFrame:
+    """A wave plan that never splits a delegation component, packed first fit under ``cap`` users."""
+    from waveplan.operators.packing import assign_waves, first_fit_ranges, rank_components
+    if cap < 1:
+        raise ValueError("cap must be at least 1")
+    members = cut_lineage(delegation_components_from(grants, users))
+    comps = members.select("component", "component_size").distinct()
+    # One row per distinct size: at most sqrt(2 N) rows for N users.
+    histogram = [(r["component_size"], r["n"]) for r in
+                 comps.groupBy("component_size").agg(F.count(F.lit(1)).alias("n")).collect()]
+    placed = assign_waves(rank_components(comps), first_fit_ranges(histogram, cap))
+    return (members.join(placed.select("component", "proposed_wave"), "component")
+            .select("ObjectGUID", "proposed_wave", "component", "component_size"))
+
+
+def pack_components_into_waves(spark: SparkSession, base_dir: str, cap: int = DEFAULT_WAVE_CAP) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return pack_components_into_waves_from(t.grants, t.user_master, cap)
