@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waveplan.functions.text import fold
-from waveplan.operators.constraints import ConstraintError, violations
+from waveplan.functions.text import utf16_length
+from waveplan.operators.constraints import ConstraintError
 from waveplan.schemas import MASTER_COLUMNS, MASTER_WIDTHS
 
 ID_BUCKET_CHARS = 3  # GUID prefix length used to number new users in parallel
@@ -73,22 +74,27 @@ def new_user_guids(master: DataFrame, staged: DataFrame) -> DataFrame:
 
 def check_snapshot(staged_master: DataFrame, allow_empty: bool = False) -> None:
     """Refuse a snapshot with NULL or repeated GUIDs, no rows, or values wider
-    than the master allows. Runs before anything is written."""
-    stats = staged_master.agg(F.count(F.lit(1)).alias("n"),
-                              F.count(F.when(F.col("ObjectGUID").isNull(), 1)).alias("null_keys")).first()
-    if stats["n"] == 0 and not allow_empty:
+    than the master allows. Runs before anything is written, as one job: a
+    count per folded GUID, then one row of totals and maximum widths."""
+    widths = {c: w for c, w in MASTER_WIDTHS.items() if w is not None}
+    per_key = (staged_master.groupBy(fold("ObjectGUID").alias("_g"))
+               .agg(F.count(F.lit(1)).alias("_n"),
+                    *[F.max(utf16_length(c)).alias(c) for c in widths]))
+    stats = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_g").isNull(), F.col("_n"))), F.lit(0)).alias("null_keys"),
+        F.count(F.when(F.col("_g").isNotNull() & (F.col("_n") > 1), 1)).alias("repeated_keys"),
+        *[F.max(c).alias(c) for c in widths]).first()
+    if stats["rows"] == 0 and not allow_empty:
         raise SyncError("the snapshot is empty; pass allow_empty=True to empty the master")
     if stats["null_keys"]:
         raise SyncError(f"the snapshot has {stats['null_keys']} rows without ObjectGUID")
-    dup = (staged_master.groupBy(fold("ObjectGUID").alias("g")).count()
-           .where(F.col("count") > 1).limit(5).collect())
-    if dup:
-        raise SyncError("the snapshot repeats ObjectGUIDs: " + ", ".join(r["g"] for r in dup))
-    wide = violations(staged_master, "ObjectGUID", [], MASTER_WIDTHS)
-    sample = wide.limit(5).collect()
-    if sample:
-        detail = ", ".join(f"{r['ObjectGUID']}.{r['column_name']}" for r in sample)
-        raise ConstraintError(f"values exceed the master widths: {detail}")
+    if stats["repeated_keys"]:
+        raise SyncError(f"the snapshot repeats {stats['repeated_keys']} ObjectGUIDs")
+    wide = [f"{c} ({int(stats[c])} > {w})" for c, w in widths.items()
+            if stats[c] is not None and stats[c] > w]
+    if wide:
+        raise ConstraintError("values exceed the master widths: " + ", ".join(wide))
 
 
 def next_master(master: DataFrame, staged_master: DataFrame, high_water: int | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ inputs finds its own committed version and returns it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,12 +165,18 @@ def refresh_all_staging(spark: SparkSession, base_dir: str, directory_org: str =
     for name, (rows, _, _) in plan.items():
         check_columns(rows, STAGING_COLUMNS[name], name)
     raise_if_violations(permission_violations(t.grants), "permission feed")
-    counts = []
-    for name, (rows, inputs, params) in plan.items():
+
+    def write_one(name: str) -> tuple[str, int]:
+        rows, inputs, params = plan[name]
         table = VersionedTable(spark, name, warehouse)
         token = _token(spark, base_dir, inputs, "all", *params)
         version = table.write(rows.select(*STAGING_COLUMNS[name]), token=token)
-        counts.append((name, table.read(version=version).count()))
+        return name, table.read(version=version).count()
+
+    # The six tables are independent: submit their jobs concurrently so the
+    # cluster's task slots are shared between them.
+    with ThreadPoolExecutor(max_workers=len(plan)) as pool:
+        counts = list(pool.map(write_one, plan))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

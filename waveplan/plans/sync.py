@@ -29,25 +29,33 @@ def staged_master(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG)
 
 def plan_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG,
               allow_empty: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Check the snapshot and return the (next master, change set) plans."""
+    """Check the snapshot and return the (master, next master) plans.
+
+    The staged snapshot is persisted: the checks, the ID assignment and the
+    next master all read it, and a lost block is recomputed from the export.
+    """
     master = Tables(spark, base_dir).user_master
-    staged = staged_master(spark, base_dir, org)
+    staged = staged_master(spark, base_dir, org).persist()
     check_snapshot(staged, allow_empty)
-    nxt = next_master(master, staged, high_water_mark(master))
-    return nxt, master_changes(master, nxt)
+    return master, next_master(master, staged, high_water_mark(master))
 
 
 def run_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG, allow_empty: bool = False,
              warehouse: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Run the sync: write the change set, then the next master version."""
+    """Run the sync: write the next master, then the change set beside it, then commit."""
     table = VersionedTable(spark, "user_master", warehouse)
     token = input_token(spark, [table_path(base_dir, t) for t in ("user_master", "directory_users")],
                         org, allow_empty)
     current = table.current_version()
     if current is None or table.token(current) != token:
-        nxt, changes = plan_sync(spark, base_dir, org, allow_empty)
-        version = table.write(nxt, token=token,
-                              before_commit=lambda path: changes.write.mode("overwrite").parquet(f"{path}/changes"))
+        master, nxt = plan_sync(spark, base_dir, org, allow_empty)
+
+        def write_changes(path: str) -> None:
+            # The change set pairs the old master with the snapshot just written.
+            written = spark.read.schema(raw_schema("user_master")).parquet(f"{path}/data")
+            master_changes(master, written).write.mode("overwrite").parquet(f"{path}/changes")
+
+        version = table.write(nxt, token=token, before_commit=write_changes)
     else:
         version = current
     master_rows = table.read(raw_schema("user_master"), version=version)

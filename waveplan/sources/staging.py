@@ -5,9 +5,10 @@ A table is a folder of immutable versions::
     <warehouse>/<table>/version=<n>/data/              full snapshot written by a replace
     <warehouse>/<table>/version=<n>/appends/batch=<id>/ batches appended to that snapshot
 
-A replace writes version n+1; it becomes current only once Spark commits its
-``data`` folder (the ``_SUCCESS`` marker), so readers keep seeing version n until
-then and a failed or interrupted load leaves it untouched. Nothing is rewritten
+A replace writes version n+1; it becomes current only once its ``data`` folder
+and any companion outputs are written and the ``_COMMITTED`` marker is placed,
+so readers keep seeing version n until then and a failed or interrupted load
+leaves it untouched. Nothing is rewritten
 in place, so a job may read the current version of a table while writing the
 next one. An append writes one folder per batch id below the current version,
 so a batch that is rerun after a stop is stored once.
@@ -25,6 +26,7 @@ from waveplan.session import work_path
 _VERSION = re.compile(r"^version=(\d+)$")
 _BATCH = re.compile(r"^batch=(.+)$")
 _TOKEN_FILE = "_RUN_TOKEN"
+_COMMIT_FILE = "_COMMITTED"
 
 
 class LoadError(ValueError):
@@ -96,7 +98,7 @@ class VersionedTable:
 
     def current_version(self) -> int | None:
         fs = self._fs()
-        committed = [v for v in self._versions() if fs.exists(f"version={v}", "data", "_SUCCESS")]
+        committed = [v for v in self._versions() if fs.exists(f"version={v}", _COMMIT_FILE)]
         return committed[-1] if committed else None
 
     def version_path(self, version: int) -> str:
@@ -137,8 +139,9 @@ class VersionedTable:
         committed returns that version instead of writing again. A new
         version number is one above every version folder present, committed
         or not, so a half-written folder is never reused. ``before_commit``
-        is called with the new version's folder before its snapshot is
-        written, to store companion outputs that must exist once it is current.
+        is called with the new version's folder after its snapshot is
+        written and before the commit marker, to store companion outputs
+        (it may read the snapshot back) that must exist once it is current.
         """
         if token is not None:
             current = self.current_version()
@@ -148,9 +151,10 @@ class VersionedTable:
         version = (existing[-1] + 1) if existing else 1
         if token is not None:
             self._fs().write_text(token, f"version={version}", _TOKEN_FILE)
+        df.write.mode("errorifexists").parquet(f"{self.version_path(version)}/data")
         if before_commit is not None:
             before_commit(self.version_path(version))
-        df.write.mode("errorifexists").parquet(f"{self.version_path(version)}/data")
+        self._fs().write_text("committed", f"version={version}", _COMMIT_FILE)
         return version
 
     def append(self, df: DataFrame, batch_id: str, empty_like: DataFrame | None = None) -> int:
