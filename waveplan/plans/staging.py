@@ -209,3 +209,23 @@ def profile_column_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile_max_lengths(Tables(spark, base_dir).directory_users)
 
 
+
+
+# The migration batch feed: one row per mailbox placed in a move batch by the
+# permission analysis tool, written as CSV with a header.
+BATCH_FEED_DDL = "BatchName string, ObjectGUID string, PrimarySmtpAddress string, Wave decimal(3,2)"
+BATCH_FEED_COLUMNS = ["BatchName", "ObjectGUID", "PrimarySmtpAddress", "Wave"]
+
+
+def load_batch_feed(spark: SparkSession, path: str, schema: str = BATCH_FEED_DDL,
+                    warehouse: str | None = None) -> DataFrame:
+    """Load the migration batch CSV feed into its own staging table.
+
+    The feed is read with the caller's schema and fails on malformed records;
+    the column names are checked before the table is replaced. The batch feed
+    has its own table, so it never overwrites the permission staging table.
+    """
+    from waveplan.sources.tables import read_csv_feed
+    feed = read_csv_feed(spark, path, schema)
+    table = VersionedTable(spark, "migration_batches_staging", warehouse)
+    return load_replace(feed, table, BATCH_FEED_COLUMNS, token=input_token(spark, [path], schema))
