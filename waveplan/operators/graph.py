@@ -75,12 +75,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every edge joins a leaf to its component's root: no node is
-    both a leaf and a root, and no leaf has two roots."""
-    leaves = edges.groupBy("a").agg(F.count_distinct("b").alias("roots"))
-    if leaves.where(F.col("roots") > 1).limit(1).count():
-        return False
-    roots = edges.select(F.col("b").alias("a")).distinct()
-    return leaves.join(roots, "a", "left_semi").limit(1).count() == 0
+    both a leaf and a root, and no leaf has two roots. One grouped pass."""
+    roles = (edges.select(F.col("a").alias("n"), F.col("b").alias("root"))
+             .unionByName(edges.select(F.col("b").alias("n"), F.lit(None).cast("string").alias("root"))))
+    per_node = roles.groupBy("n").agg(F.count_distinct("root").alias("roots"),
+                                      F.max(F.col("root").isNull()).alias("is_root"))
+    bad = per_node.where((F.col("roots") > 1) | ((F.col("roots") == 1) & F.col("is_root")))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(nodes: DataFrame, weights: DataFrame, max_rounds: int = 64) -> DataFrame:

@@ -177,9 +177,10 @@ def stale_enabled_accounts_from(directory_users: DataFrame, as_of: datetime = DE
                                 days: int = 90) -> DataFrame:
     """Enabled accounts with no logon within ``days`` days before ``as_of``."""
     acc = user_accounts(directory_users).where(F.col("enabled"))
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    # Wall-clock arithmetic on timestamp_ntz values: no session time zone is involved.
+    as_of_col = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     cutoff = as_of_col - F.make_dt_interval(F.lit(days))
-    micros = F.unix_micros(as_of_col.cast("timestamp")) - F.unix_micros(F.col("LastLogonDate").cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("LastLogonDate"), as_of_col)
     days_since = F.floor(micros / F.lit(86_400_000_000)).cast("int")
     return (acc.where(F.col("LastLogonDate").isNull() | (F.col("LastLogonDate") < cutoff))
             .select("ObjectGUID", "sAMAccountName", "LastLogonDate", days_since.alias("days_since")))
