@@ -1,4 +1,7 @@
-"""Sketch estimates and samples stay within their stated error."""
+"""Sketch estimates and samples stay within their stated error.
+
+Rows built here are made up for the test.
+"""
 
 import math
 

@@ -1,4 +1,7 @@
-"""Delegation graph jobs against brute-force versions on small random graphs."""
+"""Delegation graph jobs against brute-force versions on small random graphs.
+
+Rows built here are made up for the test.
+"""
 
 import random
 from collections import defaultdict

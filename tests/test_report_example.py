@@ -1,4 +1,7 @@
-"""The six-user example: every report's expected rows, worked out by hand."""
+"""A six-user example: every report's expected rows, worked out by hand.
+
+All users, addresses, GUIDs and security identifiers here are made up for the test.
+"""
 
 from decimal import Decimal
 

@@ -1,4 +1,7 @@
-"""Validated, versioned staging loads."""
+"""Validated, versioned staging loads.
+
+Rows built here are made up for the test.
+"""
 
 import os
 import tempfile

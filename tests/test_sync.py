@@ -1,4 +1,7 @@
-"""Master sync laws: IDs, change set, idempotence and refusals."""
+"""Master sync laws: IDs, change set, idempotence and refusals.
+
+Rows built here are made up for the test.
+"""
 
 import os
 import tempfile

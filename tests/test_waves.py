@@ -1,4 +1,7 @@
-"""Wave edits against a step-by-step replay of the request log."""
+"""Wave edits against a step-by-step replay of the request log.
+
+Rows built here are made up for the test.
+"""
 
 import random
 from datetime import datetime, timedelta

@@ -23,7 +23,7 @@ from waveplan.operators.normalize import (
 )
 from waveplan.schemas import (
     FEED_STAGING_TABLE, PERMISSION_COLUMNS, PERMISSION_NOT_NULL, PERMISSION_WIDTHS, STAGED_USER_DEFAULT_WIDTH,
-    STAGED_USER_WIDTHS, STAGING_COLUMNS, STAGING_REFERENCE_COLUMNS,
+    STAGED_USER_WIDTHS, STAGING_COLUMNS, FULL_STAGING_COLUMNS,
 )
 from waveplan.sources.staging import (
     VersionedTable, check_columns, column_mismatches, input_token, load_append, load_replace,
@@ -188,7 +188,7 @@ def compare_feed_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     rows = []
     for feed, staging in FEED_STAGING_TABLE.items():
-        for column, side in column_mismatches(getattr(t, feed).columns, STAGING_REFERENCE_COLUMNS[staging]):
+        for column, side in column_mismatches(getattr(t, feed).columns, FULL_STAGING_COLUMNS[staging]):
             rows.append((feed, column, side))
     return spark.createDataFrame(rows, "feed string, column_name string, side string")
 

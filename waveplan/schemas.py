@@ -228,7 +228,7 @@ MapiIdentity ObjectClass ServerName StorageLimitStatus TotalDeletedItemSize Tota
 TotalItemSizeInBytes TotalDeletedItemSizeInBytes TotalItemSizeInGB TotalDeletedItemSizeInGB
 """
 
-STAGING_REFERENCE_COLUMNS = {
+FULL_STAGING_COLUMNS = {
     "ADUsersStaging": _ADUSERS_STAGING.split(),
     "AzureUsersStaging": _AZUREUSERS_STAGING.split(),
     "ExchangeRecipientsStaging": _RECIPIENTS_STAGING.split(),
