@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from helpers import frame
 from waveplan.operators.constraints import ConstraintError
 from waveplan.operators.sync import (
-    SyncError, assign_ids, check_snapshot, high_water_mark, master_changes, new_user_guids, next_master,
+    SyncError, assign_ids, check_snapshot, high_water_mark, sync_changes, new_user_guids, sync_snapshot,
     staging_to_master_columns,
 )
 from waveplan.plans import sync
@@ -49,22 +49,22 @@ def test_ids_do_not_depend_on_partitioning(spark):
 
 def test_deleted_highest_id_is_not_reused(spark):
     master = master_rows(spark, [{"ID": 1, "ObjectGUID": "a"}, {"ID": 9, "ObjectGUID": "z"}])
-    nxt = next_master(master, staged_rows(spark, ["a", "n"]))
+    nxt = sync_snapshot(master, staged_rows(spark, ["a", "n"]))
     assert {r["ObjectGUID"]: r["ID"] for r in nxt.collect()} == {"a": 1, "n": 10}
 
 
 def test_change_set_actions_and_second_sync(spark):
     master = master_rows(spark, [{"ID": 1, "ObjectGUID": "a", "department": "old"}, {"ID": 2, "ObjectGUID": "gone"}])
     staged = staged_rows(spark, ["A", "new"])
-    nxt = next_master(master, staged)
-    changes = master_changes(master, nxt)
+    nxt = sync_snapshot(master, staged)
+    changes = sync_changes(master, nxt)
     actions = sorted((r["action"], r["old_ObjectGUID"], r["new_ObjectGUID"]) for r in changes.collect())
     assert actions == [("DELETE", "gone", None), ("INSERT", None, "new"), ("UPDATE", "a", "A")]
     # Laws: new_ columns of UPDATE and INSERT rows are the next master; a
     # second sync against it gives only UPDATE rows with old equal to new.
     new_cols = [F.col(f"new_{c}").alias(c) for c in MASTER_COLUMNS]
     assert sorted(changes.where("action != 'DELETE'").select(*new_cols).collect()) == sorted(nxt.collect())
-    again = master_changes(nxt, next_master(nxt, staged)).collect()
+    again = sync_changes(nxt, sync_snapshot(nxt, staged)).collect()
     assert {r["action"] for r in again} == {"UPDATE"}
     assert all(r[f"old_{c}"] == r[f"new_{c}"] for r in again for c in MASTER_COLUMNS)
 
@@ -72,7 +72,7 @@ def test_change_set_actions_and_second_sync(spark):
 def test_unchanged_row_is_an_update(spark):
     master = master_rows(spark, [{"ID": 1, "ObjectGUID": "a", "enabled": True, "department": "d",
                                   "sAMAccountName": "sam-a"}])
-    changes = master_changes(master, next_master(master, staged_rows(spark, ["a"]))).collect()
+    changes = sync_changes(master, sync_snapshot(master, staged_rows(spark, ["a"]))).collect()
     assert [r["action"] for r in changes] == ["UPDATE"]
 
 

@@ -27,15 +27,6 @@ def live_statistics(stats: DataFrame) -> DataFrame:
     return stats.where(~F.lower(F.col("DisconnectReason")).eqNullSafe("softdeleted"))
 
 
-def mounted_statistics(stats: DataFrame, databases: DataFrame) -> DataFrame:
-    """Statistics of databases that are mounted (a NULL flag is not mounted).
-
-    A semi join, so a database listed twice never repeats a statistics row.
-    """
-    mounted = databases.where(F.col("Mounted")).select(F.col("Name").alias("_db"))
-    return stats.join(mounted, stats["DatabaseName"] == mounted["_db"], "left_semi")
-
-
 def onprem_mailbox_rows(recipients: DataFrame, org: str = ONPREM_ORG) -> DataFrame:
     """Recipients of the on-premises organisation that are real mailboxes there.
 
@@ -48,6 +39,13 @@ def onprem_mailbox_rows(recipients: DataFrame, org: str = ONPREM_ORG) -> DataFra
         & ~F.col("RecipientTypeDetails").ilike("remote%"))
 
 
+def onprem_mailboxes(recipients: DataFrame, org: str = ONPREM_ORG) -> DataFrame:
+    """On-premises mailboxes projected to their folded GUID ``_ek``, address and type details."""
+    return (onprem_mailbox_rows(recipients, org)
+            .select(fold("Guid").alias("_ek"), F.col("PrimarySmtpAddress").alias("PrimarySMTPAddress"),
+                    F.col("RecipientTypeDetails").alias("OPRecipientType")))
+
+
 def cloud_recipients(recipients: DataFrame, org: str = CLOUD_ORG) -> DataFrame:
     return recipients.where(eq_ci("SourceOrganization", org))
 

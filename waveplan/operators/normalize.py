@@ -12,15 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, StringType
 
-from waveplan.functions.guids import guid_from_bytes, immutable_id
-from waveplan.functions.sizes import bytes_to_gb, size_bytes
+from waveplan.functions.guids import guid_from_bytes
 from waveplan.functions.text import eq_ci
 from waveplan.functions.values import bool_text, join_list, null_if_falsy
-from waveplan.operators.filters import live_statistics, mounted_statistics, user_accounts
+from waveplan.operators.cleaning import (
+    derive_immutable_ids, flatten_licenses, null_falsy_values, parse_size_columns, size_columns_to_gb, tag_source,
+)
+from waveplan.operators.filters import live_statistics, user_accounts
+from waveplan.operators.joins import stats_in_mounted_databases
 
 
-def conform_records(df: DataFrame, renames: dict[str, str] | None = None,
-                    flags_as_text: bool = True) -> list[Column]:
+def conformed_columns(df: DataFrame, renames: dict[str, str] | None = None,
+                      flags_as_text: bool = True) -> list[Column]:
     """Staging expressions for every column of ``df``, in its column order.
 
     Falsy values become NULL first. Then string lists are joined with '|',
@@ -41,42 +44,29 @@ def conform_records(df: DataFrame, renames: dict[str, str] | None = None,
     return out
 
 
-def directory_staging(raw_users: DataFrame, org: str) -> DataFrame:
-    """Directory staging rows: user accounts only, flat lists, decoded GUIDs,
-    the expected cloud anchor and the organisation tag."""
-    users = user_accounts(raw_users).drop("sAMAccountType")
-    cols = conform_records(users, renames={"sAMAccountName": "SamAccountName"})
-    return users.select(*cols,
-                        immutable_id(F.col("ObjectGUID")).alias("ExpectedAzureADImmutableID"),
-                        F.lit(org).alias("SourceOrganization"))
-
+def conform_records(df: DataFrame, renames: dict[str, str] | None = None, flags_as_text: bool = True) -> DataFrame:
+    """Make records a flat, loadable table: see ``conformed_columns``."""
+    return df.select(*conformed_columns(df, renames, flags_as_text))
 
-def _nonempty_join(arr: Column) -> Column:
-    joined = F.array_join(arr, "|")
-    return F.when(joined != "", joined)
 
-
-def _license_text(licenses: Column) -> tuple[Column, Column]:
-    skus = F.transform(licenses, lambda lic: lic["AccountSkuID"])
-    plans = F.flatten(F.transform(
-        licenses,
-        lambda lic: F.coalesce(
-            F.transform(lic["ServiceStatus"], lambda s: F.concat(
-                F.coalesce(s["ServicePlan"]["ServiceName"], F.lit("")), F.lit("="),
-                F.coalesce(s["ProvisioningStatus"], F.lit("")))),
-            F.array().cast("array<string>"))))
-    return _nonempty_join(skus), _nonempty_join(plans)
+def normalize_directory_users(raw: DataFrame, org: str, columns: list[str] | None = None) -> DataFrame:
+    """Directory staging rows: user accounts only, flat lists, decoded GUIDs,
+    the expected cloud anchor and the organisation tag. ``columns`` limits
+    the export's attributes that are kept."""
+    users = user_accounts(raw).drop("sAMAccountType")
+    if columns:
+        users = users.select(*[c for c in users.columns if c in set(columns) | {"ObjectGUID"}])
+    flat = conform_records(users, renames={"sAMAccountName": "SamAccountName"})
+    return tag_source(derive_immutable_ids(flat, "ObjectGUID"), org)
 
 
-def cloud_user_staging(cloud_users: DataFrame, org_name: str) -> DataFrame:
+def normalize_cloud_users(cloud_users: DataFrame, org_name: str) -> DataFrame:
     """Cloud user staging rows, active and soft-deleted alike, tagged with the
-    tenant's initial domain name."""
-    base = cloud_users.drop("Licenses")
-    cols = conform_records(base)
-    lic = null_if_falsy(F.col("Licenses"), cloud_users.schema["Licenses"].dataType)
-    skus, plans = _license_text(lic)
-    return cloud_users.select(*cols, skus.alias("Licenses"), plans.alias("ServiceStatus"),
-                              F.lit(org_name).alias("SourceOrganization"))
+    tenant's initial domain name. Licences become two pipe-joined texts."""
+    lic_type = cloud_users.schema["Licenses"].dataType
+    flat = cloud_users.select(*conformed_columns(cloud_users.drop("Licenses")),
+                              null_if_falsy(F.col("Licenses"), lic_type).alias("Licenses"))
+    return tag_source(flatten_licenses(flat, "Licenses"), org_name)
 
 
 def initial_domain_name(domains: DataFrame) -> str:
@@ -91,32 +81,28 @@ def initial_domain_name(domains: DataFrame) -> str:
     return rows[0]["Name"]
 
 
-def recipient_staging(recipients: DataFrame, org: str) -> DataFrame:
+def normalize_recipients(recipients: DataFrame, org: str) -> DataFrame:
     """Staging rows of one organisation's recipients; repeated rows are kept."""
-    rows = recipients.where(eq_ci("SourceOrganization", org))
-    return rows.select(*conform_records(rows))
+    return conform_records(recipients.where(eq_ci("SourceOrganization", org)))
 
 
-def mailbox_staging(mailboxes: DataFrame) -> DataFrame:
+def normalize_mailboxes(mailboxes: DataFrame) -> DataFrame:
     """Mailbox staging rows; quota texts stay text and the all-zero
     ArchiveGuid is text, so it stays."""
-    return mailboxes.select(*conform_records(mailboxes))
+    return conform_records(mailboxes)
 
 
 STATS_SIZE_COLUMNS = {"TotalItemSize": "TotalItemSizeInBytes",
                       "TotalDeletedItemSize": "TotalDeletedItemSizeInBytes"}
+STATS_GB_COLUMNS = {"TotalItemSizeInBytes": "TotalItemSizeInGB",
+                    "TotalDeletedItemSizeInBytes": "TotalDeletedItemSizeInGB"}
 
 
-def mailbox_stats_staging(stats: DataFrame, databases: DataFrame, org: str) -> DataFrame:
+def normalize_mailbox_stats(stats: DataFrame, databases: DataFrame, org: str) -> DataFrame:
     """Live statistics of mounted databases, with sizes in bytes and gigabytes.
 
     Falsy values are cleared last, so zero sizes and counts become NULL too.
     """
-    live = live_statistics(mounted_statistics(stats, databases))
-    byte_cols = [size_bytes(src).alias(dst) for src, dst in STATS_SIZE_COLUMNS.items()]
-    typed = live.select(*live.columns, *byte_cols,
-                        bytes_to_gb(F.col("TotalItemSizeInBytes")).alias("TotalItemSizeInGB"),
-                        bytes_to_gb(F.col("TotalDeletedItemSizeInBytes")).alias("TotalDeletedItemSizeInGB"),
-                        F.lit(org).alias("SourceOrganization"))
-    return typed.select(*[null_if_falsy(F.col(f.name), f.dataType).alias(f.name)
-                          for f in typed.schema.fields])
+    live = live_statistics(stats_in_mounted_databases(stats, databases))
+    sized = size_columns_to_gb(parse_size_columns(live, STATS_SIZE_COLUMNS), STATS_GB_COLUMNS)
+    return null_falsy_values(tag_source(sized, org))

@@ -97,7 +97,7 @@ def check_snapshot(staged_master: DataFrame, allow_empty: bool = False) -> None:
         raise ConstraintError("values exceed the master widths: " + ", ".join(wide))
 
 
-def next_master(master: DataFrame, staged_master: DataFrame, high_water: int | None = None) -> DataFrame:
+def sync_snapshot(master: DataFrame, staged_master: DataFrame, high_water: int | None = None) -> DataFrame:
     """The master after the sync, with the master's columns."""
     if high_water is None:
         high_water = high_water_mark(master)
@@ -110,7 +110,7 @@ def next_master(master: DataFrame, staged_master: DataFrame, high_water: int | N
                            for c in MASTER_COLUMNS])
 
 
-def master_changes(master: DataFrame, next_rows: DataFrame) -> DataFrame:
+def sync_changes(master: DataFrame, next_rows: DataFrame) -> DataFrame:
     """Before image, action and after image of every user in either table."""
     old = master.select(fold("ObjectGUID").alias("_k"), *[F.col(c).alias(f"old_{c}") for c in MASTER_COLUMNS],
                         F.lit(True).alias("_in_old"))

@@ -13,19 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waveplan.functions.text import fold, xml_escape
+from waveplan.functions.text import fold
 from waveplan.functions.waves import check_wave
 from waveplan.operators.filters import (
-    CLOUD_ORG, DELEGATE_RIGHTS, ONPREM_ORG, cloud_recipients, delegate_grants, onprem_mailbox_rows,
-    reportable_grants,
+    CLOUD_ORG, DELEGATE_RIGHTS, ONPREM_ORG, cloud_recipients, onprem_mailboxes, reportable_grants, wave_roster,
 )
-from waveplan.operators.normalize import mailbox_stats_staging
+from waveplan.operators.joins import (
+    both_directions, cross_wave_peers, grants_with_known_status, keyed_waves, mailbox_owners,
+    wave_boundary_grants, with_cloud_counterpart, with_mailbox_stats, with_wave,
+)
+from waveplan.operators.normalize import normalize_mailbox_stats
+from waveplan.operators.peers import PREFIX_COLUMNS, boundary_counts, peer_lists
 from waveplan.sources.tables import Tables
 
-PREFIX_COLUMNS = ["PrimarySMTPAddress", "userPrincipalName", "ObjectGUID", "employeeNumber", "enabled",
-                  "DistinguishedName", "department", "company", "city", "Notes", "OPRecipientType"]
-
-
 # ----------------------------------------------------------------- top targets / trustees
 
 TARGET_KEYS = ["TargetDistinguishedName", "TargetObjectGUID", "TargetPrimarySMTPAddress",
@@ -34,24 +34,21 @@ TRUSTEE_KEYS = ["TrusteeDistinguishedName", "TrusteeObjectGUID", "TrusteePrimary
                 "TrusteeRecipientType", "TrusteeRecipientTypeDetails"]
 
 
-def _grant_ranking(grants: DataFrame, users: DataFrame, keys: list[str], guid_col: str,
-                   counted, count_name: str, enabled_name: str, min_count: int,
-                   exclude: str) -> DataFrame:
+def _grant_ranking(grants: DataFrame, users: DataFrame, keys: list[str], role: str, counted,
+                   count_name: str, enabled_name: str, min_count: int, exclude: str) -> DataFrame:
     g = reportable_grants(grants, exclude)
-    folded = [fold(c).alias(f"_k_{c}") for c in keys]
     kcols = [f"_k_{c}" for c in keys]
+    guid_key = f"_k_{keys[1]}"
     # Partial aggregation of the feed per folded description, before any join:
     # map-side combine collapses hot targets or trustees in every task.
-    pre = (g.select(*folded, *keys, counted.alias("_counted"))
+    pre = (g.select(*[fold(c).alias(k) for c, k in zip(keys, kcols)], *keys, counted.alias("_counted"))
            .groupBy(*kcols)
-           .agg(*[F.min(c).alias(c) for c in keys], F.count("_counted").alias("_n")))
-    known = (users.where(F.col("enabled").isNotNull())
-             .select(fold("ObjectGUID").alias("_uk"), F.col("enabled").alias(enabled_name)))
-    joined = pre.join(known, pre[f"_k_{guid_col}"] == known["_uk"], "inner")
-    ranked = (joined.groupBy(*kcols, enabled_name)
-              .agg(F.sum("_n").cast("bigint").alias(count_name), *[F.min(c).alias(c) for c in keys])
-              .where(F.col(count_name) >= min_count))
-    return ranked
+           .agg(*[F.min(c).alias(c) for c in keys], F.count("_counted").alias("_n"))
+           .withColumn("_key", F.col(guid_key)))
+    joined = grants_with_known_status(pre, users, role, enabled_name)
+    return (joined.groupBy(*kcols, enabled_name)
+            .agg(F.sum("_n").cast("bigint").alias(count_name), *[F.min(c).alias(c) for c in keys])
+            .where(F.col(count_name) >= min_count))
 
 
 def top_targets_from(grants: DataFrame, users: DataFrame, min_count: int = 10,
@@ -62,7 +59,7 @@ def top_targets_from(grants: DataFrame, users: DataFrame, min_count: int = 10,
     is unknown or whose ``enabled`` is NULL drop out (a false flag stays).
     TrusteeCount counts non-NULL trustee GUIDs, repeats included.
     """
-    r = _grant_ranking(grants, users, TARGET_KEYS, "TargetObjectGUID", F.col("TrusteeObjectGUID"),
+    r = _grant_ranking(grants, users, TARGET_KEYS, "target", F.col("TrusteeObjectGUID"),
                        "TrusteeCount", "TargetEnabled", min_count, exclude)
     return (r.select("TrusteeCount", *TARGET_KEYS, "TargetEnabled")
             .orderBy(F.col("TrusteeCount").desc()))
@@ -75,7 +72,7 @@ def top_trustees_from(grants: DataFrame, users: DataFrame, min_count: int = 10,
     Each grant joins the user master on the trustee GUID. TargetCount counts
     the grant rows, repeats included.
     """
-    r = _grant_ranking(grants, users, TRUSTEE_KEYS, "TrusteeObjectGUID", F.lit(1),
+    r = _grant_ranking(grants, users, TRUSTEE_KEYS, "trustee", F.lit(1),
                        "TargetCount", "TrusteeEnabled", min_count, exclude)
     return (r.select("TargetCount", "TrusteeDistinguishedName", "TrusteeObjectGUID",
                      "TrusteePrimarySMTPAddress", "TrusteeEnabled", "TrusteeRecipientType",
@@ -93,64 +90,8 @@ def top_trustees(spark: SparkSession, base_dir: str, min_count: int = 10, exclud
     return top_trustees_from(t.grants, t.user_master, min_count, exclude)
 
 
-# ----------------------------------------------------------------- shared pieces
-
-def keyed_users(users: DataFrame) -> DataFrame:
-    """User master columns the reports show, with the folded GUID key ``_uk``."""
-    return users.select(fold("ObjectGUID").alias("_uk"), "userPrincipalName", "ObjectGUID",
-                        "employeeNumber", "enabled", "DistinguishedName", "department", "company",
-                        "city", F.col("notes").alias("Notes"), "msExchMailboxGUID")
-
-
-def keyed_waves(waves: DataFrame) -> DataFrame:
-    """Wave rows with the folded GUID key ``_wk``; repeated rows are kept."""
-    return waves.select(fold("ObjectGUID").alias("_wk"), "Wave")
-
-
-def keyed_onprem_mailboxes(recipients: DataFrame, org: str = ONPREM_ORG) -> DataFrame:
-    return (onprem_mailbox_rows(recipients, org)
-            .select(fold("Guid").alias("_ek"), F.col("PrimarySmtpAddress").alias("PrimarySMTPAddress"),
-                    F.col("RecipientTypeDetails").alias("OPRecipientType")))
-
-
-def delegate_pairs_keyed(grants: DataFrame, rights=DELEGATE_RIGHTS) -> DataFrame:
-    """Folded (target, trustee) GUIDs of delegate grants, one row per grant."""
-    return (delegate_grants(grants, rights)
-            .select(fold("TargetObjectGUID").alias("_t"), fold("TrusteeObjectGUID").alias("_r")))
-
-
 # ----------------------------------------------------------------- candidate list
 
-def _peer_lists(pairs: DataFrame, user_col: str, peer_col: str, users: DataFrame, waves: DataFrame,
-                list_name: str, count_name: str) -> DataFrame:
-    """Peer list and count per (user, own wave).
-
-    A peer counts when its wave is NULL or differs from the user's own wave;
-    for an unassigned user (own wave NULL) only unassigned peers count.
-    """
-    # Distinct (user, peer) before any join: repeated grants and rights add
-    # nothing to a list of distinct names, and a hub's fan-in shrinks to its
-    # distinct peers.
-    p = (pairs.where(F.col(peer_col).isNotNull())
-         .select(F.col(user_col).alias("_u"), F.col(peer_col).alias("_p")).distinct())
-    peer_names = users.select(F.col("_uk").alias("_p"), F.col("userPrincipalName").alias("_name"))
-    peer_waves = waves.select(F.col("_wk").alias("_p"), F.col("Wave").alias("_pw")).distinct()
-    peers = p.join(peer_names, "_p").join(peer_waves, "_p", "left")
-    own = (users.select(F.col("_uk").alias("_u"))
-           .join(waves.select(F.col("_wk").alias("_u"), F.col("Wave").alias("_w")).distinct(), "_u", "left"))
-    kept = (own.join(peers, "_u")
-            .where(F.col("_pw").isNull() | (F.col("_pw") != F.col("_w"))))
-    item = F.concat(F.lit("| "), xml_escape(F.col("_name")), F.lit(" "),
-                    F.coalesce(F.col("_pw").cast("string"), F.lit("")))
-    lists = (kept.groupBy("_u", "_w")
-             .agg(F.sort_array(F.collect_set(item)).alias("_items"),
-                  F.count_distinct("_name").alias(count_name)))
-    # Items are concatenated and the leading character dropped, so the text
-    # keeps the space after the first pipe.
-    text = F.substr(F.array_join("_items", ""), F.lit(2))
-    return lists.select("_u", "_w", F.when(F.size("_items") > 0, text).alias(list_name), count_name)
-
-
 def candidate_list_from(recipients: DataFrame, users: DataFrame, stats_staging: DataFrame,
                         waves: DataFrame, grants: DataFrame, onprem_org: str = ONPREM_ORG,
                         cloud_org: str = CLOUD_ORG, rights=DELEGATE_RIGHTS) -> DataFrame:
@@ -160,22 +101,11 @@ def candidate_list_from(recipients: DataFrame, users: DataFrame, stats_staging:
     Rows multiply with repeated recipients, statistics and wave rows, as the
     joins dictate; nothing is deduplicated silently.
     """
-    u = keyed_users(users)
-    w = keyed_waves(waves)
-    e = keyed_onprem_mailboxes(recipients, onprem_org)
-    ol = (cloud_recipients(recipients, cloud_org)
-          .select(fold("PrimarySmtpAddress").alias("_ak"),
-                  F.col("RecipientTypeDetails").alias("EOLRecipientType"),
-                  F.col("PrimarySmtpAddress").alias("EOLPrimarySMTP")))
-    st = stats_staging.select(fold("MailboxGuid").alias("_mk"), "ItemCount", "TotalItemSizeInGB",
-                              "DeletedItemCount", "TotalDeletedItemSizeInGB")
-    base = (e.join(u, e["_ek"] == u["_uk"], "inner")
-            .join(ol, fold(e["PrimarySMTPAddress"]) == ol["_ak"], "left")
-            .join(st, fold(u["msExchMailboxGUID"]) == st["_mk"], "left")
-            .join(w, u["_uk"] == w["_wk"], "left"))
-    pairs = delegate_pairs_keyed(grants, rights)
-    trustees = _peer_lists(pairs, "_t", "_r", u, w, "TrusteeAndWave", "TrusteeCount")
-    targets = _peer_lists(pairs, "_r", "_t", u, w, "TargetAndWave", "TargetCount")
+    owners = mailbox_owners(onprem_mailboxes(recipients, onprem_org), users)
+    twins = with_cloud_counterpart(owners, cloud_recipients(recipients, cloud_org))
+    base = with_wave(with_mailbox_stats(twins, stats_staging), waves)
+    trustees = peer_lists(cross_wave_peers(grants, users, waves, "target", rights), "TrusteeAndWave", "TrusteeCount")
+    targets = peer_lists(cross_wave_peers(grants, users, waves, "trustee", rights), "TargetAndWave", "TargetCount")
     out = (base
            .join(trustees, (base["_uk"] == trustees["_u"]) & base["Wave"].eqNullSafe(trustees["_w"]), "left")
            .drop("_u", "_w")
@@ -190,7 +120,7 @@ def candidate_list_from(recipients: DataFrame, users: DataFrame, stats_staging:
 def candidate_list(spark: SparkSession, base_dir: str, onprem_org: str = ONPREM_ORG,
                    cloud_org: str = CLOUD_ORG, rights=DELEGATE_RIGHTS) -> DataFrame:
     t = Tables(spark, base_dir)
-    stats = mailbox_stats_staging(t.mailbox_stats, t.mail_databases, onprem_org)
+    stats = normalize_mailbox_stats(t.mailbox_stats, t.mail_databases, onprem_org)
     return candidate_list_from(t.recipients, t.user_master, stats, t.wave_members, t.grants,
                                onprem_org, cloud_org, rights)
 
@@ -232,32 +162,15 @@ def wave_outsiders_from(recipients: DataFrame, users: DataFrame, waves: DataFram
     ConnectionCount counts grant rows times the outsider's matching user,
     recipient and wave rows, so every repeat adds.
     """
-    wave = check_wave(wave)
-    w = keyed_waves(waves)
-    members = (w.where(F.col("Wave") == F.lit(wave).cast("decimal(3,2)"))
-               .select(F.col("_wk").alias("_m")).distinct())
-    pairs = delegate_pairs_keyed(grants, rights)
-
-    def direction(member_col: str, outsider_col: str, label: str) -> DataFrame:
-        inside = pairs.join(members, pairs[member_col] == members["_m"], "left_semi")
-        out = (inside.where(F.col(outsider_col).isNotNull())
-               .join(members, inside[outsider_col] == members["_m"], "left_anti"))
-        # Count grant rows per outsider before joining its descriptive rows.
-        return (out.groupBy(F.col(outsider_col).alias("_o")).agg(F.count(F.lit(1)).alias("_n"))
-                .withColumn("ConnectionType", F.lit(label)))
-
-    counts = direction("_r", "_t", "Target").unionByName(direction("_t", "_r", "Trustee"))
-    u = keyed_users(users)
-    e = keyed_onprem_mailboxes(recipients, onprem_org)
-    joined = (counts.join(u, counts["_o"] == u["_uk"])
-              .join(e, counts["_o"] == e["_ek"])
-              .join(w, counts["_o"] == w["_wk"], "left"))
-    return (joined.groupBy(*PREFIX_COLUMNS, "ConnectionType", "Wave")
-            .agg(F.sum("_n").cast("bigint").alias("ConnectionCount"))
-            .select(*PREFIX_COLUMNS, "ConnectionType", "ConnectionCount", "Wave")
-            .orderBy(F.col("ConnectionCount").desc()))
+    roster = wave_roster(waves, check_wave(wave))
+    boundary = both_directions(wave_boundary_grants(grants, roster, "target", rights),
+                               wave_boundary_grants(grants, roster, "trustee", rights))
+    owners = mailbox_owners(onprem_mailboxes(recipients, onprem_org), users)
+    return boundary_counts(boundary, owners, keyed_waves(waves)).orderBy(F.col("ConnectionCount").desc())
 
 
 def wave_outsiders(spark: SparkSession, base_dir: str, wave="4.00", onprem_org: str = ONPREM_ORG) -> DataFrame:
     t = Tables(spark, base_dir)
     return wave_outsiders_from(t.recipients, t.user_master, t.wave_members, t.grants, wave, onprem_org)
+
+

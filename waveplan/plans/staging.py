@@ -18,8 +18,8 @@ from waveplan.functions.text import eq_ci
 from waveplan.operators.constraints import raise_if_violations, violations
 from waveplan.operators.filters import CLOUD_ORG, ONPREM_ORG
 from waveplan.operators.normalize import (
-    cloud_user_staging, directory_staging, initial_domain_name, mailbox_staging, mailbox_stats_staging,
-    recipient_staging,
+    normalize_cloud_users, normalize_directory_users, initial_domain_name, normalize_mailboxes, normalize_mailbox_stats,
+    normalize_recipients,
 )
 from waveplan.schemas import (
     FEED_STAGING_TABLE, PERMISSION_COLUMNS, PERMISSION_NOT_NULL, PERMISSION_WIDTHS, STAGED_USER_DEFAULT_WIDTH,
@@ -41,12 +41,12 @@ def _token(spark: SparkSession, base_dir: str, tables: list[str], *params) -> st
 # ----------------------------------------------------------------- row builders
 
 def directory_staging_rows(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG) -> DataFrame:
-    return directory_staging(Tables(spark, base_dir).directory_users, org)
+    return normalize_directory_users(Tables(spark, base_dir).directory_users, org)
 
 
 def cloud_staging_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return cloud_user_staging(t.cloud_users, initial_domain_name(t.tenant_domains))
+    return normalize_cloud_users(t.cloud_users, initial_domain_name(t.tenant_domains))
 
 
 def permission_violations(grants: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def refresh_recipient_staging(spark: SparkSession, base_dir: str, org: str = ONP
     plus this organisation's new rows; it is written beside the current one,
     never over the files being read. Returns the organisation's rows.
     """
-    rows = recipient_staging(Tables(spark, base_dir).recipients, org)
+    rows = normalize_recipients(Tables(spark, base_dir).recipients, org)
     table = VersionedTable(spark, "recipients_staging", warehouse)
     columns = STAGING_COLUMNS[table.name]
     check_columns(rows, columns, table.name)
@@ -101,7 +101,7 @@ def refresh_recipient_staging(spark: SparkSession, base_dir: str, org: str = ONP
 
 def refresh_mailbox_staging(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the mailbox staging table."""
-    rows = mailbox_staging(Tables(spark, base_dir).mailboxes)
+    rows = normalize_mailboxes(Tables(spark, base_dir).mailboxes)
     table = VersionedTable(spark, "mailboxes_staging", warehouse)
     return load_replace(rows, table, STAGING_COLUMNS[table.name],
                         token=_token(spark, base_dir, ["mailboxes"]))
@@ -111,7 +111,7 @@ def refresh_mailbox_stats_staging(spark: SparkSession, base_dir: str, org: str =
                                   warehouse: str | None = None) -> DataFrame:
     """Replace the statistics staging table with live statistics of mounted databases."""
     t = Tables(spark, base_dir)
-    rows = mailbox_stats_staging(t.mailbox_stats, t.mail_databases, org)
+    rows = normalize_mailbox_stats(t.mailbox_stats, t.mail_databases, org)
     table = VersionedTable(spark, "mailbox_stats_staging", warehouse)
     return load_replace(rows, table, STAGING_COLUMNS[table.name],
                         token=_token(spark, base_dir, ["mailbox_stats", "mail_databases"], org))
@@ -150,15 +150,15 @@ def refresh_all_staging(spark: SparkSession, base_dir: str, directory_org: str =
     written and finishes the rest.
     """
     t = Tables(spark, base_dir)
-    stats = mailbox_stats_staging(t.mailbox_stats, t.mail_databases, onprem_org)
-    recips = recipient_staging(t.recipients, onprem_org).unionByName(recipient_staging(t.recipients, cloud_org))
+    stats = normalize_mailbox_stats(t.mailbox_stats, t.mail_databases, onprem_org)
+    recips = normalize_recipients(t.recipients, onprem_org).unionByName(normalize_recipients(t.recipients, cloud_org))
     plan = {
-        "directory_users_staging": (directory_staging(t.directory_users, directory_org),
+        "directory_users_staging": (normalize_directory_users(t.directory_users, directory_org),
                                     ["directory_users"], (directory_org,)),
-        "cloud_users_staging": (cloud_user_staging(t.cloud_users, initial_domain_name(t.tenant_domains)),
+        "cloud_users_staging": (normalize_cloud_users(t.cloud_users, initial_domain_name(t.tenant_domains)),
                                 ["cloud_users", "tenant_domains"], ()),
         "recipients_staging": (recips, ["recipients"], (onprem_org, cloud_org)),
-        "mailboxes_staging": (mailbox_staging(t.mailboxes), ["mailboxes"], ()),
+        "mailboxes_staging": (normalize_mailboxes(t.mailboxes), ["mailboxes"], ()),
         "mailbox_stats_staging": (stats, ["mailbox_stats", "mail_databases"], (onprem_org,)),
         "permissions_staging": (t.grants, ["grants"], ()),
     }

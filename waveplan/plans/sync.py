@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waveplan.operators.sync import (
-    assign_ids, attribute_changes, check_snapshot, high_water_mark, master_changes, new_user_guids,
-    next_master, staging_to_master_columns,
+    assign_ids, attribute_changes, check_snapshot, high_water_mark, sync_changes, new_user_guids,
+    sync_snapshot, staging_to_master_columns,
 )
 from waveplan.operators.filters import user_accounts
 from waveplan.plans.staging import DIRECTORY_ORG, directory_staging_rows
@@ -37,7 +37,7 @@ def plan_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG,
     master = Tables(spark, base_dir).user_master
     staged = staged_master(spark, base_dir, org).persist()
     check_snapshot(staged, allow_empty)
-    return master, next_master(master, staged, high_water_mark(master))
+    return master, sync_snapshot(master, staged, high_water_mark(master))
 
 
 def run_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG, allow_empty: bool = False,
@@ -53,7 +53,7 @@ def run_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG, allow
         def write_changes(path: str) -> None:
             # The change set pairs the old master with the snapshot just written.
             written = spark.read.schema(raw_schema("user_master")).parquet(f"{path}/data")
-            master_changes(master, written).write.mode("overwrite").parquet(f"{path}/changes")
+            sync_changes(master, written).write.mode("overwrite").parquet(f"{path}/changes")
 
         version = table.write(nxt, token=token, before_commit=write_changes)
     else:
@@ -88,4 +88,4 @@ def user_attribute_changes(spark: SparkSession, base_dir: str, org: str = DIRECT
     """Master values the sync would really change, one row per user and column."""
     master = Tables(spark, base_dir).user_master
     staged = staged_master(spark, base_dir, org)
-    return attribute_changes(master_changes(master, next_master(master, staged)))
+    return attribute_changes(sync_changes(master, sync_snapshot(master, staged)))

@@ -17,7 +17,7 @@ from waveplan.operators.filters import (
     CLOUD_ORG, DELEGATE_RIGHTS, ONPREM_ORG, cloud_recipients, delegate_grants, onprem_mailbox_rows,
     user_accounts,
 )
-from waveplan.operators.normalize import mailbox_stats_staging
+from waveplan.operators.normalize import normalize_mailbox_stats
 from waveplan.schemas import raw_schema
 from waveplan.sources.staging import VersionedTable, input_token
 from waveplan.sources.tables import Tables, table_path
@@ -123,7 +123,7 @@ def wave_summary_from(waves: DataFrame, users: DataFrame, recipients: DataFrame,
 
 def wave_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    stats = mailbox_stats_staging(t.mailbox_stats, t.mail_databases, ONPREM_ORG)
+    stats = normalize_mailbox_stats(t.mailbox_stats, t.mail_databases, ONPREM_ORG)
     return wave_summary_from(t.wave_members, t.user_master, t.recipients, stats)
 
 
@@ -164,7 +164,7 @@ def unassigned_mailboxes_from(recipients: DataFrame, users: DataFrame, waves: Da
 
 def unassigned_mailboxes(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    stats = mailbox_stats_staging(t.mailbox_stats, t.mail_databases, ONPREM_ORG)
+    stats = normalize_mailbox_stats(t.mailbox_stats, t.mail_databases, ONPREM_ORG)
     return unassigned_mailboxes_from(t.recipients, t.user_master, t.wave_members, stats, t.grants)
 
 
