@@ -84,3 +84,24 @@ def test_directory_staging_columns_and_values(spark, sf0001):
     assert rows.columns[:2] == ["ObjectGUID", "SamAccountName"]
     assert rows.where("enabled is not null and enabled != 'True'").count() == 0
     assert rows.where("length(ExpectedAzureADImmutableID) != 24").count() == 0
+
+
+def test_rerun_of_one_organisation_writes_nothing_new(spark, sf0001):
+    wh = tempfile.mkdtemp(prefix="waveplan-stage-")
+    staging.refresh_recipient_staging(spark, sf0001, "EMD", warehouse=wh)
+    staging.refresh_recipient_staging(spark, sf0001, "EMD", warehouse=wh)
+    assert VersionedTable(spark, "recipients_staging", wh).committed_versions() == [1]
+
+
+def test_enforce_schema_reports_each_violation(spark):
+    from pyspark.sql.types import StructType
+    from waveplan.operators.cleaning import enforce_schema
+    df = spark.createDataFrame([("k1", "yes", "4/5/2026 1:02:03 PM", "x" * 11), ("k2", "1", "2026-01-02 03:04:05", "org")],
+                               "ObjectGUID string, enabled string, LastLogonDate string, SourceOrganization string")
+    schema = StructType.fromDDL("ObjectGUID string, enabled boolean, LastLogonDate timestamp_ntz, "
+                                "SourceOrganization string")
+    typed, found = enforce_schema(df, schema, widths={"SourceOrganization": 10}, key="ObjectGUID")
+    assert sorted((r["ObjectGUID"], r["column_name"], r["rule"]) for r in found.collect()) == [
+        ("k1", "SourceOrganization", "width"), ("k1", "enabled", "cast")]
+    rows = {r["ObjectGUID"]: r for r in typed.collect()}
+    assert rows["k2"]["enabled"] is True and rows["k1"]["LastLogonDate"].hour == 13

@@ -88,14 +88,16 @@ def refresh_recipient_staging(spark: SparkSession, base_dir: str, org: str = ONP
     """
     rows = normalize_recipients(Tables(spark, base_dir).recipients, org)
     table = VersionedTable(spark, "recipients_staging", warehouse)
-    columns = STAGING_COLUMNS[table.name]
-    check_columns(rows, columns, table.name)
-    current = table.read()
-    combined = rows if current is None else (
-        current.where(~eq_ci("SourceOrganization", org) | F.col("SourceOrganization").isNull())
-        .select(*columns).unionByName(rows.select(*columns)))
-    token = _token(spark, base_dir, ["recipients"], org, table.current_version())
-    written = load_replace(combined, table, columns, token=token)
+    committed = table.committed_versions()
+    # A version is named by its inputs and the version it was built on, so a
+    # rerun that finds its own result current returns it unchanged.
+    if committed:
+        base_version = committed[-2] if len(committed) > 1 else None
+        if table.token(committed[-1]) == _token(spark, base_dir, ["recipients"], org, base_version):
+            return table.read(version=committed[-1]).where(eq_ci("SourceOrganization", org))
+    token = _token(spark, base_dir, ["recipients"], org, committed[-1] if committed else None)
+    written = load_replace(rows, table, STAGING_COLUMNS[table.name], token=token,
+                           scope=("SourceOrganization", org))
     return written.where(eq_ci("SourceOrganization", org))
 
 

@@ -19,8 +19,11 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waveplan.functions.text import eq_ci
+
 from waveplan.session import work_path
 
 _VERSION = re.compile(r"^version=(\d+)$")
@@ -96,9 +99,12 @@ class VersionedTable:
     def _versions(self) -> list[int]:
         return sorted(int(m.group(1)) for n in self._fs().children() if (m := _VERSION.match(n)))
 
-    def current_version(self) -> int | None:
+    def committed_versions(self) -> list[int]:
         fs = self._fs()
-        committed = [v for v in self._versions() if fs.exists(f"version={v}", _COMMIT_FILE)]
+        return [v for v in self._versions() if fs.exists(f"version={v}", _COMMIT_FILE)]
+
+    def current_version(self) -> int | None:
+        committed = self.committed_versions()
         return committed[-1] if committed else None
 
     def version_path(self, version: int) -> str:
@@ -216,11 +222,29 @@ def check_columns(df: DataFrame, expected: list[str], table: str) -> None:
 
 
 def load_replace(df: DataFrame, table: VersionedTable, expected_columns: list[str],
-                 validate: bool = True, token: str | None = None) -> DataFrame:
-    """Replace ``table`` with ``df`` after the column check; returns the new version's rows."""
+                 validate: bool = True, token: str | None = None,
+                 scope: tuple[str, str] | None = None) -> DataFrame:
+    """Replace ``table`` with ``df`` after the column check; returns the new version's rows.
+
+    With ``scope=(column, value)`` only the rows whose ``column`` equals
+    ``value`` (ignoring case and trailing spaces) are replaced: the next
+    version is the current version's other rows plus ``df``, written beside
+    the current files, never over them. Every row of ``df`` must be in scope.
+    """
     if validate:
         check_columns(df, expected_columns, table.name)
-    version = table.write(df.select(*expected_columns), token=token)
+    rows = df.select(*expected_columns)
+    if scope is not None:
+        column, value = scope
+        in_scope = eq_ci(column, value)
+        if rows.where(~in_scope | F.col(column).isNull()).limit(1).count():
+            raise LoadError(f"{table.name}: rows outside {column} = {value!r} cannot be loaded in that scope")
+        current = table.read()
+        if current is not None:
+            check_columns(current, expected_columns, table.name)
+            kept = current.where(~in_scope | F.col(column).isNull()).select(*expected_columns)
+            rows = kept.unionByName(rows)
+    version = table.write(rows, token=token)
     return table.read(version=version)
 
 
