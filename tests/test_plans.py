@@ -2,11 +2,19 @@
 
 import pytest
 
-from waveplan.plans import delegation, mailboxes, reports, waves
-
-JOBS = [reports.candidate_list, reports.wave_outsiders, reports.top_targets, reports.top_trustees,
-        delegation.two_hop_delegates, delegation.wave_dependency_matrix, mailboxes.largest_mailboxes,
-        waves.wave_summary]
+import inspect
+
+from waveplan.plans import delegation, directory, mailboxes, permissions, reports, waves
+
+# Jobs that write or run Spark actions while building their plan; checked elsewhere.
+RUN_WHILE_PLANNING = {"delegation_components", "component_wave_conflicts", "pack_components_into_waves",
+                 "propagate_waves", "grant_hierarchy_roots", "add_wave_members", "reassign_wave",
+                 "apply_wave_edits", "publish_candidate_list", "read_candidate_list"}
+JOBS = [f for m in (reports, directory, permissions, mailboxes, waves, delegation)
+        for name, f in vars(m).items()
+        if inspect.isfunction(f) and f.__module__ == m.__name__ and not name.startswith("_")
+        and not name.endswith("_from") and name not in RUN_WHILE_PLANNING
+        and list(inspect.signature(f).parameters)[:2] == ["spark", "base_dir"]]
 
 
 def plan_text(df):
