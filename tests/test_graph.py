@@ -154,8 +154,9 @@ def test_first_fit_ranges_match_sequential_first_fit():
 
 
 def test_hierarchy_roots_follow_parent_chains(spark):
-    # identity: parent; 6 has two parents; 7 -> 8 -> 7 loops; 10's parent has no row.
-    parents = {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: [1, 2], 7: 8, 8: 7, 9: 6, 10: 99, 11: 5}
+    # identity: parent; 6 has two parents; 7 -> 8 -> 7 loops; 10's parent has no row;
+    # 12 has a row without a parent and one with parent 2.
+    parents = {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: [1, 2], 7: 8, 8: 7, 9: 6, 10: 99, 11: 5, 12: [None, 2], 13: 12}
     rows = []
     for p, q in parents.items():
         for parent in (q if isinstance(q, list) else [q]):
@@ -164,4 +165,4 @@ def test_hierarchy_roots_follow_parent_chains(spark):
     grants = frame(spark, "grants", rows)
     got = {r["permission_id"]: (r["root_id"], r["depth"]) for r in grant_hierarchy_roots_from(grants).collect()}
     assert got == {2: (1, 1), 3: (1, 2), 4: (1, 3), 5: (1, 4), 11: (1, 5), 6: (None, None),
-                   7: (None, None), 8: (None, None), 9: (None, None), 10: (99, 1)}
+                   7: (None, None), 8: (None, None), 9: (None, None), 10: (99, 1), 12: (1, 2), 13: (1, 3)}

@@ -159,16 +159,18 @@ def grant_hierarchy_roots_from(grants: DataFrame, checkpoint_every: int = 4) ->
 
     Pointer jumping: every open chain jumps to its ancestor's ancestor each
     round, so a chain of length L resolves in about log2(L) rounds, each one
-    shuffle. A chain through an identity with two different parents is NULL;
+    shuffle. A chain through an identity whose rows name two different
+    parents is NULL;
     a chain still open after enough rounds to cross every identity loops
     back on itself and is NULL as well.
     """
     edges = grants.select(F.col("PermissionIdentity").alias("p"),
                           F.col("ParentPermissionIdentity").alias("q")).distinct()
+    # A row with a NULL parent names no parent; two different non-NULL
+    # parents make the identity ambiguous.
     nodes = (edges.groupBy("p")
-             .agg(F.count_distinct("q").alias("_nq"), F.max(F.col("q").isNull().cast("int")).alias("_has_null"),
-                  F.max("q").alias("parent"))
-             .select("p", "parent", ((F.col("_nq") + F.col("_has_null")) > 1).alias("conflict")))
+             .agg(F.count_distinct("q").alias("_nq"), F.max("q").alias("parent"))
+             .select("p", "parent", (F.col("_nq") > 1).alias("conflict")))
     nodes = cut_lineage(nodes)
     kinds = nodes.select(F.col("p").alias("a"),
                          F.when(F.col("conflict"), "bad").when(F.col("parent").isNull(), "root")
