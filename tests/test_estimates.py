@@ -41,3 +41,20 @@ def test_percentiles_are_values_near_the_exact_rank(spark, sf001):
     out = mailbox_size_percentiles(spark, sf001).collect()
     assert out and all(r["p50"] <= r["p90"] <= r["p99"] for r in out)
     assert all(r["n"] > 0 for r in out)
+
+
+def test_percentiles_hit_the_exact_rank_on_small_waves(spark):
+    rows = []
+    for wave, n in [("1.00", 1), ("2.00", 7), ("3.00", 31), ("4.00", 250)]:
+        for i in range(n):
+            rows.append((wave, (i * 7919) % 1000 + i))
+    df = spark.createDataFrame(rows, "Wave string, bytes bigint")
+    q = F.percentile_approx("bytes", [0.5, 0.9, 0.99], 10_000)
+    got = {r["Wave"]: r["q"] for r in df.groupBy("Wave").agg(q.alias("q")).collect()}
+    for wave in got:
+        values = sorted(b for w, b in rows if w == wave)
+        n = len(values)
+        for p, value in zip([0.5, 0.9, 0.99], got[wave]):
+            rank = math.ceil(p * n)
+            allowed = {values[r - 1] for r in range(1, n + 1) if abs(r - rank) <= 0.01 * n}
+            assert value in allowed, (wave, p, value)

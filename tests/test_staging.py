@@ -105,3 +105,19 @@ def test_enforce_schema_reports_each_violation(spark):
         ("k1", "SourceOrganization", "width"), ("k1", "enabled", "cast")]
     rows = {r["ObjectGUID"]: r for r in typed.collect()}
     assert rows["k2"]["enabled"] is True and rows["k1"]["LastLogonDate"].hour == 13
+
+
+def test_csv_permission_feed_is_loaded_with_the_callers_schema(spark, sf0001):
+    wh = tempfile.mkdtemp(prefix="waveplan-stage-")
+    feed = os.path.join(wh, "feed_csv")
+    spark.read.parquet(f"{sf0001}/grants.parquet").write.option("header", True).csv(feed)
+    loaded = staging.load_permission_feed(spark, sf0001, warehouse=wh, feed_path=feed)
+    assert loaded.count() == spark.read.parquet(f"{sf0001}/grants.parquet").count()
+    # Made up for the test: a feed row whose identity is not a number.
+    bad = os.path.join(wh, "bad_csv")
+    os.makedirs(bad)
+    with open(os.path.join(bad, "part.csv"), "w") as out:
+        out.write(",".join(PERMISSION_COLUMNS) + "\n" + "x" + "," * (len(PERMISSION_COLUMNS) - 1) + "\n")
+    with pytest.raises(Exception):
+        staging.load_permission_feed(spark, sf0001, warehouse=wh, feed_path=bad)
+    assert VersionedTable(spark, "permissions_staging", wh).committed_versions() == [1]

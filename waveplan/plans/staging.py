@@ -22,16 +22,18 @@ from waveplan.operators.normalize import (
     normalize_recipients,
 )
 from waveplan.schemas import (
+    RAW_DDL,
     FEED_STAGING_TABLE, PERMISSION_COLUMNS, PERMISSION_NOT_NULL, PERMISSION_WIDTHS, STAGED_USER_DEFAULT_WIDTH,
     STAGED_USER_WIDTHS, STAGING_COLUMNS, FULL_STAGING_COLUMNS,
 )
 from waveplan.sources.staging import (
     VersionedTable, check_columns, column_mismatches, input_token, load_append, load_replace,
 )
-from waveplan.sources.tables import Tables, table_path
+from waveplan.sources.tables import Tables, read_csv_feed, read_snapshot, table_path
 from waveplan.operators.profile import profile_max_lengths
 
 DIRECTORY_ORG = "ventrel"
+PERMISSION_DDL = RAW_DDL["grants"]
 
 
 def _token(spark: SparkSession, base_dir: str, tables: list[str], *params) -> str:
@@ -119,27 +121,44 @@ def refresh_mailbox_stats_staging(spark: SparkSession, base_dir: str, org: str =
                         token=_token(spark, base_dir, ["mailbox_stats", "mail_databases"], org))
 
 
-def load_permission_feed(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+def _permission_feed(spark: SparkSession, base_dir: str, feed_path: str | None, schema, fmt: str) -> DataFrame:
+    """The landed grants table, or a feed file read with the caller's schema
+    (CSV with a header, failing on malformed records)."""
+    if feed_path is None:
+        return Tables(spark, base_dir).grants
+    if fmt == "csv":
+        return read_csv_feed(spark, feed_path, schema or PERMISSION_DDL)
+    return read_snapshot(spark, feed_path, schema or PERMISSION_DDL, fmt)
+
+
+def load_permission_feed(spark: SparkSession, base_dir: str, warehouse: str | None = None,
+                         feed_path: str | None = None, schema=None, fmt: str = "csv") -> DataFrame:
     """Check every grant against the permission staging schema, then replace
-    the permission staging table; on any violation fail and write nothing."""
-    grants = Tables(spark, base_dir).grants
+    the permission staging table; on any violation fail and write nothing.
+
+    The feed is the landed grants table, or ``feed_path`` read as ``fmt``
+    with ``schema`` (default: the permission staging schema).
+    """
+    grants = _permission_feed(spark, base_dir, feed_path, schema, fmt)
     check_permission_feed(grants)
     table = VersionedTable(spark, "permissions_staging", warehouse)
-    return load_replace(grants, table, PERMISSION_COLUMNS, token=_token(spark, base_dir, ["grants"]))
+    inputs = [feed_path] if feed_path else [table_path(base_dir, "grants")]
+    return load_replace(grants, table, PERMISSION_COLUMNS, token=input_token(spark, inputs))
 
 
 def append_permission_batch(spark: SparkSession, base_dir: str, batch_id: str | None = None,
-                            warehouse: str | None = None) -> DataFrame:
+                            warehouse: str | None = None, feed_path: str | None = None, schema=None,
+                            fmt: str = "csv") -> DataFrame:
     """Append the grants as one batch to the permission staging table.
 
     The batch id defaults to one derived from the input files, so rerunning
     the same batch after a stop stores it once.
     """
-    grants = Tables(spark, base_dir).grants
+    grants = _permission_feed(spark, base_dir, feed_path, schema, fmt)
     check_permission_feed(grants)
     table = VersionedTable(spark, "permissions_batches", warehouse)
-    batch_id = batch_id or _token(spark, base_dir, ["grants"])
-    return load_append(grants, table, PERMISSION_COLUMNS, batch_id)
+    inputs = [feed_path] if feed_path else [table_path(base_dir, "grants")]
+    return load_append(grants, table, PERMISSION_COLUMNS, batch_id or input_token(spark, inputs))
 
 
 def refresh_all_staging(spark: SparkSession, base_dir: str, directory_org: str = DIRECTORY_ORG,
