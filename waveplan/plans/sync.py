@@ -28,16 +28,21 @@ def staged_master(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG)
 
 
 def plan_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG,
-              allow_empty: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Check the snapshot and return the (master, next master) plans.
+              allow_empty: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Check the snapshot and return the (master, next master, staged) plans.
 
     The staged snapshot is persisted: the checks, the ID assignment and the
     next master all read it, and a lost block is recomputed from the export.
+    The caller unpersists it once the next master is written.
     """
     master = Tables(spark, base_dir).user_master
     staged = staged_master(spark, base_dir, org).persist()
-    check_snapshot(staged, allow_empty)
-    return master, sync_snapshot(master, staged, high_water_mark(master))
+    try:
+        check_snapshot(staged, allow_empty)
+    except Exception:
+        staged.unpersist()
+        raise
+    return master, sync_snapshot(master, staged, high_water_mark(master)), staged
 
 
 def run_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG, allow_empty: bool = False,
@@ -48,14 +53,17 @@ def run_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG, allow
                         org, allow_empty)
     current = table.current_version()
     if current is None or table.token(current) != token:
-        master, nxt = plan_sync(spark, base_dir, org, allow_empty)
+        master, nxt, staged = plan_sync(spark, base_dir, org, allow_empty)
 
         def write_changes(path: str) -> None:
             # The change set pairs the old master with the snapshot just written.
             written = spark.read.schema(raw_schema("user_master")).parquet(f"{path}/data")
             sync_changes(master, written).write.mode("overwrite").parquet(f"{path}/changes")
 
-        version = table.write(nxt, token=token, before_commit=write_changes)
+        try:
+            version = table.write(nxt, token=token, before_commit=write_changes)
+        finally:
+            staged.unpersist()
     else:
         version = current
     master_rows = table.read(raw_schema("user_master"), version=version)
