@@ -166,3 +166,22 @@ def test_hierarchy_roots_follow_parent_chains(spark):
     got = {r["permission_id"]: (r["root_id"], r["depth"]) for r in grant_hierarchy_roots_from(grants).collect()}
     assert got == {2: (1, 1), 3: (1, 2), 4: (1, 3), 5: (1, 4), 11: (1, 5), 6: (None, None),
                    7: (None, None), 8: (None, None), 9: (None, None), 10: (99, 1), 12: (1, 2), 13: (1, 3)}
+
+
+def test_component_sizes_add_up(spark):
+    from waveplan.plans.delegation import delegation_component_sizes_from
+    rng = random.Random(8)
+    edges = random_graph(rng, 25, 15)
+    users, grants, _ = graph_tables(spark, 25, edges)
+    rows = delegation_component_sizes_from(grants, users).collect()
+    want = defaultdict(int)
+    for root, size in set(brute_components(25, edges).values()):
+        want[size] += 1
+    assert {r["component_size"]: r["components"] for r in rows} == dict(want)
+    assert sum(r["users"] for r in rows) == 25
+
+
+def test_wave_prediction_not_below_baseline(spark, sf001):
+    from waveplan.plans.predict import wave_prediction_accuracy
+    r = wave_prediction_accuracy(spark, sf001).first()
+    assert r["heldout_accuracy"] >= r["baseline_accuracy"]

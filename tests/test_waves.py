@@ -74,3 +74,15 @@ def test_reassign_updates_existing_rows_only(spark):
     listed = spark.createDataFrame([(" g1",), ("g9",)], "ObjectGUID string")
     got = sorted(tuple(r) for r in reassign_wave(waves, listed, "4.5").collect())
     assert got == [(Decimal("3.00"), "g2"), (Decimal("4.50"), "G1 "), (Decimal("4.50"), "g1")]
+
+
+def test_plan_diff_classifies_users(spark):
+    from waveplan.plans.waves import wave_plan_diff_from
+    before = frame(spark, "wave_members", [{"Wave": Decimal("1.00"), "ObjectGUID": "a"},
+                                           {"Wave": Decimal("2.00"), "ObjectGUID": "B "},
+                                           {"Wave": Decimal("3.00"), "ObjectGUID": "c"}])
+    after = frame(spark, "wave_members", [{"Wave": Decimal("1.00"), "ObjectGUID": "A"},
+                                          {"Wave": Decimal("4.00"), "ObjectGUID": "b"},
+                                          {"Wave": Decimal("5.00"), "ObjectGUID": "d"}])
+    got = sorted((r["ObjectGUID"], r["change"]) for r in wave_plan_diff_from(before, after).collect())
+    assert got == [("b", "moved"), ("c", "removed"), ("d", "added")]

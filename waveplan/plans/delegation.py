@@ -276,3 +276,21 @@ def pack_components_into_waves_from(grants: DataFrame, users: DataFrame, cap: in
 def pack_components_into_waves(spark: SparkSession, base_dir: str, cap: int = DEFAULT_WAVE_CAP) -> DataFrame:
     t = Tables(spark, base_dir)
     return pack_components_into_waves_from(t.grants, t.user_master, cap)
+
+
+def delegation_component_sizes_from(grants: DataFrame, users: DataFrame) -> DataFrame:
+    """How many delegation components of each size there are, and the users in them.
+
+    Planners use it to see whether the graph falls apart into small groups
+    that fit a wave or holds a few large components that must be split by hand.
+    """
+    comps = delegation_components_from(grants, users).select("component", "component_size").distinct()
+    return (comps.groupBy("component_size")
+            .agg(F.count(F.lit(1)).alias("components"))
+            .select("component_size", "components", (F.col("component_size") * F.col("components")).alias("users"))
+            .orderBy(F.col("component_size").desc()))
+
+
+def delegation_component_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return delegation_component_sizes_from(t.grants, t.user_master)

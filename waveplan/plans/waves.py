@@ -248,3 +248,27 @@ def department_wave_mix_from(users: DataFrame, waves: DataFrame) -> DataFrame:
 def department_wave_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return department_wave_mix_from(t.user_master, t.wave_members)
+
+
+def wave_plan_diff_from(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Users whose plan rows differ between two plan versions.
+
+    Rows are compared per user (GUID trimmed, ignoring case) as multisets of
+    waves: 'added' when the user has rows only after, 'removed' when only
+    before, 'moved' when both exist but differ. Unchanged users give no row.
+    """
+    def waves_of(plan: DataFrame, name: str) -> DataFrame:
+        return (plan.groupBy(fold_trim("ObjectGUID").alias("ObjectGUID"))
+                .agg(F.sort_array(F.collect_list("Wave")).alias(name)))
+
+    j = waves_of(before, "waves_before").join(waves_of(after, "waves_after"), "ObjectGUID", "full_outer")
+    change = (F.when(F.col("waves_before").isNull(), "added").when(F.col("waves_after").isNull(), "removed")
+              .when(F.col("waves_before") != F.col("waves_after"), "moved"))
+    return (j.select("ObjectGUID", "waves_before", "waves_after", change.alias("change"))
+            .where(F.col("change").isNotNull()))
+
+
+def wave_plan_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What applying the planners' request log would change in the wave plan."""
+    t = Tables(spark, base_dir)
+    return wave_plan_diff_from(t.wave_members, edits_ops.apply_wave_edits(t.wave_members, t.wave_edits))
