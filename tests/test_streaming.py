@@ -56,3 +56,17 @@ def test_stream_wave_edits_equals_batch(spark, split_tables):
     assert rows(got) == rows(want)
     plan_versions = [n for n in os.listdir(os.path.join(wh, "wave_plan")) if n.startswith("version=")]
     assert len(plan_versions) == 5
+
+
+def test_files_landing_later_are_added_to_the_running_counts(spark, sf001):
+    root = tempfile.mkdtemp(prefix="waveplan-stream-late-")
+    spark.read.parquet(f"{sf001}/user_master.parquet").write.parquet(f"{root}/user_master.parquet")
+    grants = spark.read.parquet(f"{sf001}/grants.parquet")
+    first, second = grants.randomSplit([0.5, 0.5], seed=3)
+    first.write.parquet(f"{root}/grants.parquet/part=1")
+    wh = tempfile.mkdtemp(prefix="waveplan-wh-")
+    run_stream_top_targets(spark, root, min_count=1, warehouse=wh)
+    second.write.parquet(f"{root}/grants.parquet/part=2")
+    got = run_stream_top_targets(spark, root, min_count=1, warehouse=wh)
+    want = top_targets_from(grants, spark.read.parquet(f"{root}/user_master.parquet"), min_count=1)
+    assert rows(got) == rows(want)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waveplan.schemas import raw_schema
 from waveplan.session import work_path
-from waveplan.sources.staging import input_token
 from waveplan.sources.tables import table_path
 
 
@@ -35,13 +36,14 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 def stream_home(spark: SparkSession, job: str, base_dir: str, inputs: list[str], *params,
                 warehouse: str | None = None) -> tuple[str, str]:
-    """(checkpoint folder, result warehouse) of one job over given inputs.
+    """(checkpoint folder, result warehouse) of one job over a landed folder.
 
-    The location is named by the inputs, so a restart over the same inputs
-    resumes from the checkpoint, while new inputs start a fresh stream.
+    The location is named by the job, the folder and the parameters, not by
+    the files present: files that land later are picked up incrementally by
+    the same stream, and a restart resumes from its checkpoint.
     """
-    token = input_token(spark, [table_path(base_dir, t) for t in inputs], job, *params)
-    root = work_path(spark, "streams", job, token)
+    name = hashlib.sha256(repr((job, base_dir.rstrip("/"), tuple(inputs), params)).encode("utf-8")).hexdigest()[:32]
+    root = work_path(spark, "streams", job, name)
     return f"{root}/checkpoint", (warehouse or f"{root}/tables")
 
 
