@@ -18,19 +18,18 @@ from waveplan.functions.text import eq_ci
 from waveplan.operators.constraints import raise_if_violations, violations
 from waveplan.operators.filters import CLOUD_ORG, ONPREM_ORG
 from waveplan.operators.normalize import (
-    normalize_cloud_users, normalize_directory_users, initial_domain_name, normalize_mailboxes, normalize_mailbox_stats,
-    normalize_recipients,
+    initial_domain_name, normalize_cloud_users, normalize_directory_users, normalize_mailbox_stats,
+    normalize_mailboxes, normalize_recipients,
 )
+from waveplan.operators.profile import profile_max_lengths
 from waveplan.schemas import (
-    RAW_DDL,
-    FEED_STAGING_TABLE, PERMISSION_COLUMNS, PERMISSION_NOT_NULL, PERMISSION_WIDTHS, STAGED_USER_DEFAULT_WIDTH,
-    STAGED_USER_WIDTHS, STAGING_COLUMNS, FULL_STAGING_COLUMNS,
+    FEED_STAGING_TABLE, FULL_STAGING_COLUMNS, PERMISSION_COLUMNS, PERMISSION_NOT_NULL, PERMISSION_WIDTHS, RAW_DDL,
+    STAGED_USER_DEFAULT_WIDTH, STAGED_USER_WIDTHS, STAGING_COLUMNS,
 )
 from waveplan.sources.staging import (
     VersionedTable, check_columns, column_mismatches, input_token, load_append, load_replace,
 )
 from waveplan.sources.tables import Tables, read_csv_feed, read_snapshot, table_path
-from waveplan.operators.profile import profile_max_lengths
 
 DIRECTORY_ORG = "ventrel"
 PERMISSION_DDL = RAW_DDL["grants"]
