@@ -1,0 +1,448 @@
+-- Missing and extra column names of each landed feed against its full staging column list, case-sensitively.
+WITH staging(feed, column_name) AS (VALUES
+  ('directory_users', 'AccountExpirationDate'),
+  ('directory_users', 'altRecipient'),
+  ('directory_users', 'c'),
+  ('directory_users', 'CanonicalName'),
+  ('directory_users', 'city'),
+  ('directory_users', 'cn'),
+  ('directory_users', 'co'),
+  ('directory_users', 'country'),
+  ('directory_users', 'company'),
+  ('directory_users', 'createTimeStamp'),
+  ('directory_users', 'deliverandRedirect'),
+  ('directory_users', 'department'),
+  ('directory_users', 'displayName'),
+  ('directory_users', 'DistinguishedName'),
+  ('directory_users', 'employeeID'),
+  ('directory_users', 'employeeNumber'),
+  ('directory_users', 'enabled'),
+  ('directory_users', 'extensionattribute1'),
+  ('directory_users', 'extensionattribute10'),
+  ('directory_users', 'extensionattribute11'),
+  ('directory_users', 'extensionattribute12'),
+  ('directory_users', 'extensionattribute13'),
+  ('directory_users', 'extensionattribute14'),
+  ('directory_users', 'extensionattribute15'),
+  ('directory_users', 'extensionattribute2'),
+  ('directory_users', 'extensionattribute3'),
+  ('directory_users', 'extensionattribute4'),
+  ('directory_users', 'extensionattribute5'),
+  ('directory_users', 'extensionattribute6'),
+  ('directory_users', 'extensionattribute7'),
+  ('directory_users', 'extensionattribute8'),
+  ('directory_users', 'extensionattribute9'),
+  ('directory_users', 'forwardingAddress'),
+  ('directory_users', 'GivenName'),
+  ('directory_users', 'homeMDB'),
+  ('directory_users', 'homeMTA'),
+  ('directory_users', 'LastLogonDate'),
+  ('directory_users', 'legacyExchangeDN'),
+  ('directory_users', 'Mail'),
+  ('directory_users', 'mailNickname'),
+  ('directory_users', 'memberof'),
+  ('directory_users', 'modifyTimeStamp'),
+  ('directory_users', 'mS-DS-ConsistencyGuid'),
+  ('directory_users', 'msExchArchiveGUID'),
+  ('directory_users', 'msExchArchiveName'),
+  ('directory_users', 'msexchextensioncustomattribute1'),
+  ('directory_users', 'msexchextensioncustomattribute2'),
+  ('directory_users', 'msexchextensioncustomattribute3'),
+  ('directory_users', 'msexchextensioncustomattribute4'),
+  ('directory_users', 'msexchextensioncustomattribute5'),
+  ('directory_users', 'msExchGenericForwardingAddress'),
+  ('directory_users', 'msExchHideFromAddressLists'),
+  ('directory_users', 'msExchHomeServerName'),
+  ('directory_users', 'msExchMailboxGUID'),
+  ('directory_users', 'msExchMasterAccountSID'),
+  ('directory_users', 'msExchPoliciesExcluded'),
+  ('directory_users', 'msExchRecipientDisplayType'),
+  ('directory_users', 'msExchRecipientTypeDetails'),
+  ('directory_users', 'msExchRemoteRecipientType'),
+  ('directory_users', 'msExchUsageLocation'),
+  ('directory_users', 'msExchUserCulture'),
+  ('directory_users', 'msExchVersion'),
+  ('directory_users', 'msExchWhenMailboxCreated'),
+  ('directory_users', 'notes'),
+  ('directory_users', 'physicalDeliveryOfficeName'),
+  ('directory_users', 'ObjectGUID'),
+  ('directory_users', 'ExpectedAzureADImmutableID'),
+  ('directory_users', 'proxyAddresses'),
+  ('directory_users', 'SamAccountName'),
+  ('directory_users', 'SourceOrganization'),
+  ('directory_users', 'SurName'),
+  ('directory_users', 'targetAddress'),
+  ('directory_users', 'userPrincipalName'),
+  ('directory_users', 'whenChanged'),
+  ('directory_users', 'whenCreated'),
+  ('cloud_users', 'SourceOrganization'),
+  ('cloud_users', 'AlternateEmailAddresses'),
+  ('cloud_users', 'AlternateMobilePhones'),
+  ('cloud_users', 'BlockCredential'),
+  ('cloud_users', 'City'),
+  ('cloud_users', 'CloudExchangeRecipientDisplayType'),
+  ('cloud_users', 'Country'),
+  ('cloud_users', 'Department'),
+  ('cloud_users', 'DisplayName'),
+  ('cloud_users', 'Fax'),
+  ('cloud_users', 'FirstName'),
+  ('cloud_users', 'ImmutableId'),
+  ('cloud_users', 'IsBlackberryUser'),
+  ('cloud_users', 'IsLicensed'),
+  ('cloud_users', 'LastDirSyncTime'),
+  ('cloud_users', 'LastName'),
+  ('cloud_users', 'LastPasswordChangeTimestamp'),
+  ('cloud_users', 'LicenseReconciliationNeeded'),
+  ('cloud_users', 'Licenses'),
+  ('cloud_users', 'ServiceStatus'),
+  ('cloud_users', 'LiveId'),
+  ('cloud_users', 'MobilePhone'),
+  ('cloud_users', 'MSExchRecipientTypeDetails'),
+  ('cloud_users', 'MSRtcSipDeploymentLocator'),
+  ('cloud_users', 'MSRtcSipPrimaryUserAddress'),
+  ('cloud_users', 'ObjectId'),
+  ('cloud_users', 'Office'),
+  ('cloud_users', 'OverallProvisioningStatus'),
+  ('cloud_users', 'PasswordNeverExpires'),
+  ('cloud_users', 'PasswordResetNotRequiredDuringActivate'),
+  ('cloud_users', 'PhoneNumber'),
+  ('cloud_users', 'PostalCode'),
+  ('cloud_users', 'PreferredLanguage'),
+  ('cloud_users', 'ProxyAddresses'),
+  ('cloud_users', 'ReleaseTrack'),
+  ('cloud_users', 'SignInName'),
+  ('cloud_users', 'SoftDeletionTimestamp'),
+  ('cloud_users', 'State'),
+  ('cloud_users', 'StreetAddress'),
+  ('cloud_users', 'StrongPasswordRequired'),
+  ('cloud_users', 'StsRefreshTokensValidFrom'),
+  ('cloud_users', 'Title'),
+  ('cloud_users', 'UsageLocation'),
+  ('cloud_users', 'UserLandingPageIdentifierForO365Shell'),
+  ('cloud_users', 'UserPrincipalName'),
+  ('cloud_users', 'UserThemeIdentifierForO365Shell'),
+  ('cloud_users', 'UserType'),
+  ('cloud_users', 'ValidationStatus'),
+  ('cloud_users', 'WhenCreated'),
+  ('recipients', 'SourceOrganization'),
+  ('recipients', 'ActiveSyncMailboxPolicy'),
+  ('recipients', 'ActiveSyncMailboxPolicyIsDefaulted'),
+  ('recipients', 'AddressBookPolicy'),
+  ('recipients', 'Alias'),
+  ('recipients', 'ArchiveDatabase'),
+  ('recipients', 'ArchiveGuid'),
+  ('recipients', 'ArchiveState'),
+  ('recipients', 'AuthenticationType'),
+  ('recipients', 'City'),
+  ('recipients', 'Company'),
+  ('recipients', 'CountryOrRegion'),
+  ('recipients', 'CustomAttribute1'),
+  ('recipients', 'CustomAttribute10'),
+  ('recipients', 'CustomAttribute11'),
+  ('recipients', 'CustomAttribute12'),
+  ('recipients', 'CustomAttribute13'),
+  ('recipients', 'CustomAttribute14'),
+  ('recipients', 'CustomAttribute15'),
+  ('recipients', 'CustomAttribute2'),
+  ('recipients', 'CustomAttribute3'),
+  ('recipients', 'CustomAttribute4'),
+  ('recipients', 'CustomAttribute5'),
+  ('recipients', 'CustomAttribute6'),
+  ('recipients', 'CustomAttribute7'),
+  ('recipients', 'CustomAttribute8'),
+  ('recipients', 'CustomAttribute9'),
+  ('recipients', 'Database'),
+  ('recipients', 'DatabaseName'),
+  ('recipients', 'Department'),
+  ('recipients', 'DisplayName'),
+  ('recipients', 'DistinguishedName'),
+  ('recipients', 'EmailAddressPolicyEnabled'),
+  ('recipients', 'ExchangeVersion'),
+  ('recipients', 'ExpansionServer'),
+  ('recipients', 'ExternalDirectoryObjectId'),
+  ('recipients', 'ExternalEmailAddress'),
+  ('recipients', 'FirstName'),
+  ('recipients', 'Guid'),
+  ('recipients', 'HasActiveSyncDevicePartnership'),
+  ('recipients', 'HiddenFromAddressListsEnabled'),
+  ('recipients', 'Identity'),
+  ('recipients', 'IsValid'),
+  ('recipients', 'IsValidSecurityPrincipal'),
+  ('recipients', 'LastName'),
+  ('recipients', 'LitigationHoldEnabled'),
+  ('recipients', 'MailboxMoveBatchName'),
+  ('recipients', 'MailboxMoveFlags'),
+  ('recipients', 'MailboxMoveRemoteHostName'),
+  ('recipients', 'MailboxMoveSourceMDB'),
+  ('recipients', 'MailboxMoveStatus'),
+  ('recipients', 'MailboxMoveTargetMDB'),
+  ('recipients', 'ManagedFolderMailboxPolicy'),
+  ('recipients', 'Manager'),
+  ('recipients', 'Name'),
+  ('recipients', 'Notes'),
+  ('recipients', 'ObjectCategory'),
+  ('recipients', 'Office'),
+  ('recipients', 'OrganizationalUnit'),
+  ('recipients', 'OrganizationId'),
+  ('recipients', 'OriginatingServer'),
+  ('recipients', 'OwaMailboxPolicy'),
+  ('recipients', 'Phone'),
+  ('recipients', 'PostalCode'),
+  ('recipients', 'PrimarySmtpAddress'),
+  ('recipients', 'PSComputerName'),
+  ('recipients', 'PSShowComputerName'),
+  ('recipients', 'RecipientType'),
+  ('recipients', 'RecipientTypeDetails'),
+  ('recipients', 'ResourceType'),
+  ('recipients', 'RetentionPolicy'),
+  ('recipients', 'SamAccountName'),
+  ('recipients', 'ServerLegacyDN'),
+  ('recipients', 'ServerName'),
+  ('recipients', 'SharingPolicy'),
+  ('recipients', 'SKUAssigned'),
+  ('recipients', 'StateOrProvince'),
+  ('recipients', 'StorageGroupName'),
+  ('recipients', 'Title'),
+  ('recipients', 'UMEnabled'),
+  ('recipients', 'UMMailboxPolicy'),
+  ('recipients', 'UMRecipientDialPlanId'),
+  ('recipients', 'UsageLocation'),
+  ('recipients', 'WhenChanged'),
+  ('recipients', 'WhenChangedUTC'),
+  ('recipients', 'WhenCreated'),
+  ('recipients', 'WhenCreatedUTC'),
+  ('recipients', 'WhenMailboxCreated'),
+  ('recipients', 'WindowsLiveID'),
+  ('recipients', 'AddressListMembership'),
+  ('recipients', 'Capabilities'),
+  ('recipients', 'ExtensionCustomAttribute1'),
+  ('recipients', 'ExtensionCustomAttribute2'),
+  ('recipients', 'ExtensionCustomAttribute3'),
+  ('recipients', 'ExtensionCustomAttribute4'),
+  ('recipients', 'ExtensionCustomAttribute5'),
+  ('recipients', 'EmailAddresses'),
+  ('recipients', 'ManagedBy'),
+  ('recipients', 'ObjectClass'),
+  ('recipients', 'PoliciesExcluded'),
+  ('recipients', 'PoliciesIncluded'),
+  ('recipients', 'ExchangeGuid'),
+  ('mailboxes', 'SourceOrganization'),
+  ('mailboxes', 'AcceptMessagesOnlyFrom'),
+  ('mailboxes', 'AcceptMessagesOnlyFromDLMembers'),
+  ('mailboxes', 'AcceptMessagesOnlyFromSendersOrMembers'),
+  ('mailboxes', 'AddressListMembership'),
+  ('mailboxes', 'ArchiveName'),
+  ('mailboxes', 'AuditAdmin'),
+  ('mailboxes', 'AuditDelegate'),
+  ('mailboxes', 'AuditOwner'),
+  ('mailboxes', 'BypassModerationFromSendersOrMembers'),
+  ('mailboxes', 'EmailAddresses'),
+  ('mailboxes', 'ExtensionCustomAttribute1'),
+  ('mailboxes', 'ExtensionCustomAttribute2'),
+  ('mailboxes', 'ExtensionCustomAttribute3'),
+  ('mailboxes', 'ExtensionCustomAttribute4'),
+  ('mailboxes', 'ExtensionCustomAttribute5'),
+  ('mailboxes', 'GrantSendOnBehalfTo'),
+  ('mailboxes', 'Languages'),
+  ('mailboxes', 'MailTipTranslations'),
+  ('mailboxes', 'ModeratedBy'),
+  ('mailboxes', 'ObjectClass'),
+  ('mailboxes', 'PersistedCapabilities'),
+  ('mailboxes', 'PoliciesExcluded'),
+  ('mailboxes', 'PoliciesIncluded'),
+  ('mailboxes', 'ProtocolSettings'),
+  ('mailboxes', 'RejectMessagesFrom'),
+  ('mailboxes', 'RejectMessagesFromDLMembers'),
+  ('mailboxes', 'RejectMessagesFromSendersOrMembers'),
+  ('mailboxes', 'ResourceCustom'),
+  ('mailboxes', 'AddressBookPolicy'),
+  ('mailboxes', 'ActiveSyncMailboxPolicy'),
+  ('mailboxes', 'ActiveSyncMailboxPolicyIsDefaulted'),
+  ('mailboxes', 'Alias'),
+  ('mailboxes', 'AntispamBypassEnabled'),
+  ('mailboxes', 'ArchiveDatabase'),
+  ('mailboxes', 'ArchiveDomain'),
+  ('mailboxes', 'ArchiveGuid'),
+  ('mailboxes', 'ArchiveQuota'),
+  ('mailboxes', 'ArchiveStatus'),
+  ('mailboxes', 'ArchiveWarningQuota'),
+  ('mailboxes', 'AuthenticationType'),
+  ('mailboxes', 'AuditEnabled'),
+  ('mailboxes', 'AuditLogAgeLimit'),
+  ('mailboxes', 'CalendarRepairDisabled'),
+  ('mailboxes', 'CalendarVersionStoreDisabled'),
+  ('mailboxes', 'CustomAttribute1'),
+  ('mailboxes', 'CustomAttribute10'),
+  ('mailboxes', 'CustomAttribute11'),
+  ('mailboxes', 'CustomAttribute12'),
+  ('mailboxes', 'CustomAttribute13'),
+  ('mailboxes', 'CustomAttribute14'),
+  ('mailboxes', 'CustomAttribute15'),
+  ('mailboxes', 'CustomAttribute2'),
+  ('mailboxes', 'CustomAttribute3'),
+  ('mailboxes', 'CustomAttribute4'),
+  ('mailboxes', 'CustomAttribute5'),
+  ('mailboxes', 'CustomAttribute6'),
+  ('mailboxes', 'CustomAttribute7'),
+  ('mailboxes', 'CustomAttribute8'),
+  ('mailboxes', 'CustomAttribute9'),
+  ('mailboxes', 'Database'),
+  ('mailboxes', 'DeliverToMailboxAndForward'),
+  ('mailboxes', 'DisabledArchiveDatabase'),
+  ('mailboxes', 'Department'),
+  ('mailboxes', 'DisabledArchiveGuid'),
+  ('mailboxes', 'DisplayName'),
+  ('mailboxes', 'DistinguishedName'),
+  ('mailboxes', 'DowngradeHighPriorityMessagesEnabled'),
+  ('mailboxes', 'EmailAddressPolicyEnabled'),
+  ('mailboxes', 'ExchangeGuid'),
+  ('mailboxes', 'ExchangeSecurityDescriptor'),
+  ('mailboxes', 'ExchangeUserAccountControl'),
+  ('mailboxes', 'ExchangeVersion'),
+  ('mailboxes', 'ExternalDirectoryObjectId'),
+  ('mailboxes', 'ExternalOofOptions'),
+  ('mailboxes', 'ForwardingAddress'),
+  ('mailboxes', 'ForwardingSmtpAddress'),
+  ('mailboxes', 'Guid'),
+  ('mailboxes', 'HasPicture'),
+  ('mailboxes', 'HasSpokenName'),
+  ('mailboxes', 'HiddenFromAddressListsEnabled'),
+  ('mailboxes', 'Identity'),
+  ('mailboxes', 'ImmutableId'),
+  ('mailboxes', 'IsLinked'),
+  ('mailboxes', 'IsMailboxEnabled'),
+  ('mailboxes', 'IsResource'),
+  ('mailboxes', 'IsShared'),
+  ('mailboxes', 'IsValid'),
+  ('mailboxes', 'LastExchangeChangedTime'),
+  ('mailboxes', 'LegacyExchangeDN'),
+  ('mailboxes', 'LinkedMasterAccount'),
+  ('mailboxes', 'LitigationHoldDate'),
+  ('mailboxes', 'LitigationHoldEnabled'),
+  ('mailboxes', 'LitigationHoldOwner'),
+  ('mailboxes', 'MailboxMoveBatchName'),
+  ('mailboxes', 'MailboxMoveFlags'),
+  ('mailboxes', 'MailboxMoveRemoteHostName'),
+  ('mailboxes', 'MailboxMoveSourceMDB'),
+  ('mailboxes', 'MailboxMoveStatus'),
+  ('mailboxes', 'MailboxMoveTargetMDB'),
+  ('mailboxes', 'MailboxPlan'),
+  ('mailboxes', 'MailTip'),
+  ('mailboxes', 'ManagedFolderMailboxPolicy'),
+  ('mailboxes', 'MaxBlockedSenders'),
+  ('mailboxes', 'MaxReceiveSize'),
+  ('mailboxes', 'MaxSafeSenders'),
+  ('mailboxes', 'MaxSendSize'),
+  ('mailboxes', 'MessageTrackingReadStatusEnabled'),
+  ('mailboxes', 'ModerationEnabled'),
+  ('mailboxes', 'Name'),
+  ('mailboxes', 'ObjectCategory'),
+  ('mailboxes', 'Office'),
+  ('mailboxes', 'OfflineAddressBook'),
+  ('mailboxes', 'OrganizationalUnit'),
+  ('mailboxes', 'OrganizationId'),
+  ('mailboxes', 'OriginatingServer'),
+  ('mailboxes', 'PrimarySmtpAddress'),
+  ('mailboxes', 'PSComputerName'),
+  ('mailboxes', 'PSShowComputerName'),
+  ('mailboxes', 'RecipientLimits'),
+  ('mailboxes', 'RecipientType'),
+  ('mailboxes', 'RecipientTypeDetails'),
+  ('mailboxes', 'RecoverableItemsQuota'),
+  ('mailboxes', 'RecoverableItemsWarningQuota'),
+  ('mailboxes', 'RemoteAccountPolicy'),
+  ('mailboxes', 'RemoteRecipientType'),
+  ('mailboxes', 'RequireSenderAuthenticationEnabled'),
+  ('mailboxes', 'ResourceCapacity'),
+  ('mailboxes', 'ResourceType'),
+  ('mailboxes', 'RetainDeletedItemsFor'),
+  ('mailboxes', 'RetainDeletedItemsUntilBackup'),
+  ('mailboxes', 'RetentionComment'),
+  ('mailboxes', 'RetentionHoldEnabled'),
+  ('mailboxes', 'RetentionPolicy'),
+  ('mailboxes', 'RetentionUrl'),
+  ('mailboxes', 'RoleAssignmentPolicy'),
+  ('mailboxes', 'RulesQuota'),
+  ('mailboxes', 'SamAccountName'),
+  ('mailboxes', 'SCLDeleteEnabled'),
+  ('mailboxes', 'SCLDeleteThreshold'),
+  ('mailboxes', 'SCLJunkEnabled'),
+  ('mailboxes', 'SCLJunkThreshold'),
+  ('mailboxes', 'SCLQuarantineEnabled'),
+  ('mailboxes', 'SCLQuarantineThreshold'),
+  ('mailboxes', 'SCLRejectEnabled'),
+  ('mailboxes', 'SCLRejectThreshold'),
+  ('mailboxes', 'SendModerationNotifications'),
+  ('mailboxes', 'ServerLegacyDN'),
+  ('mailboxes', 'ServerName'),
+  ('mailboxes', 'SharingPolicy'),
+  ('mailboxes', 'SimpleDisplayName'),
+  ('mailboxes', 'SingleItemRecoveryEnabled'),
+  ('mailboxes', 'SKUAssigned'),
+  ('mailboxes', 'StartDateForRetentionHold'),
+  ('mailboxes', 'ThrottlingPolicy'),
+  ('mailboxes', 'UMEnabled'),
+  ('mailboxes', 'UsageLocation'),
+  ('mailboxes', 'UseDatabaseQuotaDefaults'),
+  ('mailboxes', 'UseDatabaseRetentionDefaults'),
+  ('mailboxes', 'UserPrincipalName'),
+  ('mailboxes', 'WhenChanged'),
+  ('mailboxes', 'WhenChangedUTC'),
+  ('mailboxes', 'WhenCreated'),
+  ('mailboxes', 'WhenCreatedUTC'),
+  ('mailboxes', 'WhenMailboxCreated'),
+  ('mailboxes', 'WindowsEmailAddress'),
+  ('mailboxes', 'WindowsLiveID'),
+  ('mailbox_stats', 'SourceOrganization'),
+  ('mailbox_stats', 'AssociatedItemCount'),
+  ('mailbox_stats', 'Database'),
+  ('mailbox_stats', 'DatabaseName'),
+  ('mailbox_stats', 'DeletedItemCount'),
+  ('mailbox_stats', 'DisconnectDate'),
+  ('mailbox_stats', 'DisconnectReason'),
+  ('mailbox_stats', 'DisplayName'),
+  ('mailbox_stats', 'Identity'),
+  ('mailbox_stats', 'IsArchiveMailbox'),
+  ('mailbox_stats', 'IsQuarantined'),
+  ('mailbox_stats', 'IsValid'),
+  ('mailbox_stats', 'ItemCount'),
+  ('mailbox_stats', 'LastLoggedOnUserAccount'),
+  ('mailbox_stats', 'LastLogoffTime'),
+  ('mailbox_stats', 'LastLogonTime'),
+  ('mailbox_stats', 'LegacyDN'),
+  ('mailbox_stats', 'MailboxGuid'),
+  ('mailbox_stats', 'MailboxTableIdentifier'),
+  ('mailbox_stats', 'MapiIdentity'),
+  ('mailbox_stats', 'ObjectClass'),
+  ('mailbox_stats', 'ServerName'),
+  ('mailbox_stats', 'StorageLimitStatus'),
+  ('mailbox_stats', 'TotalDeletedItemSize'),
+  ('mailbox_stats', 'TotalItemSize'),
+  ('mailbox_stats', 'TotalItemSizeInBytes'),
+  ('mailbox_stats', 'TotalDeletedItemSizeInBytes'),
+  ('mailbox_stats', 'TotalItemSizeInGB'),
+  ('mailbox_stats', 'TotalDeletedItemSizeInGB'),
+  ('grants', 'PermissionIdentity'),
+  ('grants', 'ParentPermissionIdentity'),
+  ('grants', 'AssignmentType'),
+  ('grants', 'PermissionType'),
+  ('grants', 'SourceExchangeOrganization'),
+  ('grants', 'TargetDistinguishedName'),
+  ('grants', 'TargetObjectGUID'),
+  ('grants', 'TargetPrimarySMTPAddress'),
+  ('grants', 'TargetRecipientType'),
+  ('grants', 'TargetRecipientTypeDetails'),
+  ('grants', 'TrusteeDistinguishedName'),
+  ('grants', 'TrusteeGroupObjectGUID'),
+  ('grants', 'TrusteeIdentity'),
+  ('grants', 'TrusteeObjectGUID'),
+  ('grants', 'TrusteePrimarySMTPAddress'),
+  ('grants', 'TrusteeRecipientType'),
+  ('grants', 'TrusteeRecipientTypeDetails')
+), landed AS (
+  SELECT table_name AS feed, column_name FROM information_schema.columns
+  WHERE table_name IN ('directory_users', 'cloud_users', 'recipients', 'mailboxes', 'mailbox_stats', 'grants')
+)
+SELECT feed, column_name, 'missing' AS side FROM (SELECT * FROM staging EXCEPT SELECT * FROM landed)
+UNION ALL
+SELECT feed, column_name, 'extra' AS side FROM (SELECT * FROM landed EXCEPT SELECT * FROM staging)
