@@ -58,7 +58,7 @@ def run_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG, allow
         def write_changes(path: str) -> None:
             # The change set pairs the old master with the snapshot just written.
             written = spark.read.schema(raw_schema("user_master")).parquet(f"{path}/data")
-            sync_changes(master, written).write.mode("overwrite").parquet(f"{path}/changes")
+            sync_changes(master, written).write.mode("errorifexists").parquet(f"{path}/changes")
 
         try:
             version = table.write(nxt, token=token, before_commit=write_changes)

@@ -44,7 +44,7 @@ def _write_plan(spark: SparkSession, base_dir: str, plan: DataFrame, rejected: D
 
     def side_output(path: str) -> None:
         if rejected is not None:
-            rejected.write.mode("overwrite").parquet(f"{path}/rejected")
+            rejected.write.mode("errorifexists").parquet(f"{path}/rejected")
 
     version = table.write(plan, token=token, before_commit=side_output)
     return table.read(raw_schema("wave_members"), version=version)

@@ -11,12 +11,15 @@ so readers keep seeing version n until then and a failed or interrupted load
 leaves it untouched. Nothing is rewritten
 in place, so a job may read the current version of a table while writing the
 next one. An append writes one folder per batch id below the current version,
-so a batch that is rerun after a stop is stored once.
+so a batch that is rerun after a stop is stored once. Each table has a single
+writer at a time (one scheduled job); readers may run concurrently. Old versions
+are kept for readers and audits; retiring them is left to the operator.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,10 +123,16 @@ class VersionedTable:
         return self._fs().read_text(f"version={version}", _TOKEN_FILE)
 
     def _batches(self, version: int) -> list[str]:
+        """Committed batch folders of a version: for each batch id, its first
+        attempt that Spark committed (an interrupted attempt is ignored)."""
         fs = self._fs()
-        names = fs.children(f"version={version}", "appends")
-        return sorted(n for n in names if _BATCH.match(n)
-                      and fs.exists(f"version={version}", "appends", n, "_SUCCESS"))
+        out = []
+        for name in sorted(n for n in fs.children(f"version={version}", "appends") if _BATCH.match(n)):
+            attempts = sorted(a for a in fs.children(f"version={version}", "appends", name)
+                              if fs.exists(f"version={version}", "appends", name, a, "_SUCCESS"))
+            if attempts:
+                out.append(f"{name}/{attempts[0]}")
+        return out
 
     def read(self, schema: StructType | None = None, version: int | None = None) -> DataFrame | None:
         """The rows of a version (the current one by default): its snapshot
@@ -168,7 +177,8 @@ class VersionedTable:
 
         A missing table is created first, with an empty snapshot shaped like
         ``empty_like`` (or ``df``). A batch already committed is skipped; one
-        left half-written by a stop is written again in full.
+        left half-written by a stop is written again in full, beside the
+        unfinished attempt.
         """
         version = self.current_version()
         if version is None:
@@ -176,8 +186,12 @@ class VersionedTable:
             version = self.write(shape.limit(0))
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
             raise ValueError(f"batch id {batch_id!r} must be letters, digits, '.', '_' or '-'")
-        if f"batch={batch_id}" not in self._batches(version):
-            df.write.mode("overwrite").parquet(f"{self.version_path(version)}/appends/batch={batch_id}")
+        committed = {b.split("/")[0] for b in self._batches(version)}
+        if f"batch={batch_id}" not in committed:
+            # Each attempt writes a fresh folder; nothing left by an earlier
+            # attempt is overwritten or removed.
+            df.write.mode("errorifexists").parquet(
+                f"{self.version_path(version)}/appends/batch={batch_id}/attempt={uuid.uuid4().hex}")
         return version
 
 

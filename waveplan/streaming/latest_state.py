@@ -5,8 +5,8 @@ if it is newer: greatest whenChanged, ties to the greatest sAMAccountName.
 Spark's streaming aggregation keeps the newest row per user; each micro-batch
 emits the users it changed (update mode), which are appended to the state
 table as one batch folder. Reading the table reduces by the same ordering, so
-a late row can never overwrite a newer one and a replayed batch rewrites its
-own folder only.
+a late row can never overwrite a newer one, and a replayed batch that was
+already stored is skipped.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ the last valid 'set' per user (see ``operators.waves``), so each micro-batch
 appends its adds, its per-user last sets and its rejected requests to batch
 folders, and then rewrites the current plan from those logs as a new version
 named by the batch. Arrival order never matters, late requests are applied
-in their place, and a replayed batch overwrites only its own folders.
+in their place, and a replayed batch that was already stored is skipped.
 """
 
 from __future__ import annotations
