@@ -17,11 +17,16 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet",
-                  columns: list[str] | None = None) -> DataFrame:
-    """Scan a landed export with a declared schema, keeping only ``columns``."""
+                  columns: list[str] | None = None, options: dict[str, str] | None = None) -> DataFrame:
+    """Scan a landed export with a declared schema, keeping only ``columns``.
+
+    ``options`` are passed to the reader (for JSON, e.g. the timestamp format).
+    """
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "json":
         reader = reader.option("mode", "FAILFAST")
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
     df = reader.load(path)
     return df.select(*columns) if columns else df
 
