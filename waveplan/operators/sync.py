@@ -97,21 +97,53 @@ def check_snapshot(staged_master: DataFrame, allow_empty: bool = False) -> None:
         raise ConstraintError("values exceed the master widths: " + ", ".join(wide))
 
 
-def sync_snapshot(master: DataFrame, staged_master: DataFrame, high_water: int | None = None) -> DataFrame:
-    """The master after the sync, with the master's columns."""
+def sync_join(master: DataFrame, staged_master: DataFrame, high_water: int | None = None) -> DataFrame:
+    """Master and staged users paired in one full outer join on the folded GUID.
+
+    Columns: ``old_<c>`` (the master row), ``_s_<c>`` (the staged row),
+    ``_in_old`` / ``_in_new`` presence flags and ``_id`` (the kept or newly
+    assigned ID of a staged user). Both the next master and the change set
+    are projections of it, so the sync shuffles master and snapshot once.
+    """
     if high_water is None:
         high_water = high_water_mark(master)
-    ids = master.select(fold("ObjectGUID").alias("_k"), F.col("ID").alias("_old_id"))
-    fresh = assign_ids(new_user_guids(master, staged_master), high_water)
-    fresh = fresh.select(fold("ObjectGUID").alias("_k"), F.col("ID").alias("_new_id"))
-    s = staged_master.withColumn("_k", fold("ObjectGUID"))
-    joined = s.join(ids, "_k", "left").join(fresh, "_k", "left")
-    return joined.select(*[F.coalesce("_old_id", "_new_id").alias("ID") if c == "ID" else F.col(c)
-                           for c in MASTER_COLUMNS])
+    old = master.select(fold("ObjectGUID").alias("_k"), *[F.col(c).alias(f"old_{c}") for c in MASTER_COLUMNS],
+                        F.lit(True).alias("_in_old"))
+    new = staged_master.select(fold("ObjectGUID").alias("_k"),
+                               *[F.col(c).alias(f"_s_{c}") for c in MASTER_COLUMNS if c != "ID"],
+                               F.lit(True).alias("_in_new"))
+    j = old.join(new, "_k", "full_outer")
+    inserted = (j.where(F.col("_in_old").isNull())
+                .select(F.lower("_s_ObjectGUID").alias("ObjectGUID")).distinct())
+    fresh = assign_ids(inserted, high_water).select(fold("ObjectGUID").alias("_k"), F.col("ID").alias("_new_id"))
+    return (j.join(fresh, "_k", "left")
+            .withColumn("_id", F.when(F.col("_in_new"), F.coalesce("old_ID", "_new_id")))
+            .drop("_new_id"))
+
+
+def snapshot_of(joined: DataFrame) -> DataFrame:
+    """The next master from a ``sync_join``: one row per staged user."""
+    return joined.where(F.col("_in_new")).select(
+        *[F.col("_id").alias("ID") if c == "ID" else F.col(f"_s_{c}").alias(c) for c in MASTER_COLUMNS])
+
+
+def changes_of(joined: DataFrame) -> DataFrame:
+    """The change set from a ``sync_join``: before image, action, after image."""
+    action = (F.when(F.col("_in_old") & F.col("_in_new"), F.lit("UPDATE"))
+              .when(F.col("_in_new"), F.lit("INSERT")).otherwise(F.lit("DELETE")))
+    after = [F.col("_id").alias("new_ID") if c == "ID" else F.col(f"_s_{c}").alias(f"new_{c}")
+             for c in MASTER_COLUMNS]
+    return joined.select(action.alias("action"), *[f"old_{c}" for c in MASTER_COLUMNS], *after)
+
+
+def sync_snapshot(master: DataFrame, staged_master: DataFrame, high_water: int | None = None) -> DataFrame:
+    """The master after the sync, with the master's columns."""
+    return snapshot_of(sync_join(master, staged_master, high_water))
 
 
 def sync_changes(master: DataFrame, next_rows: DataFrame) -> DataFrame:
-    """Before image, action and after image of every user in either table."""
+    """Before image, action and after image of every user in either table,
+    pairing a master with a next master already computed or written."""
     old = master.select(fold("ObjectGUID").alias("_k"), *[F.col(c).alias(f"old_{c}") for c in MASTER_COLUMNS],
                         F.lit(True).alias("_in_old"))
     new = next_rows.select(fold("ObjectGUID").alias("_k"), *[F.col(c).alias(f"new_{c}") for c in MASTER_COLUMNS],

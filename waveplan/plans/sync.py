@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waveplan.operators.sync import (
-    assign_ids, attribute_changes, check_snapshot, high_water_mark, sync_changes, new_user_guids,
-    sync_snapshot, staging_to_master_columns,
+    assign_ids, attribute_changes, changes_of, check_snapshot, high_water_mark, new_user_guids, snapshot_of,
+    staging_to_master_columns, sync_join,
 )
 from waveplan.operators.filters import user_accounts
 from waveplan.plans.staging import DIRECTORY_ORG, directory_staging_rows
@@ -28,12 +28,12 @@ def staged_master(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG)
 
 
 def plan_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG,
-              allow_empty: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Check the snapshot and return the (master, next master, staged) plans.
+              allow_empty: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Check the snapshot and return the (paired rows, staged snapshot) plans.
 
-    The staged snapshot is persisted: the checks, the ID assignment and the
-    next master all read it, and a lost block is recomputed from the export.
-    The caller unpersists it once the next master is written.
+    The staged snapshot is persisted: the checks and the pairing both read
+    it, and a lost block is recomputed from the export. The caller
+    unpersists both once the next master and the change set are written.
     """
     master = Tables(spark, base_dir).user_master
     staged = staged_master(spark, base_dir, org).persist()
@@ -42,27 +42,30 @@ def plan_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG,
     except Exception:
         staged.unpersist()
         raise
-    return master, sync_snapshot(master, staged, high_water_mark(master)), staged
+    return sync_join(master, staged, high_water_mark(master)).persist(), staged
 
 
 def run_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG, allow_empty: bool = False,
              warehouse: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Run the sync: write the next master, then the change set beside it, then commit."""
+    """Run the sync: write the next master, then the change set beside it, then commit.
+
+    Both are projections of one persisted full outer join of the master and
+    the snapshot, so neither table is shuffled twice.
+    """
     table = VersionedTable(spark, "user_master", warehouse)
     token = input_token(spark, [table_path(base_dir, t) for t in ("user_master", "directory_users")],
                         org, allow_empty)
     current = table.current_version()
     if current is None or table.token(current) != token:
-        master, nxt, staged = plan_sync(spark, base_dir, org, allow_empty)
+        joined, staged = plan_sync(spark, base_dir, org, allow_empty)
 
         def write_changes(path: str) -> None:
-            # The change set pairs the old master with the snapshot just written.
-            written = spark.read.schema(raw_schema("user_master")).parquet(f"{path}/data")
-            sync_changes(master, written).write.mode("errorifexists").parquet(f"{path}/changes")
+            changes_of(joined).write.mode("errorifexists").parquet(f"{path}/changes")
 
         try:
-            version = table.write(nxt, token=token, before_commit=write_changes)
+            version = table.write(snapshot_of(joined), token=token, before_commit=write_changes)
         finally:
+            joined.unpersist()
             staged.unpersist()
     else:
         version = current
@@ -95,5 +98,4 @@ def assign_user_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_attribute_changes(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG) -> DataFrame:
     """Master values the sync would really change, one row per user and column."""
     master = Tables(spark, base_dir).user_master
-    staged = staged_master(spark, base_dir, org)
-    return attribute_changes(sync_changes(master, sync_snapshot(master, staged)))
+    return attribute_changes(changes_of(sync_join(master, staged_master(spark, base_dir, org))))
