@@ -32,3 +32,11 @@ def test_grant_scan_reads_only_needed_columns(spark, sf001):
     text = plan_text(reports.top_trustees(spark, sf001))
     scan = next(line for line in text.splitlines() if "grants.parquet" in line or "FileScan parquet" in line)
     assert "ParentPermissionIdentity" not in scan and "TrusteeGroupObjectGUID" not in scan
+
+
+def test_account_type_filter_reaches_the_scan(spark, sf001):
+    from waveplan.plans.directory import upn_mail_mismatch
+    text = plan_text(upn_mail_mismatch(spark, sf001))
+    scan = next(line for line in text.splitlines() if "directory_users.parquet" in line or "FileScan parquet" in line)
+    assert "EqualTo(sAMAccountType,805306368)" in scan
+    assert "memberof" not in scan and "notes" not in scan
