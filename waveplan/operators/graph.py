@@ -77,29 +77,35 @@ def _is_star_forest(edges: DataFrame) -> bool:
     """True when every edge joins a leaf to its component's root: no node is
     both a leaf and a root, and no leaf has two roots. One grouped pass."""
     roles = (edges.select(F.col("a").alias("n"), F.col("b").alias("root"))
-             .unionByName(edges.select(F.col("b").alias("n"), F.lit(None).cast("string").alias("root"))))
+             .unionByName(edges.select(F.col("b").alias("n"), F.lit(None).alias("root"))))
     per_node = roles.groupBy("n").agg(F.count_distinct("root").alias("roots"),
                                       F.max(F.col("root").isNull()).alias("is_root"))
     bad = per_node.where((F.col("roots") > 1) | ((F.col("roots") == 1) & F.col("is_root")))
     return bad.limit(1).count() == 0
 
 
-def connected_components(nodes: DataFrame, weights: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Component of every node: the smallest node key reachable through edges.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(``a`` node, ``b`` the smallest node of its component) for every node that is not the smallest itself.
 
-    Alternating large-star and small-star steps (Kiveris et al., 2014) turn
-    each component into a star around its smallest node in O(log^2 n) rounds,
-    each a handful of shuffles over the edge list. ``nodes`` has column
-    ``_k``; the result has ``_k``, ``component`` and ``component_size``.
+    ``edges`` holds pairs (``a``, ``b``) with b < a. Alternating large-star and
+    small-star steps (Kiveris et al., 2014) turn each component into a star
+    around its smallest node in O(log^2 n) rounds, each a handful of shuffles
+    over the edge list; rounds stop once every component is a star.
     """
-    edges = cut_lineage(_undirected(weights))
-    for _ in range(max_rounds):
+    edges = cut_lineage(edges)
+    while True:
         edges = cut_lineage(_small_star(_large_star(edges)))
         if _is_star_forest(edges):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    parent = edges.select(F.col("a").alias("_k"), F.col("b").alias("_root"))
+            return edges
+
+
+def connected_components(nodes: DataFrame, weights: DataFrame) -> DataFrame:
+    """Component of every node: the smallest node key reachable through edges.
+
+    ``nodes`` has column ``_k``; the result has ``_k``, ``component`` and
+    ``component_size``.
+    """
+    parent = component_roots(_undirected(weights)).select(F.col("a").alias("_k"), F.col("b").alias("_root"))
     labelled = nodes.join(parent, "_k", "left").select("_k", F.coalesce("_root", "_k").alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labelled.join(sizes, "component").select("_k", "component", "component_size")
