@@ -1,8 +1,8 @@
 """Token ids of whole texts with a public tokenizer file, fast enough for a corpus.
 
-Byte-level BPE never merges across the place where white space follows other
-text, so a text's ids are the ids of its words in a row. Words repeat, so each
-worker keeps the ids of the words it has met and encodes only new ones.
+The tokenizer splits a text into words before it merges bytes, so a text's ids
+are the ids of its words in a row. Words repeat, so each worker keeps the ids of
+the words it has met and encodes only new ones.
 """
 
 from __future__ import annotations
@@ -18,11 +18,14 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # Unicode's white space, the set that the tokenizer's own split pattern uses.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# A word is a run of letters up to an ASCII character, or else all up to the next white
+# space: at both places the tokenizer splits too, whatever surrounds them.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_WORD = re.compile(f"[ \n]?[{_LETTERS}]++(?=[\\x00-\\x7f]|\\Z)|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _WORD_END = re.compile(f"[^{_SPACE}](?=[{_SPACE}])")
 
 _SLICE_CHARS = 1 << 20
-_KNOWN_WORDS = 600_000
+_KNOWN_WORDS = 1_000_000
 
 
 def tokenizer_path(path: str | None = None) -> str:
