@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waveplan.session import shared_dir
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def landed(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """The landed table ``<base_dir>/<table>.parquet``."""
@@ -25,6 +27,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps start from the files, so a lost executor never repeats the work
     behind them, and the planner knows their true size when it picks a join.
     """
-    path = scratch_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_folder(spark, name)
+    # What was shuffled on the way is of no more use once the files are there.
+    before = spark.conf.get(REMOVE_SHUFFLES, "false")
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
