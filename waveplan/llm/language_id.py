@@ -159,9 +159,9 @@ def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         found = [model.predict(t) if model else (UNDETERMINED, 0.0) for t in texts]
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
-    found = docs.withColumn("_language", predict(F.col("text").cast("string")))
-    return found.select(*kept, "_language.lang_pred", "_language.score")
+    found = docs.select(F.struct("*").alias("row"), predict(F.col("text").cast("string")).alias("language"))
+    kept = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
+    return found.select(*kept, "language.lang_pred", "language.score")
 
 
 def held_out() -> Column:

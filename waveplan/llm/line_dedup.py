@@ -102,12 +102,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     come first. A text all of whose chunks repeat becomes empty. Rows that share a
     ``doc_id``, null included, are seen as one document and treated alike if their texts are equal.
     """
-    repeats = stored(repeated_chunks(docs), "repeated-chunks").select(F.col("doc_id").alias("_doc_id"), "numbers")
-    joined = docs.join(repeats, docs["doc_id"].eqNullSafe(F.col("_doc_id")), "left").drop("_doc_id")
-    cut = joined.withColumn("_cut", _without("text", "numbers"))
-    kept = [F.col("_cut.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns
+    repeats = stored(repeated_chunks(docs), "repeated-chunks")
+    rows = docs.select(F.struct("*").alias("row"))
+    cut = rows.join(repeats, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left").select(
+        "row", _without("row.text", "numbers").alias("cut"))
+    kept = [F.col("cut.text").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns
             if c != "removed_lines"]
-    return cut.select(*kept, F.col("_cut.removed_lines").alias("removed_lines"))
+    return cut.select(*kept, "cut.removed_lines")
 
 
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
