@@ -1,6 +1,6 @@
 """Streams over many small files equal the batch jobs, and resume without doubling."""
 
-import os
+import glob
 import tempfile
 
 import pytest
@@ -54,8 +54,7 @@ def test_stream_wave_edits_equals_batch(spark, split_tables):
     got = run_stream_wave_edits(spark, split_tables, warehouse=wh, max_files_per_trigger=1)
     want = apply_wave_edits(t.wave_members, t.wave_edits)
     assert rows(got) == rows(want)
-    plan_versions = [n for n in os.listdir(os.path.join(wh, "wave_plan")) if n.startswith("version=")]
-    assert len(plan_versions) == 5
+    assert len(glob.glob(f"{wh}/streams/*/wave_plan/version=*")) == 5
 
 
 def test_files_landing_later_are_added_to_the_running_counts(spark, sf001):

@@ -36,5 +36,5 @@ def bool_text(c: Column) -> Column:
 
 
 def join_list(c: Column, sep: str = "|") -> Column:
-    """Join a list in its order; an empty or NULL list gives NULL."""
-    return F.when(F.size(c) > 0, F.array_join(c, sep))
+    """Join a list in its order; a NULL list, or one that joins to empty text, gives NULL."""
+    return F.nullif(F.array_join(c, sep), F.lit(""))

@@ -21,24 +21,26 @@ def user_keys(users: DataFrame) -> DataFrame:
     return users.select(fold_trim("ObjectGUID").alias("_k")).where(F.col("_k").isNotNull()).distinct()
 
 
-def known_user_grants(grants: DataFrame, users: DataFrame, rights=DELEGATE_RIGHTS) -> DataFrame:
-    """Grant rows (``t`` target, ``r`` trustee, folded) between two master users,
-    one row per grant; ``rights=None`` keeps every right."""
-    g = delegate_grants(grants, rights) if rights else grants
-    e = g.select(fold_trim("TargetObjectGUID").alias("t"), fold_trim("TrusteeObjectGUID").alias("r"),
-                 "PermissionType", "AssignmentType")
+def grant_pairs(grants: DataFrame, *measures) -> DataFrame:
+    """One row per (``t`` target, ``r`` trustee), both folded, with the aggregates ``measures``.
+
+    A hub's many grant rows shrink to its pairs in every task, before any join
+    sees them; rows without either end are left out.
+    """
+    ends = grants.withColumns({"t": fold_trim("TargetObjectGUID"), "r": fold_trim("TrusteeObjectGUID")})
+    return ends.where(F.col("t").isNotNull() & F.col("r").isNotNull()).groupBy("t", "r").agg(*measures)
+
+
+def between_users(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """The pairs whose two ends are both master users."""
     keys = user_keys(users)
-    return (e.join(keys.withColumnRenamed("_k", "t"), "t", "left_semi")
+    return (pairs.join(keys.withColumnRenamed("_k", "t"), "t", "left_semi")
             .join(keys.withColumnRenamed("_k", "r"), "r", "left_semi"))
 
 
 def edge_weights(grants: DataFrame, users: DataFrame, rights=DELEGATE_RIGHTS) -> DataFrame:
-    """Delegate edges between master users as (``t``, ``r``, ``n`` grant rows).
-
-    The grouping combines partially in every task, so a hub's many grant
-    rows are reduced before any later join touches them.
-    """
-    return known_user_grants(grants, users, rights).groupBy("t", "r").agg(F.count(F.lit(1)).alias("n"))
+    """Delegate edges between master users as (``t``, ``r``, ``n`` grant rows)."""
+    return between_users(grant_pairs(delegate_grants(grants, rights), F.count(F.lit(1)).alias("n")), users)
 
 
 def links(weights: DataFrame) -> DataFrame:

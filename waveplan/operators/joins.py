@@ -65,9 +65,11 @@ def with_wave(users: DataFrame, waves: DataFrame, key: str = "_uk") -> DataFrame
 
 
 def delegate_pairs(grants: DataFrame, rights=DELEGATE_RIGHTS) -> DataFrame:
-    """Folded (``_t`` target, ``_r`` trustee) of delegate grants, one row per grant."""
+    """Folded (``_t`` target, ``_r`` trustee) of delegate grants with their number ``_n``; both ends are known."""
     return (delegate_grants(grants, rights)
-            .select(fold("TargetObjectGUID").alias("_t"), fold("TrusteeObjectGUID").alias("_r")))
+            .select(fold("TargetObjectGUID").alias("_t"), fold("TrusteeObjectGUID").alias("_r"))
+            .where(F.col("_t").isNotNull() & F.col("_r").isNotNull())
+            .groupBy("_t", "_r").agg(F.count(F.lit(1)).alias("_n")))
 
 
 def cross_wave_peers(grants: DataFrame, users: DataFrame, waves: DataFrame, role: str,
@@ -78,15 +80,14 @@ def cross_wave_peers(grants: DataFrame, users: DataFrame, waves: DataFrame, role
     trustees, 'trustee' with its targets. Returns (``_u`` user, ``_w`` own
     wave, ``_name`` peer principal name, ``_pw`` peer wave). A peer counts when
     its wave is NULL or differs from the user's; for an unassigned user only
-    unassigned peers count. (user, peer) pairs are made distinct before any
-    join: repeated grants and rights add nothing to distinct names, and a
-    hub's fan-in shrinks to its distinct peers.
+    unassigned peers count. Grants are grouped to pairs before any
+    join, and in the same way for both roles, so that a report of both scans and
+    shuffles them once.
     """
     if role not in ROLES:
         raise ValueError(f"role must be one of {ROLES}")
     user_col, peer_col = ("_t", "_r") if role == "target" else ("_r", "_t")
-    p = (delegate_pairs(grants, rights).where(F.col(peer_col).isNotNull())
-         .select(F.col(user_col).alias("_u"), F.col(peer_col).alias("_p")).distinct())
+    p = delegate_pairs(grants, rights).select(F.col(user_col).alias("_u"), F.col(peer_col).alias("_p"))
     u = keyed_users(users)
     w = keyed_waves(waves)
     names = u.select(F.col("_uk").alias("_p"), F.col("userPrincipalName").alias("_name"))
@@ -102,17 +103,15 @@ def cross_wave_peers(grants: DataFrame, users: DataFrame, waves: DataFrame, role
 def wave_boundary_grants(grants: DataFrame, roster: DataFrame, outside: str,
                          rights=DELEGATE_RIGHTS) -> DataFrame:
     """Delegate grants with one end in the roster (column ``guid``) and the
-    ``outside`` end ('target' or 'trustee') not in it: (``_o`` outsider)."""
+    ``outside`` end ('target' or 'trustee') not in it: (``_o`` outsider, ``_n`` grants with one member)."""
     if outside not in ROLES:
         raise ValueError(f"outside must be one of {ROLES}")
     member_col, outsider_col = ("_r", "_t") if outside == "target" else ("_t", "_r")
     pairs = delegate_pairs(grants, rights)
     members = roster.select(F.col("guid").alias("_m")).distinct()
     inside = pairs.join(members, pairs[member_col] == members["_m"], "left_semi")
-    # A NULL outsider never matches a user, and an anti join would keep it.
-    out = (inside.where(F.col(outsider_col).isNotNull())
-           .join(members, inside[outsider_col] == members["_m"], "left_anti"))
-    return out.select(F.col(outsider_col).alias("_o"))
+    out = inside.join(members, inside[outsider_col] == members["_m"], "left_anti")
+    return out.select(F.col(outsider_col).alias("_o"), "_n")
 
 
 def grants_with_known_status(grants: DataFrame, users: DataFrame, role: str, enabled_name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waveplan.functions.text import xml_escape
+from waveplan.functions.text import fold, xml_escape
 
 PREFIX_COLUMNS = ["PrimarySMTPAddress", "userPrincipalName", "ObjectGUID", "employeeNumber", "enabled",
                   "DistinguishedName", "department", "company", "city", "Notes", "OPRecipientType"]
@@ -39,13 +39,14 @@ def peer_counts() -> Column:
 def boundary_counts(boundary: DataFrame, owners: DataFrame, waves: DataFrame) -> DataFrame:
     """Count grant rows per outsider, grouped by its descriptive columns.
 
-    Grants are counted per outsider first (a partial aggregate, so a hot
-    mailbox collapses in every task), then joined to the outsider's user,
-    mailbox and wave rows; each repeated row multiplies the count.
+    Grants are summed per outsider first, then joined to the outsider's user,
+    mailbox and wave rows; each repeated row multiplies the count. Texts that differ in
+    case or trailing spaces only form one group, shown in their smallest spelling.
     """
-    per = boundary.groupBy("_o", "ConnectionType").agg(F.count(F.lit(1)).alias("_n"))
+    per = boundary.groupBy("_o", "ConnectionType").agg(F.sum("_n").alias("_n"))
     joined = (per.join(owners, per["_o"] == owners["_uk"])
               .join(waves, per["_o"] == waves["_wk"], "left"))
-    return (joined.groupBy(*PREFIX_COLUMNS, "ConnectionType", "Wave")
-            .agg(F.sum("_n").cast("bigint").alias("ConnectionCount"))
+    texts = [c for c in PREFIX_COLUMNS if c != "enabled"]
+    return (joined.groupBy(*[fold(c).alias(f"_k_{c}") for c in texts], "enabled", "ConnectionType", "Wave")
+            .agg(F.sum("_n").cast("bigint").alias("ConnectionCount"), *[F.min(c).alias(c) for c in texts])
             .select(*PREFIX_COLUMNS, "ConnectionType", "ConnectionCount", "Wave"))

@@ -103,7 +103,8 @@ def sync_join(master: DataFrame, staged_master: DataFrame, high_water: int | Non
     Columns: ``old_<c>`` (the master row), ``_s_<c>`` (the staged row),
     ``_in_old`` / ``_in_new`` presence flags and ``_id`` (the kept or newly
     assigned ID of a staged user). Both the next master and the change set
-    are projections of it, so the sync shuffles master and snapshot once.
+    are projections of it. New users are found and numbered on their GUIDs alone, so
+    whole rows are shuffled once.
     """
     if high_water is None:
         high_water = high_water_mark(master)
@@ -113,9 +114,8 @@ def sync_join(master: DataFrame, staged_master: DataFrame, high_water: int | Non
                                *[F.col(c).alias(f"_s_{c}") for c in MASTER_COLUMNS if c != "ID"],
                                F.lit(True).alias("_in_new"))
     j = old.join(new, "_k", "full_outer")
-    inserted = (j.where(F.col("_in_old").isNull())
-                .select(F.lower("_s_ObjectGUID").alias("ObjectGUID")).distinct())
-    fresh = assign_ids(inserted, high_water).select(fold("ObjectGUID").alias("_k"), F.col("ID").alias("_new_id"))
+    fresh = (assign_ids(new_user_guids(master, staged_master), high_water)
+             .select(fold("ObjectGUID").alias("_k"), F.col("ID").alias("_new_id")))
     return (j.join(fresh, "_k", "left")
             .withColumn("_id", F.when(F.col("_in_new"), F.coalesce("old_ID", "_new_id")))
             .drop("_new_id"))
@@ -162,11 +162,17 @@ def _as_text(c: str, dtype: str) -> F.Column:
     return col.cast("string")
 
 
-def attribute_changes(changes: DataFrame) -> DataFrame:
+def matched_users(master: DataFrame, staged_master: DataFrame) -> DataFrame:
+    """``old_<c>`` and ``new_<c>`` of users in both the master and the snapshot, without IDs."""
+    columns = [c for c in MASTER_COLUMNS if c != "ID"]
+    old = master.select(fold("ObjectGUID").alias("_k"), *[F.col(c).alias(f"old_{c}") for c in columns])
+    new = staged_master.select(fold("ObjectGUID").alias("_k"), *[F.col(c).alias(f"new_{c}") for c in columns])
+    return old.join(new, "_k").drop("_k")
+
+
+def attribute_changes(both: DataFrame) -> DataFrame:
     """(ObjectGUID, column, old, new) for every value the sync really changes
-    on users present on both sides. NULL against a value differs; text
-    compares exactly."""
-    both = changes.where(F.col("action") == "UPDATE")
+    on ``matched_users``. NULL against a value differs; text compares exactly."""
     types = dict(both.dtypes)
     compared = [c for c in MASTER_COLUMNS if c not in ("ID", "ObjectGUID")]
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from waveplan.functions.text import eq_ci, fold_trim
 from waveplan.operators.filters import ONPREM_ORG, delegate_grants
 from waveplan.operators.graph import (
-    connected_components, edge_weights, known_user_grants, links, min_wave, pick_most_voted, user_keys,
+    between_users, connected_components, edge_weights, grant_pairs, links, min_wave, pick_most_voted, user_keys,
 )
 from waveplan.session import cut_lineage
 from waveplan.sources.tables import Tables
@@ -17,12 +17,12 @@ from waveplan.sources.tables import Tables
 
 def delegation_pairs_from(grants: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct (target, trustee) pairs of known users over grants of any right."""
-    g = known_user_grants(grants, users, rights=None)
-    return (g.groupBy(F.col("t").alias("target_guid"), F.col("r").alias("trustee_guid"))
-            .agg(F.array_join(F.sort_array(F.collect_set("PermissionType")), ",").alias("rights"),
-                 F.count(F.lit(1)).alias("grant_rows"),
-                 F.max(fold_trim("AssignmentType") == "direct").alias("direct"))
-            .withColumn("self", F.col("target_guid") == F.col("trustee_guid")))
+    pairs = grant_pairs(grants, F.array_join(F.sort_array(F.collect_set("PermissionType")), ",").alias("rights"),
+                        F.count(F.lit(1)).alias("grant_rows"),
+                        F.max(fold_trim("AssignmentType") == "direct").alias("direct"))
+    return between_users(pairs, users).select(
+        F.col("t").alias("target_guid"), F.col("r").alias("trustee_guid"), "rights", "grant_rows", "direct",
+        (F.col("t") == F.col("r")).alias("self"))
 
 
 def delegation_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,30 +119,35 @@ def suggest_wave_from_peers(spark: SparkSession, base_dir: str) -> DataFrame:
     return suggest_wave_from_peers_from(t.grants, t.user_master, t.wave_members)
 
 
-def propagate_waves_from(grants: DataFrame, users: DataFrame, waves: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Spread planned waves through the delegation graph round by round.
+ROUNDS_PER_REWRITE = 8
+
+
+def propagate_waves_from(grants: DataFrame, users: DataFrame, waves: DataFrame) -> DataFrame:
+    """Spread planned waves through the delegation graph round by round, until a round assigns nobody.
 
     A user unassigned at the start of a round can only have assigned peers
     from the previous round (otherwise it would have been assigned then), so
-    each round joins the links against the last round's assignments only and
-    the whole run touches every link a bounded number of times.
+    each round joins the links against the last round's assignments only. It
+    writes just the users it assigns; every few rounds the links of
+    assigned users are dropped and the rounds' results joined.
     """
-    ln = cut_lineage(links(edge_weights(grants, users)))
     known = user_keys(users)
-    assigned = cut_lineage(min_wave(waves).join(known, "_k", "left_semi")
-                           .select(F.col("_k").alias("u"), "Wave", F.lit(0).alias("round")))
-    frontier = assigned
-    for rnd in range(1, max_rounds + 1):
-        votes = (ln.join(frontier.select(F.col("u").alias("p"), "Wave"), "p")
-                 .join(assigned.select("u"), "u", "left_anti")
+    start = cut_lineage(min_wave(waves).join(known, "_k", "left_semi").select(F.col("_k").alias("u"), "Wave"))
+    open_links = cut_lineage(links(edge_weights(grants, users)).join(start, "u", "left_anti"))
+    nobody = start.select("u", "Wave", F.lit(0).alias("round")).limit(0)
+    assigned, recent, newest, number = nobody, nobody, start, 0
+    while True:
+        number += 1
+        votes = (open_links.join(newest.select(F.col("u").alias("p"), "Wave"), "p").join(recent, "u", "left_anti")
                  .groupBy("u", "Wave").agg(F.sum("n").alias("votes")))
-        new = cut_lineage(pick_most_voted(votes, "u").select("u", "Wave", F.lit(rnd).alias("round")))
-        if new.limit(1).count() == 0:
-            break
-        assigned = cut_lineage(assigned.unionByName(new))
-        frontier = new
-    return (assigned.where(F.col("round") > 0)
-            .select(F.col("u").alias("ObjectGUID"), "Wave", F.col("round").cast("int").alias("round")))
+        newest = cut_lineage(pick_most_voted(votes, "u").select("u", "Wave", F.lit(number).alias("round")))
+        if newest.isEmpty():
+            return assigned.unionByName(recent).select(F.col("u").alias("ObjectGUID"), "Wave",
+                                                       F.col("round").cast("int").alias("round"))
+        recent = recent.unionByName(newest)
+        if number % ROUNDS_PER_REWRITE == 0:
+            open_links = cut_lineage(open_links.join(recent, "u", "left_anti"))
+            assigned, recent = cut_lineage(assigned.unionByName(recent)), nobody
 
 
 def propagate_waves(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,13 +50,21 @@ def known_objects(directory_users: DataFrame, recipients: DataFrame) -> DataFram
 
 def orphan_grants_from(grants: DataFrame, directory_users: DataFrame, recipients: DataFrame) -> DataFrame:
     """Grants whose target, or non-NULL trustee, is neither a user account nor a recipient."""
-    known = known_objects(directory_users, recipients)
-    kt = known.select(F.col("_known").alias("_kt"), F.lit(True).alias("_t_ok"))
-    kr = known.select(F.col("_known").alias("_kr"), F.lit(True).alias("_r_ok"))
-    j = (grants.join(kt, fold_trim(grants["TargetObjectGUID"]) == kt["_kt"], "left")
-         .join(kr, fold_trim(grants["TrusteeObjectGUID"]) == kr["_kr"], "left"))
-    t_missing = F.col("_t_ok").isNull()
-    r_missing = F.col("TrusteeObjectGUID").isNotNull() & F.col("_r_ok").isNull()
+    # The GUIDs are few beside the grants, so they are looked up once each. A grant
+    # without a GUID gets a key of its own that matches none: NULLs would all meet in one task.
+    ends = grants.select(F.explode(F.array(fold_trim("TargetObjectGUID"), fold_trim("TrusteeObjectGUID"))).alias("_known"))
+    gone = ends.where(F.col("_known").isNotNull()).distinct().join(known_objects(directory_users, recipients), "_known",
+                                                                   "left_anti")
+    gone = cut_lineage(gone)
+
+    def key(column: str):
+        return F.coalesce(fold_trim(column), F.concat(F.lit("none "), F.col("PermissionIdentity").cast("string")))
+
+    j = (grants.withColumns({"_kt": key("TargetObjectGUID"), "_kr": key("TrusteeObjectGUID")})
+         .join(gone.select(F.col("_known").alias("_kt"), F.lit(True).alias("_t_gone")), "_kt", "left")
+         .join(gone.select(F.col("_known").alias("_kr"), F.lit(True).alias("_r_gone")), "_kr", "left"))
+    t_missing = F.coalesce("_t_gone", fold_trim("TargetObjectGUID").isNull())
+    r_missing = F.coalesce("_r_gone", F.lit(False))
     missing = (F.when(t_missing & r_missing, "both").when(t_missing, "target").when(r_missing, "trustee"))
     return (j.select("PermissionIdentity", "PermissionType", "TargetObjectGUID", "TrusteeObjectGUID",
                      "TrusteeIdentity", missing.alias("missing"))
@@ -91,19 +99,20 @@ def permission_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return permission_mix_from(Tables(spark, base_dir).grants)
 
 
-# HyperLogLog++ relative standard deviation. 1% keeps a 5% error at five
-# standard deviations, and small counts are exact through its sparse encoding.
-TRUSTEE_ESTIMATE_RSD = 0.01
+# Each of 2 ** 14 buckets: a relative standard deviation of 0.8 %. The sketch of a
+# target with few trustees holds just their hashes, and grows with them.
+TRUSTEE_SKETCH_BITS = 14
 
 
-def approx_distinct_trustees_from(grants: DataFrame, rsd: float = TRUSTEE_ESTIMATE_RSD) -> DataFrame:
+def approx_distinct_trustees_from(grants: DataFrame, sketch_bits: int = TRUSTEE_SKETCH_BITS) -> DataFrame:
     """Estimated distinct trustees per target, with exact grant rows.
 
     The sketch merges partially on every task, so a target holding a large
     share of the feed costs no more than any other.
     """
     return (grants.groupBy(F.lower("TargetObjectGUID").alias("TargetObjectGUID"))
-            .agg(F.approx_count_distinct(F.lower("TrusteeObjectGUID"), rsd).alias("trustees_estimate"),
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.lower("TrusteeObjectGUID"), sketch_bits)),
+                            F.lit(0)).alias("trustees_estimate"),
                  F.count(F.lit(1)).alias("grant_rows")))
 
 
@@ -115,11 +124,13 @@ def sample_grants_for_review_from(grants: DataFrame, fraction: float = 0.01, see
     """Keep each grant row independently with probability ``fraction``.
 
     The same fraction applies to every right, so each right's sample is a
-    Bernoulli sample of its rows; the seed makes the draw repeatable.
+    Bernoulli sample of its rows. A row's draw is a hash of the seed and of its
+    place in the landed files, so it does not depend on how these are split among tasks.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    return grants.sample(withReplacement=False, fraction=fraction, seed=seed).select(*PERMISSION_COLUMNS)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 53)) / float(1 << 53)
+    return grants.where(draw < fraction).select(*PERMISSION_COLUMNS)
 
 
 def sample_grants_for_review(spark: SparkSession, base_dir: str, fraction: float = 0.01,
@@ -154,7 +165,7 @@ def send_on_behalf_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return send_on_behalf_gaps_from(t.mailboxes, t.grants, t.recipients)
 
 
-def grant_hierarchy_roots_from(grants: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def grant_hierarchy_roots_from(grants: DataFrame) -> DataFrame:
     """Root grant and depth of every inherited grant's parent chain.
 
     Pointer jumping: every open chain jumps to its ancestor's ancestor each
@@ -182,7 +193,7 @@ def grant_hierarchy_roots_from(grants: DataFrame, checkpoint_every: int = 4) ->
                      F.when(F.col("conflict"), "bad").otherwise("open").alias("st")))
     n_links = state.count()
     max_rounds = max(1, math.ceil(math.log2(n_links + 1)) + 2)
-    for i in range(max_rounds):
+    for _ in range(max_rounds):
         nxt = state.alias("s").join(kinds.alias("k"), F.col("s.a") == F.col("k.a"), "left") \
             .join(state.select(F.col("p").alias("_a"), F.col("a").alias("_aa"), F.col("d").alias("_ad"),
                                F.col("st").alias("_ast")).alias("n"), F.col("s.a") == F.col("n._a"), "left")
@@ -195,8 +206,7 @@ def grant_hierarchy_roots_from(grants: DataFrame, checkpoint_every: int = 4) ->
         a = F.when(is_open & (kind == "link"), F.col("n._aa")).otherwise(F.col("s.a"))
         d = F.when(is_open & (kind == "link"), F.col("s.d") + F.col("n._ad")).otherwise(F.col("s.d"))
         state = nxt.select(F.col("s.p").alias("p"), a.alias("a"), d.alias("d"), st.alias("st"))
-        if (i + 1) % checkpoint_every == 0:
-            state = cut_lineage(state)
+        state = cut_lineage(state)  # the next round reads it twice
         if state.where(F.col("st") == "open").limit(1).count() == 0:
             break
     done = F.col("st") == "done"

@@ -15,12 +15,18 @@ WITH members AS (
   SELECT r AS o, 'Trustee' AS ConnectionType FROM dg
   WHERE t IN (SELECT g FROM members) AND r IS NOT NULL AND r NOT IN (SELECT g FROM members)
 )
-SELECT e.PrimarySmtpAddress AS PrimarySMTPAddress, u.userPrincipalName, u.ObjectGUID, u.employeeNumber,
-       u.enabled, u.DistinguishedName, u.department, u.company, u.city, u.notes AS Notes,
-       e.RecipientTypeDetails AS OPRecipientType, c.ConnectionType, count(*) AS ConnectionCount, w.Wave
+SELECT min(e.PrimarySmtpAddress) AS PrimarySMTPAddress, min(u.userPrincipalName) AS userPrincipalName,
+       min(u.ObjectGUID) AS ObjectGUID, min(u.employeeNumber) AS employeeNumber, u.enabled,
+       min(u.DistinguishedName) AS DistinguishedName, min(u.department) AS department, min(u.company) AS company,
+       min(u.city) AS city, min(u.notes) AS Notes, min(e.RecipientTypeDetails) AS OPRecipientType,
+       c.ConnectionType, count(*) AS ConnectionCount, w.Wave
 FROM conn c
 JOIN user_master u ON c.o = lower(rtrim(u.ObjectGUID))
 JOIN e ON c.o = lower(rtrim(e.Guid))
 LEFT JOIN wave_members w ON c.o = lower(rtrim(w.ObjectGUID))
-GROUP BY ALL
+-- Texts that differ in case or trailing spaces only are one group.
+GROUP BY lower(rtrim(e.PrimarySmtpAddress)), lower(rtrim(u.userPrincipalName)), lower(rtrim(u.ObjectGUID)),
+         lower(rtrim(u.employeeNumber)), u.enabled, lower(rtrim(u.DistinguishedName)), lower(rtrim(u.department)),
+         lower(rtrim(u.company)), lower(rtrim(u.city)), lower(rtrim(u.notes)), lower(rtrim(e.RecipientTypeDetails)),
+         c.ConnectionType, w.Wave
 ORDER BY ConnectionCount DESC

@@ -26,8 +26,9 @@ from waveplan.schemas import (
     FEED_STAGING_TABLE, FULL_STAGING_COLUMNS, PERMISSION_COLUMNS, PERMISSION_NOT_NULL, PERMISSION_WIDTHS, RAW_DDL,
     STAGED_USER_DEFAULT_WIDTH, STAGED_USER_WIDTHS, STAGING_COLUMNS,
 )
+from waveplan.session import job_warehouse
 from waveplan.sources.staging import (
-    VersionedTable, check_columns, column_mismatches, input_token, load_append, load_replace,
+    VersionedTable, check_columns, check_landed_columns, column_mismatches, input_token, load_append, load_replace,
 )
 from waveplan.sources.tables import Tables, read_csv_feed, read_snapshot, table_path
 
@@ -35,6 +36,10 @@ DIRECTORY_ORG = "ventrel"
 PERMISSION_DDL = RAW_DDL["grants"]
 
 
+def _table(spark: SparkSession, base_dir: str, name: str, warehouse: str | None, job: str) -> VersionedTable:
+    return VersionedTable(spark, name, warehouse or job_warehouse(spark, base_dir, job))
+
+
 def _token(spark: SparkSession, base_dir: str, tables: list[str], *params) -> str:
     return input_token(spark, [table_path(base_dir, t) for t in tables], *params)
 
@@ -66,7 +71,8 @@ def refresh_directory_staging(spark: SparkSession, base_dir: str, org: str = DIR
                               warehouse: str | None = None) -> DataFrame:
     """Replace the directory staging table with the user accounts of the export."""
     rows = directory_staging_rows(spark, base_dir, org)
-    table = VersionedTable(spark, "directory_users_staging", warehouse)
+    check_landed_columns(spark, base_dir, "directory_users")
+    table = _table(spark, base_dir, "directory_users_staging", warehouse, "refresh_directory_staging")
     return load_replace(rows, table, STAGING_COLUMNS[table.name],
                         token=_token(spark, base_dir, ["directory_users"], org))
 
@@ -74,7 +80,8 @@ def refresh_directory_staging(spark: SparkSession, base_dir: str, org: str = DIR
 def refresh_cloud_user_staging(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the cloud user staging table with active and deleted cloud users."""
     rows = cloud_staging_rows(spark, base_dir)
-    table = VersionedTable(spark, "cloud_users_staging", warehouse)
+    check_landed_columns(spark, base_dir, "cloud_users", "tenant_domains")
+    table = _table(spark, base_dir, "cloud_users_staging", warehouse, "refresh_cloud_user_staging")
     return load_replace(rows, table, STAGING_COLUMNS[table.name],
                         token=_token(spark, base_dir, ["cloud_users", "tenant_domains"]))
 
@@ -88,7 +95,8 @@ def refresh_recipient_staging(spark: SparkSession, base_dir: str, org: str = ONP
     never over the files being read. Returns the organisation's rows.
     """
     rows = normalize_recipients(Tables(spark, base_dir).recipients, org)
-    table = VersionedTable(spark, "recipients_staging", warehouse)
+    check_landed_columns(spark, base_dir, "recipients")
+    table = _table(spark, base_dir, "recipients_staging", warehouse, "refresh_recipient_staging")
     committed = table.committed_versions()
     # A version is named by its inputs and the version it was built on, so a
     # rerun that finds its own result current returns it unchanged.
@@ -105,7 +113,8 @@ def refresh_recipient_staging(spark: SparkSession, base_dir: str, org: str = ONP
 def refresh_mailbox_staging(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the mailbox staging table."""
     rows = normalize_mailboxes(Tables(spark, base_dir).mailboxes)
-    table = VersionedTable(spark, "mailboxes_staging", warehouse)
+    check_landed_columns(spark, base_dir, "mailboxes")
+    table = _table(spark, base_dir, "mailboxes_staging", warehouse, "refresh_mailbox_staging")
     return load_replace(rows, table, STAGING_COLUMNS[table.name],
                         token=_token(spark, base_dir, ["mailboxes"]))
 
@@ -115,7 +124,8 @@ def refresh_mailbox_stats_staging(spark: SparkSession, base_dir: str, org: str =
     """Replace the statistics staging table with live statistics of mounted databases."""
     t = Tables(spark, base_dir)
     rows = normalize_mailbox_stats(t.mailbox_stats, t.mail_databases, org)
-    table = VersionedTable(spark, "mailbox_stats_staging", warehouse)
+    check_landed_columns(spark, base_dir, "mailbox_stats", "mail_databases")
+    table = _table(spark, base_dir, "mailbox_stats_staging", warehouse, "refresh_mailbox_stats_staging")
     return load_replace(rows, table, STAGING_COLUMNS[table.name],
                         token=_token(spark, base_dir, ["mailbox_stats", "mail_databases"], org))
 
@@ -124,9 +134,11 @@ def _permission_feed(spark: SparkSession, base_dir: str, feed_path: str | None,
     """The landed grants table, or a feed file read with the caller's schema
     (CSV with a header, failing on malformed records)."""
     if feed_path is None:
+        check_landed_columns(spark, base_dir, "grants")
         return Tables(spark, base_dir).grants
     if fmt == "csv":
         return read_csv_feed(spark, feed_path, schema or PERMISSION_DDL)
+    check_columns(spark.read.format(fmt).load(feed_path), PERMISSION_COLUMNS, "permissions_staging")
     return read_snapshot(spark, feed_path, schema or PERMISSION_DDL, fmt)
 
 
@@ -140,7 +152,7 @@ def load_permission_feed(spark: SparkSession, base_dir: str, warehouse: str | No
     """
     grants = _permission_feed(spark, base_dir, feed_path, schema, fmt)
     check_permission_feed(grants)
-    table = VersionedTable(spark, "permissions_staging", warehouse)
+    table = _table(spark, base_dir, "permissions_staging", warehouse, "load_permission_feed")
     inputs = [feed_path] if feed_path else [table_path(base_dir, "grants")]
     return load_replace(grants, table, PERMISSION_COLUMNS, token=input_token(spark, inputs))
 
@@ -155,7 +167,7 @@ def append_permission_batch(spark: SparkSession, base_dir: str, batch_id: str |
     """
     grants = _permission_feed(spark, base_dir, feed_path, schema, fmt)
     check_permission_feed(grants)
-    table = VersionedTable(spark, "permissions_batches", warehouse)
+    table = _table(spark, base_dir, "permissions_staging", warehouse, "append_permission_batch")
     inputs = [feed_path] if feed_path else [table_path(base_dir, "grants")]
     return load_append(grants, table, PERMISSION_COLUMNS, batch_id or input_token(spark, inputs))
 
@@ -169,6 +181,8 @@ def refresh_all_staging(spark: SparkSession, base_dir: str, directory_org: str =
     a token of its inputs, so a rerun after a stop skips the tables already
     written and finishes the rest.
     """
+    check_landed_columns(spark, base_dir, "directory_users", "cloud_users", "tenant_domains", "recipients", "mailboxes",
+                         "mailbox_stats", "mail_databases", "grants")
     t = Tables(spark, base_dir)
     stats = normalize_mailbox_stats(t.mailbox_stats, t.mail_databases, onprem_org)
     recips = normalize_recipients(t.recipients, onprem_org).unionByName(normalize_recipients(t.recipients, cloud_org))
@@ -188,7 +202,7 @@ def refresh_all_staging(spark: SparkSession, base_dir: str, directory_org: str =
 
     def write_one(name: str) -> tuple[str, int]:
         rows, inputs, params = plan[name]
-        table = VersionedTable(spark, name, warehouse)
+        table = _table(spark, base_dir, name, warehouse, "refresh_all_staging")
         token = _token(spark, base_dir, inputs, "all", *params)
         version = table.write(rows.select(*STAGING_COLUMNS[name]), token=token)
         return name, table.read(version=version).count()
@@ -203,13 +217,16 @@ def refresh_all_staging(spark: SparkSession, base_dir: str, directory_org: str =
 # ----------------------------------------------------------------- checks and profiles
 
 def compare_feed_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Missing and extra column names of each landed feed against its full
-    staging schema, compared case-sensitively (schema metadata only)."""
-    t = Tables(spark, base_dir)
+    """Missing and extra column names of each landed feed against its full staging schema.
+
+    The names are those that the feed's own files hold. They are compared
+    case-sensitively; '-' in a staging name stands for the '_' that landed tables write.
+    """
     rows = []
     for feed, staging in FEED_STAGING_TABLE.items():
-        for column, side in column_mismatches(getattr(t, feed).columns, FULL_STAGING_COLUMNS[staging]):
-            rows.append((feed, column, side))
+        spelled = {c.replace("-", "_"): c for c in FULL_STAGING_COLUMNS[staging]}
+        landed = spark.read.parquet(table_path(base_dir, feed)).columns
+        rows += [(feed, spelled[c] if side == "missing" else c, side) for c, side in column_mismatches(landed, list(spelled))]
     return spark.createDataFrame(rows, "feed string, column_name string, side string")
 
 
@@ -226,7 +243,7 @@ def schema_violations(spark: SparkSession, base_dir: str, org: str = DIRECTORY_O
 
 def profile_column_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Longest value of every column of the raw directory export."""
-    return profile_max_lengths(Tables(spark, base_dir).directory_users)
+    return profile_max_lengths(spark.read.parquet(table_path(base_dir, "directory_users")))
 
 
 

@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waveplan.operators.sync import (
-    assign_ids, attribute_changes, changes_of, check_snapshot, high_water_mark, new_user_guids, snapshot_of,
+    assign_ids, attribute_changes, changes_of, check_snapshot, high_water_mark, matched_users, new_user_guids, snapshot_of,
     staging_to_master_columns, sync_join,
 )
 from waveplan.operators.filters import user_accounts
 from waveplan.plans.staging import DIRECTORY_ORG, directory_staging_rows
 from waveplan.schemas import raw_schema
-from waveplan.sources.staging import VersionedTable, input_token
+from waveplan.session import job_warehouse
+from waveplan.sources.staging import VersionedTable, check_landed_columns, input_token
 from waveplan.sources.tables import Tables, table_path
 
 
@@ -27,7 +28,17 @@ def staged_master(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG)
     return staging_to_master_columns(directory_staging_rows(spark, base_dir, org))
 
 
-def plan_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG,
+def master_table(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> VersionedTable:
+    return VersionedTable(spark, "user_master", warehouse or job_warehouse(spark, base_dir, "sync"))
+
+
+def current_master(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The master that the last sync published, or the landed one before the first sync."""
+    published = master_table(spark, base_dir, warehouse).read(raw_schema("user_master"))
+    return Tables(spark, base_dir).user_master if published is None else published
+
+
+def plan_sync(spark: SparkSession, base_dir: str, master: DataFrame, org: str = DIRECTORY_ORG,
               allow_empty: bool = False) -> tuple[DataFrame, DataFrame]:
     """Check the snapshot and return the (paired rows, staged snapshot) plans.
 
@@ -35,7 +46,6 @@ def plan_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG,
     it, and a lost block is recomputed from the export. The caller
     unpersists both once the next master and the change set are written.
     """
-    master = Tables(spark, base_dir).user_master
     staged = staged_master(spark, base_dir, org).persist()
     try:
         check_snapshot(staged, allow_empty)
@@ -50,14 +60,16 @@ def run_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG, allow
     """Run the sync: write the next master, then the change set beside it, then commit.
 
     Both are projections of one persisted full outer join of the master and
-    the snapshot, so neither table is shuffled twice.
+    the snapshot. Each sync starts from the master that the last one published in
+    the same warehouse.
     """
-    table = VersionedTable(spark, "user_master", warehouse)
+    check_landed_columns(spark, base_dir, "directory_users", "user_master")
+    table = master_table(spark, base_dir, warehouse)
     token = input_token(spark, [table_path(base_dir, t) for t in ("user_master", "directory_users")],
                         org, allow_empty)
     current = table.current_version()
     if current is None or table.token(current) != token:
-        joined, staged = plan_sync(spark, base_dir, org, allow_empty)
+        joined, staged = plan_sync(spark, base_dir, current_master(spark, base_dir, warehouse), org, allow_empty)
 
         def write_changes(path: str) -> None:
             changes_of(joined).write.mode("errorifexists").parquet(f"{path}/changes")
@@ -98,4 +110,4 @@ def assign_user_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_attribute_changes(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG) -> DataFrame:
     """Master values the sync would really change, one row per user and column."""
     master = Tables(spark, base_dir).user_master
-    return attribute_changes(changes_of(sync_join(master, staged_master(spark, base_dir, org))))
+    return attribute_changes(matched_users(master, staged_master(spark, base_dir, org)))

@@ -19,6 +19,7 @@ from waveplan.operators.filters import (
 )
 from waveplan.operators.normalize import normalize_mailbox_stats
 from waveplan.schemas import raw_schema
+from waveplan.session import job_warehouse
 from waveplan.sources.staging import VersionedTable, input_token
 from waveplan.sources.tables import Tables, table_path
 
@@ -37,45 +38,58 @@ def user_wave_pairs(users: DataFrame, waves: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- edit jobs
 
-def _write_plan(spark: SparkSession, base_dir: str, plan: DataFrame, rejected: DataFrame | None,
-                job: str, params: tuple, warehouse: str | None) -> DataFrame:
-    table = VersionedTable(spark, "wave_plan", warehouse)
-    token = input_token(spark, [table_path(base_dir, t) for t in ("wave_members", "wave_edits")], job, *params)
+class PlanJob:
+    """One edit of the wave plan: the plan it starts from, the requests still to apply, and the new version.
 
-    def side_output(path: str) -> None:
-        if rejected is not None:
-            rejected.write.mode("errorifexists").parquet(f"{path}/rejected")
+    The plan is the one last published in the warehouse, or the landed one at first. Each
+    version keeps the numbers of the requests it applied, so no later job in
+    the same warehouse applies them again.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, job: str, params: tuple, warehouse: str | None):
+        tables = Tables(spark, base_dir)
+        self.table = VersionedTable(spark, "wave_plan", warehouse or job_warehouse(spark, base_dir, job))
+        self.token = input_token(spark, [table_path(base_dir, t) for t in ("wave_members", "wave_edits")], job, *params)
+        published = self.table.read(raw_schema("wave_members"))
+        self.plan = tables.wave_members if published is None else published
+        applied = [f"{self.table.version_path(v)}/applied" for v in self.table.committed_versions()]
+        self.requests = tables.wave_edits
+        if applied:
+            self.requests = self.requests.join(spark.read.parquet(*applied).distinct(), "edit_id", "left_anti")
+
+    def publish(self, plan: DataFrame, requests: DataFrame) -> DataFrame:
+        """Write ``plan`` with the ``requests`` it took in, the rejected ones apart."""
+        def beside(path: str) -> None:
+            requests.select("edit_id").write.mode("errorifexists").parquet(f"{path}/applied")
+            edits_ops.rejected_edits(requests).write.mode("errorifexists").parquet(f"{path}/rejected")
 
-    version = table.write(plan, token=token, before_commit=side_output)
-    return table.read(raw_schema("wave_members"), version=version)
+        version = self.table.write(plan, token=self.token, before_commit=beside)
+        return self.table.read(raw_schema("wave_members"), version=version)
 
 
 def add_wave_members(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Append valid 'add' requests to the plan; the result is written as a new version."""
-    t = Tables(spark, base_dir)
-    plan = edits_ops.add_wave_members(t.wave_members, t.wave_edits)
-    rejected = edits_ops.rejected_edits(t.wave_edits.where(F.lower(F.trim("action")) == "add"))
-    return _write_plan(spark, base_dir, plan, rejected, "add", (), warehouse)
+    job = PlanJob(spark, base_dir, "add_wave_members", (), warehouse)
+    adds = job.requests.where(F.lower(F.trim("action")) == "add")
+    return job.publish(edits_ops.add_wave_members(job.plan, adds), adds)
 
 
 def reassign_wave(spark: SparkSession, base_dir: str, wave=DEFAULT_REASSIGN_WAVE, guids: list[str] | None = None,
                   warehouse: str | None = None) -> DataFrame:
     """Move the listed users (default: the GUIDs of 'set' requests) to ``wave``."""
-    t = Tables(spark, base_dir)
+    job = PlanJob(spark, base_dir, "reassign_wave", (str(wave), tuple(guids or ())), warehouse)
+    sets = job.requests.where(F.lower(F.trim("action")) == "set")
     if guids is None:
-        listed = t.wave_edits.where(F.lower(F.trim("action")) == "set").select("ObjectGUID")
-    else:
-        listed = spark.createDataFrame([(g,) for g in guids], "ObjectGUID string")
-    plan = edits_ops.reassign_wave(t.wave_members, listed, wave)
-    return _write_plan(spark, base_dir, plan, None, "reassign", (str(wave), tuple(guids or ())), warehouse)
+        return job.publish(edits_ops.reassign_wave(job.plan, sets.select("ObjectGUID"), wave), sets)
+    listed = spark.createDataFrame([(g,) for g in guids], "ObjectGUID string")
+    return job.publish(edits_ops.reassign_wave(job.plan, listed, wave), sets.limit(0))
 
 
 def apply_wave_edits(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Validate the request log and apply it in request order; rejected
     requests are written beside the new plan version."""
-    t = Tables(spark, base_dir)
-    plan = edits_ops.apply_wave_edits(t.wave_members, t.wave_edits)
-    return _write_plan(spark, base_dir, plan, edits_ops.rejected_edits(t.wave_edits), "apply", (), warehouse)
+    job = PlanJob(spark, base_dir, "apply_wave_edits", (), warehouse)
+    return job.publish(edits_ops.apply_wave_edits(job.plan, job.requests), job.requests)
 
 
 # ----------------------------------------------------------------- reports

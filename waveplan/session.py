@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -66,11 +66,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, *parts)
+    """A path for what later sessions are to find: below the shared folder as configured.
+
+    Each session's own checkpoints lie one level deeper, in a folder with a new name.
+    """
+    return "/".join([shared_dir(spark).rpartition("/")[0], *parts])
+
+
+def job_warehouse(spark: SparkSession, base_dir: str, job: str) -> str:
+    """Where a job keeps its tables if it is given no warehouse: a folder of its own for each landed folder."""
+    landed = hashlib.sha256(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return work_path(spark, "waveplan", landed, job)
 
 
 def run_id() -> str:

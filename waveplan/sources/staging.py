@@ -27,7 +27,9 @@ from pyspark.sql.types import StructType
 
 from waveplan.functions.text import eq_ci
 
+from waveplan.schemas import raw_schema
 from waveplan.session import work_path
+from waveplan.sources.tables import table_path
 
 _VERSION = re.compile(r"^version=(\d+)$")
 _BATCH = re.compile(r"^batch=(.+)$")
@@ -172,6 +174,11 @@ class VersionedTable:
         self._fs().write_text("committed", f"version={version}", _COMMIT_FILE)
         return version
 
+    def has_batch(self, batch_id: str) -> bool:
+        """True if the current version holds batch ``batch_id``."""
+        version = self.current_version()
+        return version is not None and f"batch={batch_id}" in {b.split("/")[0] for b in self._batches(version)}
+
     def append(self, df: DataFrame, batch_id: str, empty_like: DataFrame | None = None) -> int:
         """Append ``df`` as batch ``batch_id`` of the current version.
 
@@ -186,8 +193,7 @@ class VersionedTable:
             version = self.write(shape.limit(0))
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
             raise ValueError(f"batch id {batch_id!r} must be letters, digits, '.', '_' or '-'")
-        committed = {b.split("/")[0] for b in self._batches(version)}
-        if f"batch={batch_id}" not in committed:
+        if not self.has_batch(batch_id):
             # Each attempt writes a fresh folder; nothing left by an earlier
             # attempt is overwritten or removed.
             df.write.mode("errorifexists").parquet(
@@ -235,6 +241,12 @@ def check_columns(df: DataFrame, expected: list[str], table: str) -> None:
         raise LoadError(f"{table}: column names differ from the staging schema: {detail}")
 
 
+def check_landed_columns(spark: SparkSession, base_dir: str, *tables: str) -> None:
+    """Raise LoadError if a landed file's own column names differ from the declared ones."""
+    for name in tables:
+        check_columns(spark.read.parquet(table_path(base_dir, name)), raw_schema(name).names, name)
+
+
 def load_replace(df: DataFrame, table: VersionedTable, expected_columns: list[str],
                  validate: bool = True, token: str | None = None,
                  scope: tuple[str, str] | None = None) -> DataFrame:

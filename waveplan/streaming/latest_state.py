@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from waveplan.operators.filters import user_accounts
 from waveplan.sources.staging import VersionedTable
-from waveplan.streaming.runner import read_stream, run_until_done, stream_home
+from waveplan.streaming.runner import read_fully, read_stream, run_until_done, stream_home
 
 STATE_COLUMNS = ["sAMAccountName", "userPrincipalName", "displayName", "department", "enabled",
                  "LastLogonDate"]
@@ -45,7 +45,10 @@ def run_latest_user_state(spark: SparkSession, base_dir: str, warehouse: str | N
     changed = newest_per_user(stream).select(*OUTPUT_COLUMNS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, f"{batch_id:012d}")
+        if table.has_batch(f"{batch_id:012d}"):
+            read_fully(batch)
+        else:
+            table.append(batch, f"{batch_id:012d}")
 
     run_until_done(changed.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     state = table.read()

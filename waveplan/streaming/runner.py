@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from waveplan.schemas import raw_schema
-from waveplan.session import work_path
+from waveplan.session import job_warehouse
 from waveplan.sources.tables import table_path
 
 
@@ -38,13 +38,22 @@ def stream_home(spark: SparkSession, job: str, base_dir: str, inputs: list[str],
                 warehouse: str | None = None) -> tuple[str, str]:
     """(checkpoint folder, result warehouse) of one job over a landed folder.
 
-    The location is named by the job, the folder and the parameters, not by
+    Both lie in one folder, so that they are kept, moved or lost together. Its
+    default is named by the job, the landed folder and the parameters, not by
     the files present: files that land later are picked up incrementally by
-    the same stream, and a restart resumes from its checkpoint.
+    the same stream, and a restart, also in another session, resumes from its checkpoint.
     """
-    name = hashlib.sha256(repr((job, base_dir.rstrip("/"), tuple(inputs), params)).encode("utf-8")).hexdigest()[:32]
-    root = work_path(spark, "streams", job, name)
-    return f"{root}/checkpoint", (warehouse or f"{root}/tables")
+    name = hashlib.sha256(repr((tuple(inputs), params)).encode("utf-8")).hexdigest()[:16]
+    root = warehouse.rstrip("/") if warehouse else job_warehouse(spark, base_dir, f"stream_{job}")
+    return f"{root}/checkpoints/{job}-{name}", f"{root}/streams/{job}-{name}"
+
+
+def read_fully(batch: DataFrame) -> None:
+    """Read a batch whose result is stored already.
+
+    A replayed batch must still run: it is what brings Spark's own state up to date.
+    """
+    batch.write.format("noop").mode("append").save()
 
 
 def run_until_done(writer, checkpoint: str) -> None:

@@ -17,7 +17,7 @@ from waveplan.operators.filters import reportable_grants
 from waveplan.plans.reports import TARGET_KEYS
 from waveplan.sources.staging import VersionedTable
 from waveplan.sources.tables import Tables
-from waveplan.streaming.runner import read_stream, run_until_done, stream_home
+from waveplan.streaming.runner import read_fully, read_stream, run_until_done, stream_home
 
 
 def running_target_counts(grants: DataFrame, users: DataFrame, exclude: str = "quest") -> DataFrame:
@@ -40,7 +40,11 @@ def run_stream_top_targets(spark: SparkSession, base_dir: str, min_count: int =
     counts = running_target_counts(read_stream(spark, base_dir, "grants", max_files_per_trigger), users, exclude)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, token=f"batch-{batch_id}")
+        token = f"batch-{batch_id}"
+        if table.exists() and table.token() == token:
+            read_fully(batch)
+        else:
+            table.write(batch, token=token)
 
     run_until_done(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     result = table.read()
