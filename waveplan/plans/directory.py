@@ -27,6 +27,11 @@ def _is_active(cloud: DataFrame):
     return cloud["SoftDeletionTimestamp"].isNull()
 
 
+def active_cloud_users(cloud_users: DataFrame) -> DataFrame:
+    """Cloud users that are not soft-deleted."""
+    return cloud_users.where(_is_active(cloud_users))
+
+
 def cloud_match_report_from(directory_users: DataFrame, cloud_users: DataFrame) -> DataFrame:
     """Each user account's match to cloud users through the expected anchor."""
     acc = account_anchors(directory_users)

@@ -24,7 +24,7 @@ from waveplan.operators.normalize import (
 from waveplan.operators.profile import profile_max_lengths
 from waveplan.schemas import (
     FEED_STAGING_TABLE, FULL_STAGING_COLUMNS, PERMISSION_COLUMNS, PERMISSION_NOT_NULL, PERMISSION_WIDTHS, RAW_DDL,
-    STAGED_USER_DEFAULT_WIDTH, STAGED_USER_WIDTHS, STAGING_COLUMNS,
+    STAGED_USER_DEFAULT_WIDTH, STAGED_USER_WIDTHS, STAGING_COLUMNS, columns_of,
 )
 from waveplan.session import job_warehouse
 from waveplan.sources.staging import (
@@ -246,23 +246,12 @@ def profile_column_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile_max_lengths(spark.read.parquet(table_path(base_dir, "directory_users")))
 
 
+def load_batch_feed(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the staging table of the migration batch feed, the mailboxes that the permission analysis would move together.
 
-
-# The migration batch feed: one row per mailbox placed in a move batch by the
-# permission analysis tool, written as CSV with a header.
-BATCH_FEED_DDL = "BatchName string, ObjectGUID string, PrimarySmtpAddress string, Wave decimal(3,2)"
-BATCH_FEED_COLUMNS = ["BatchName", "ObjectGUID", "PrimarySmtpAddress", "Wave"]
-
-
-def load_batch_feed(spark: SparkSession, path: str, schema: str = BATCH_FEED_DDL,
-                    warehouse: str | None = None) -> DataFrame:
-    """Load the migration batch CSV feed into its own staging table.
-
-    The feed is read with the caller's schema and fails on malformed records;
-    the column names are checked before the table is replaced. The batch feed
-    has its own table, so it never overwrites the permission staging table.
+    It has a table of its own, so it never overwrites the permission staging table.
     """
-    from waveplan.sources.tables import read_csv_feed
-    feed = read_csv_feed(spark, path, schema)
-    table = VersionedTable(spark, "migration_batches_staging", warehouse)
-    return load_replace(feed, table, BATCH_FEED_COLUMNS, token=input_token(spark, [path], schema))
+    check_landed_columns(spark, base_dir, "batch_feed")
+    table = _table(spark, base_dir, "migration_batches_staging", warehouse, "load_batch_feed")
+    return load_replace(Tables(spark, base_dir).batch_feed, table, columns_of(RAW_DDL["batch_feed"]),
+                        token=_token(spark, base_dir, ["batch_feed"]))

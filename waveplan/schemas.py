@@ -73,6 +73,10 @@ RAW_DDL = {
     "wave_edits": (
         "edit_id bigint, requested_at timestamp_ntz, requested_by string, action string, "
         "wave_text string, ObjectGUID string"),
+    "batch_feed": (
+        "ObjectGUID string, BatchName string, MigrationEndpoint string, PrimarySMTPAddress string, "
+        "RecipientTypeDetails string"),
+    "copy_rates": "Server string, BytesPerHour bigint, ItemsPerHour bigint, MeasuredAt timestamp_ntz",
 }
 
 
