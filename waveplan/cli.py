@@ -19,7 +19,8 @@ from waveplan.session import build_session
 
 MODULES = ["waveplan.plans.reports", "waveplan.plans.staging", "waveplan.plans.sync", "waveplan.plans.directory",
            "waveplan.plans.permissions", "waveplan.plans.mailboxes", "waveplan.plans.waves",
-           "waveplan.plans.delegation", "waveplan.plans.predict", "waveplan.streaming.latest_state",
+           "waveplan.plans.delegation", "waveplan.plans.moves", "waveplan.plans.cycle", "waveplan.plans.predict",
+           "waveplan.streaming.latest_state",
            "waveplan.streaming.top_targets", "waveplan.streaming.wave_edits"]
 
 
@@ -40,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, e.g. candidate_list")
     parser.add_argument("base_dir", nargs="?", help="folder holding the landed <table>.parquet tables")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
+    parser.add_argument("--warehouse", help="folder of the tables that a writing job keeps and builds on")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -50,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry or not args.base_dir:
         parser.error(f"unknown job {args.job!r} or missing base_dir; see --list")
     spark = build_session(args.master)
-    df = registry[args.job](spark, args.base_dir)
+    df = registry[args.job](spark, args.base_dir, **({"warehouse": args.warehouse} if args.warehouse else {}))
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

@@ -28,13 +28,13 @@ def staged_master(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG)
     return staging_to_master_columns(directory_staging_rows(spark, base_dir, org))
 
 
-def master_table(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> VersionedTable:
+def _master_table(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> VersionedTable:
     return VersionedTable(spark, "user_master", warehouse or job_warehouse(spark, base_dir, "sync"))
 
 
 def current_master(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """The master that the last sync published, or the landed one before the first sync."""
-    published = master_table(spark, base_dir, warehouse).read(raw_schema("user_master"))
+    published = _master_table(spark, base_dir, warehouse).read(raw_schema("user_master"))
     return Tables(spark, base_dir).user_master if published is None else published
 
 
@@ -64,7 +64,7 @@ def run_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG, allow
     the same warehouse.
     """
     check_landed_columns(spark, base_dir, "directory_users", "user_master")
-    table = master_table(spark, base_dir, warehouse)
+    table = _master_table(spark, base_dir, warehouse)
     token = input_token(spark, [table_path(base_dir, t) for t in ("user_master", "directory_users")],
                         org, allow_empty)
     current = table.current_version()
