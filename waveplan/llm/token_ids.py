@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
-
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # Unicode's white space, the set that the tokenizer's own split pattern uses.
@@ -25,7 +24,7 @@ _WORD = re.compile(f"[ \n]?[{_LETTERS}]++(?=[\\x00-\\x7f]|\\Z)|[{_SPACE}]*[^{_SP
 _WORD_END = re.compile(f"[^{_SPACE}](?=[{_SPACE}])")
 
 _SLICE_CHARS = 1 << 20
-_KNOWN_WORDS = 1_000_000
+_KNOWN_WORDS = 800_000
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -58,7 +57,7 @@ class TextEncoder:
                 self._known.clear()
                 new = list(set(words))
             for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self._known[word] = np.array(found.ids, "<u4").tobytes()
+                self._known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
         return b"".join(map(self._known.__getitem__, words))
 
 
