@@ -9,6 +9,7 @@ nowhere else are unique, and need no further look.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,8 @@ NO_DOC_ID = -(1 << 63)  # stands for a null doc_id, which so comes first
 # that the surroundings of a passage in very many documents do not meet in one task.
 COMMON_PLACES = 10_000
 
+ROWS_PER_BATCH = 20_000
+
 _BLOCK = 1 << 18
 
 
@@ -57,6 +60,11 @@ def window_runs(units: np.ndarray, size: int, anchor_units: int) -> Iterator[Run
                    np.append(first[1:], len(places)) + begin)
 
 
+def record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``doc_id`` (a null one replaced) and ``text`` (null: empty) alone."""
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_DOC_ID)).alias("doc_id"),
@@ -68,12 +76,13 @@ def with_repeated_anchors(docs: DataFrame, runs: Callable[[str], Iterator[Runs]]
     these as ``anchors`` and those of them that are very common as ``common``."""
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for part in runs(text.as_py()):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(part.anchor), pa.array(np.full(len(part.anchor), doc_id))], names=["anchor", "doc_id"])
+            anchors = [[part.anchor for part in runs(text.as_py())] for text in batch.column(1)]
+            counts = [sum(map(len, of_document)) for of_document in anchors]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([np.empty(0, "i8"), *chain.from_iterable(anchors)])),
+                 pa.array(np.repeat(batch.column(0).to_numpy(), counts))], names=["anchor", "doc_id"])
 
-    places = docs.mapInArrow(list_anchors, "anchor long, doc_id long")
+    places = stored(docs.mapInArrow(list_anchors, "anchor long, doc_id long"), "anchors")
     repeated = stored(places.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
                       .select("anchor", (F.col("places") > COMMON_PLACES).alias("common")), "repeated-anchors")
     by_document = stored(places.join(repeated, "anchor").groupBy("doc_id").agg(

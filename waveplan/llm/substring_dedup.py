@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveplan.llm.fm_index import FMIndex
-from waveplan.llm.repeats import NO_DOC_ID, Runs, keyed, repeated_runs, window_runs, with_repeated_anchors
+from waveplan.llm.repeats import (
+    NO_DOC_ID, ROWS_PER_BATCH, Runs, keyed, record_batch, repeated_runs, window_runs, with_repeated_anchors,
+)
 from waveplan.llm.storage import landed, stored
 
 WINDOW_WORDS = 13
@@ -29,6 +31,7 @@ STRETCHES_PER_SHARD = 40_000
 _WORD = re.compile("[^\x20\x09-\x0d]+")
 _STRETCHES = pa.schema([("deal", pa.int64()), ("key", pa.binary()), ("stretch", pa.string()),
                         ("doc_id", pa.int64()), ("first", pa.int32())])
+_LEFT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
 
 
 def _word_runs(words: list[str], size: int) -> Iterator[Runs]:
@@ -40,16 +43,18 @@ def _stretches(docs: DataFrame, size: int) -> DataFrame:
     """Stretches of words that may repeat, joined by spaces, with the number of their first word."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows = []
             for doc_id, text, anchors, common in zip(*(column.to_pylist() for column in batch.columns)):
-                words, rows = _WORD.findall(text), []
+                words = _WORD.findall(text)
                 for part in _word_runs(words, size):
                     for deal, _, first, end in repeated_runs(part, np.array(anchors), np.array(common)):
                         stretch = " ".join(words[first:end + size - 1])
                         key = xxhash.xxh3_128_digest(stretch)
                         rows.append((deal or int.from_bytes(key[:8], "big", signed=True), key, stretch, doc_id, first))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _STRETCHES)],
-                                                     schema=_STRETCHES)
+                if len(rows) >= ROWS_PER_BATCH:
+                    yield record_batch(rows, _STRETCHES)
+                    rows = []
+            yield record_batch(rows, _STRETCHES)
 
     marked = with_repeated_anchors(docs, lambda text: _word_runs(_WORD.findall(text), size))
     return marked.select("doc_id", "text", "anchors", "common").mapInArrow(
@@ -85,9 +90,15 @@ def removed_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     shards = max(1, distinct.count() // STRETCHES_PER_SHARD)
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
-        found = first_holders(shard["stretch"].tolist(), shard["least"].to_numpy(), size)
-        shared = [bool((f < g).any()) for f, g in zip(found, shard["greatest"])]
-        return pd.DataFrame({"key": shard["key"][shared], "holders": [f for f, s in zip(found, shared) if s]})
+        # A stretch with an anchor of its own shares no window with any other stretch.
+        alone = ~shard["deal"].duplicated(keep=False)
+        copied = shard[alone & (shard["least"] < shard["greatest"])]
+        whole = [np.full(s.count(" ") + 2 - size, least) for s, least in zip(copied["stretch"], copied["least"])]
+        rest = shard[~alone]
+        found = first_holders(rest["stretch"].tolist(), rest["least"].to_numpy(), size) if len(rest) else []
+        shared = [bool((f < g).any()) for f, g in zip(found, rest["greatest"])]
+        return pd.DataFrame({"key": [*copied["key"], *rest["key"][shared]],
+                             "holders": [*whole, *(f for f, s in zip(found, shared) if s)]})
 
     holders = stored(distinct.withColumn("shard", F.pmod(F.xxhash64("deal"), F.lit(shards))).groupBy("shard")
                      .applyInPandas(search, "key binary, holders array<long>"), "holders")
@@ -111,14 +122,14 @@ def remove_shared_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFra
 
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, windows in zip(*(column.to_pylist() for column in batch.columns)):
-                words = _WORD.findall(text)
-                gone = covered(np.array(windows or [], "i8"), size, len(words))
-                kept = [w for w, g in zip(words, gone) if not g] if windows else words
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([None if doc_id == NO_DOC_ID else doc_id], pa.int64()), pa.array([len(words)]),
-                     pa.array([len(words) - len(kept)]), pa.array([" ".join(kept)])],
-                    names=["doc_id", "n_words", "n_removed", "kept"])
+            rows = []
+            for doc_id, text, windows in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                words = kept = _WORD.findall(text.as_py())
+                if windows.is_valid:
+                    gone = covered(windows.values.to_numpy(), size, len(words))
+                    kept = list(compress(words, (~gone).tolist()))
+                rows.append((None if doc_id == NO_DOC_ID else doc_id, len(words), len(words) - len(kept), " ".join(kept)))
+            yield record_batch(rows, _LEFT)
 
     return docs.join(removed, "doc_id", "left").select("doc_id", "text", "windows").mapInArrow(
         rest, "doc_id long, n_words long, n_removed long, kept string")

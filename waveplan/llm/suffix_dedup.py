@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveplan.llm.merge_runs import front_code, merge
-from waveplan.llm.repeats import NO_DOC_ID, Runs, keyed, repeated_runs, window_runs, with_repeated_anchors
+from waveplan.llm.repeats import (
+    NO_DOC_ID, ROWS_PER_BATCH, Runs, keyed, record_batch, repeated_runs, window_runs, with_repeated_anchors,
+)
 from waveplan.llm.storage import landed, stored
 
 WINDOW_BYTES = 100
@@ -27,6 +29,8 @@ SUFFIXES_PER_RANGE = 100_000
 SUFFIXES_PER_RUN = 200_000
 _PLACES = pa.schema([("key", pa.binary()), ("before", pa.binary()), ("suffix", pa.binary()), ("doc_id", pa.int64()),
                      ("place", pa.int64()), ("first", pa.int64()), ("end", pa.int64())])
+_LEFT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
+                   ("kept", pa.binary())])
 _NUMBERS = ("doc_id", "place", "low", "high", "copies")
 
 
@@ -39,8 +43,9 @@ def _places(docs: DataFrame, size: int) -> DataFrame:
     (``first`` to ``end``), the ``suffix`` that begins there, and the bytes ``before`` it."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows = []
             for doc_id, text, anchors, common in zip(*(column.to_pylist() for column in batch.columns)):
-                data, rows = text.encode(), []
+                data = text.encode()
                 for part in _byte_runs(data, size):
                     for deal, place, first, end in repeated_runs(part, np.array(anchors), np.array(common)):
                         if not deal:  # a window under a very common anchor is a suffix of its own
@@ -48,9 +53,10 @@ def _places(docs: DataFrame, size: int) -> DataFrame:
                         before, suffix = data[first:place], data[place:end - 1 + size]
                         rows.append((xxhash.xxh3_128_digest(bytes([len(before)]) + before + suffix), before, suffix,
                                      doc_id, place, first, end))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _PLACES)],
-                                                     schema=_PLACES)
+                if len(rows) >= ROWS_PER_BATCH:
+                    yield record_batch(rows, _PLACES)
+                    rows = []
+            yield record_batch(rows, _PLACES)
 
     marked = with_repeated_anchors(docs, lambda text: _byte_runs(text.encode(), size))
     return marked.select("doc_id", "text", "anchors", "common").mapInArrow(
@@ -169,20 +175,20 @@ def remove_repeated_bytes(docs: DataFrame, size: int = WINDOW_BYTES) -> DataFram
 
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, spans in zip(*(column.to_pylist() for column in batch.columns)):
-                data, steps = text.encode(), None
-                kept, n_spans = data, 0
-                if spans:
+            rows = []
+            for doc_id, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                data = kept = text.as_py().encode()
+                n_spans = 0
+                if spans.is_valid:
+                    first, end = (column.to_numpy() for column in spans.values.flatten())
                     steps = np.zeros(len(data) + 1, "i4")
-                    np.add.at(steps, [s["first"] for s in spans if s["first"] < len(data)], 1)
-                    np.subtract.at(steps, [min(s["end"] - 1 + size, len(data)) for s in spans if s["first"] < len(data)], 1)
+                    np.add.at(steps, np.minimum(first, len(data)), 1)
+                    np.subtract.at(steps, np.minimum(end - 1 + size, len(data)), 1)
                     gone = np.cumsum(steps[:-1]) > 0
                     kept = np.frombuffer(data, "u1")[~gone].tobytes()
                     n_spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([None if doc_id == NO_DOC_ID else doc_id], pa.int64()), pa.array([len(data)]),
-                     pa.array([len(data) - len(kept)]), pa.array([n_spans]), pa.array([kept], pa.binary())],
-                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                rows.append((None if doc_id == NO_DOC_ID else doc_id, len(data), len(data) - len(kept), n_spans, kept))
+            yield record_batch(rows, _LEFT)
 
     return docs.join(removed, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         rest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
