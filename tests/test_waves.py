@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 from helpers import frame
-from waveplan.operators.waves import add_wave_members, apply_wave_edits, reassign_wave, rejected_edits
+from waveplan.operators.waves import add_wave_members, apply_wave_edits, plan_history, reassign_wave, rejected_edits
 
 GUIDS = ["g1", "G2 ", "g3", "g4"]
 
@@ -86,3 +86,34 @@ def test_plan_diff_classifies_users(spark):
                                           {"Wave": Decimal("5.00"), "ObjectGUID": "d"}])
     got = sorted((r["ObjectGUID"], r["change"]) for r in wave_plan_diff_from(before, after).collect())
     assert got == [("b", "moved"), ("c", "removed"), ("d", "added")]
+
+
+def replayed_history(plan, edits):
+    """Each user's waves after every request that changes them, from replaying ever longer logs."""
+    def waves_of(rows):
+        users = {}
+        for wave, guid in rows:
+            users.setdefault(guid.strip().lower(), []).append(wave)
+        return {u: sorted(w) for u, w in users.items()}
+
+    ordered = sorted(edits, key=lambda e: (e["requested_at"], e["edit_id"]))
+    now = waves_of(plan)
+    found, steps = [(u, 0, w, None) for u, w in now.items()], dict.fromkeys(now, 0)
+    for n, edit in enumerate(ordered, 1):
+        before, now = now, waves_of(replay(plan, ordered[:n]))
+        for user, waves in now.items():
+            if waves != before.get(user):
+                steps[user] = steps.get(user, 0) + 1
+                found.append((user, steps[user], waves, edit["edit_id"]))
+    return sorted(found, key=lambda r: r[:2])
+
+
+def test_history_matches_replay_on_random_logs(spark):
+    rng = random.Random(11)
+    for _ in range(4):
+        plan = [(Decimal(rng.choice(["1.00", "2.00", "4.50"])), rng.choice(GUIDS)) for _ in range(rng.randint(0, 6))]
+        edits = random_edits(rng, rng.randint(5, 25))
+        waves = frame(spark, "wave_members", [{"Wave": w, "ObjectGUID": g} for w, g in plan])
+        rows = plan_history(waves, frame(spark, "wave_edits", edits)).collect()
+        got = sorted(((r["ObjectGUID"], r["step"], r["waves"], r["edit_id"]) for r in rows), key=lambda r: r[:2])
+        assert got == replayed_history(plan, edits)

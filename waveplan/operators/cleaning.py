@@ -96,7 +96,7 @@ def enforce_schema(df: DataFrame, schema: StructType, widths: dict[str, int | No
         target = f.dataType.simpleString()
         if types.get(f.name) == "string" and target == "boolean":
             v = F.when(c.rlike(FLAG_TEXT), F.when(F.lower(c) == "true", True).when(F.lower(c) == "false", False)
-                       .otherwise(c.try_cast("bigint") != 0))
+                       .otherwise(~c.rlike("^[+-]?0+$")))
             checks.append((f.name, "cast", c.isNotNull() & v.isNull()))
         elif types.get(f.name) == "string" and target in ("timestamp_ntz", "timestamp"):
             v = F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in TIMESTAMP_FORMATS]).cast("timestamp_ntz")

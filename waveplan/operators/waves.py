@@ -13,7 +13,7 @@ sequential replay, and the result does not depend on arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waveplan.functions.text import fold_trim
@@ -89,3 +89,35 @@ def plan_after_edits(waves: DataFrame, added: DataFrame, sets: DataFrame) -> Dat
 def apply_wave_edits(waves: DataFrame, edits: DataFrame) -> DataFrame:
     """The plan after applying every valid request in (requested_at, edit_id) order."""
     return plan_after_edits(waves, added_rows(edits), last_sets(edits))
+
+
+def plan_history(waves: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each user's waves at the start (step 0) and after every valid request that changed them.
+
+    A user's waves are those of all its plan rows, ascending, repeats kept: as many times the wave of
+    the last 'set' as the user had rows then, and the waves added since.
+    """
+    start = (waves.groupBy(fold_trim("ObjectGUID").alias("ObjectGUID"))
+             .agg(F.sort_array(F.collect_list("Wave")).alias("_start")).withColumn("_turn", F.lit(0)))
+    requests = (parsed_edits(edits).where(F.col("reason").isNull())
+                .select(F.col("_key").alias("ObjectGUID"), F.lit(1).alias("_turn"), F.col("_action").alias("action"),
+                        "_wave", "edit_id", "requested_at", "requested_by"))
+    order = ["_turn", "requested_at", "edit_id"]
+    user = Window.partitionBy("ObjectGUID").orderBy(*order)
+    so_far = user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    since_set = Window.partitionBy("ObjectGUID", "_sets").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_set, is_add = F.col("action") == "set", F.col("action") == "add"
+    none = F.array().cast("array<decimal(3,2)>")
+
+    events = (start.unionByName(requests, allowMissingColumns=True)
+              .withColumn("_rows", F.sum(F.when(is_add, 1).when(is_set, 0).otherwise(F.size("_start"))).over(so_far))
+              .withColumn("_sets", F.count(F.when(is_set, 1)).over(so_far))
+              .withColumn("_set", F.last(F.when(is_set, F.struct("_wave", "_rows")), ignorenulls=True).over(so_far)))
+    kept = F.when(F.col("_sets") > 0, F.array_repeat(F.col("_set._wave"), F.col("_set._rows").cast("int"))).otherwise(
+        F.coalesce(F.first("_start").over(so_far), none))
+    added = F.collect_list(F.when(is_add, F.col("_wave"))).over(since_set)
+    changed = (events.withColumn("waves", F.sort_array(F.concat(kept, added)))
+               .withColumn("_before", F.coalesce(F.lag("waves").over(user), none))
+               .where((F.col("_turn") == 0) | (F.col("waves") != F.col("_before"))))
+    return changed.select("ObjectGUID", F.sum("_turn").over(so_far).cast("int").alias("step"), "waves", "action", "edit_id",
+                          "requested_at", "requested_by")

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waveplan.functions.text import eq_ci, fold_trim
+from waveplan.operators.balance import balanced_waves, outside_peers
 from waveplan.operators.filters import ONPREM_ORG, delegate_grants
 from waveplan.operators.graph import (
     between_users, connected_components, edge_weights, grant_pairs, links, min_wave, pick_most_voted, user_keys,
 )
-from waveplan.session import cut_lineage
+from waveplan.session import cut_lineage, job_warehouse
+from waveplan.sources.staging import VersionedTable
 from waveplan.sources.tables import Tables
 
 
@@ -283,6 +285,28 @@ def pack_components_into_waves(spark: SparkSession, base_dir: str, cap: int = DE
     return pack_components_into_waves_from(t.grants, t.user_master, cap)
 
 
+def balanced_wave_plan(spark: SparkSession, base_dir: str, cap: int = DEFAULT_WAVE_CAP,
+                       warehouse: str | None = None) -> DataFrame:
+    """A wave plan that separates few delegation pairs, and splits components too large for a wave.
+
+    The plan is stored as a new version of the ``balanced_wave_plan`` table. Its ``pairs`` folder
+    reports how many pairs there are and how many of them the plan separates.
+    """
+    t = Tables(spark, base_dir)
+    users = cut_lineage(user_keys(t.user_master))
+    peers = cut_lineage(links(edge_weights(t.grants, t.user_master)).select("u", "p"))
+    plan = outside_peers(peers, balanced_waves(users, peers, cap)).select(
+        F.col("_k").alias("ObjectGUID"), F.col("wave").alias("proposed_wave"), F.col("outside").alias("outside_peers"))
+    table = VersionedTable(spark, "balanced_wave_plan", warehouse or job_warehouse(spark, base_dir, "balanced_wave_plan"))
+
+    def report(path: str) -> None:
+        crossing = F.expr("coalesce(sum(outside_peers), 0) div 2").alias("crossing_pairs")
+        (spark.read.parquet(f"{path}/data").agg(F.lit(peers.count() // 2).alias("pairs"), crossing)
+         .write.mode("errorifexists").parquet(f"{path}/pairs"))
+
+    return table.read(version=table.write(plan, before_commit=report))
+
+
 def delegation_component_sizes_from(grants: DataFrame, users: DataFrame) -> DataFrame:
     """How many delegation components of each size there are, and the users in them.
 

@@ -13,8 +13,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from waveplan.functions.text import eq_ci
+from waveplan.operators.cleaning import enforce_schema
 from waveplan.operators.constraints import raise_if_violations, violations
 from waveplan.operators.filters import CLOUD_ORG, ONPREM_ORG
 from waveplan.operators.normalize import (
@@ -230,15 +232,50 @@ def compare_feed_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feed string, column_name string, side string")
 
 
-def schema_violations(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG) -> DataFrame:
-    """Every staged directory value that would break the master schema at merge time."""
+def _checked_users(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG) -> tuple[DataFrame, DataFrame]:
+    """Staged directory users with the master's types, and every value that breaks a rule of its schema."""
     staged = directory_staging_rows(spark, base_dir, org)
+    schema = StructType([StructField(f.name, BooleanType() if f.name == "enabled" else f.dataType) for f in staged.schema])
     widths = {c: STAGED_USER_WIDTHS.get(c, STAGED_USER_DEFAULT_WIDTH)
               for c, dtype in staged.dtypes if dtype == "string" and c != "enabled"}
-    flag_ok = (F.col("enabled").isNull() | F.lower(F.col("enabled")).isin("true", "false")
-               | F.col("enabled").rlike(r"^[+-]?[0-9]+$"))
-    return violations(staged, "ObjectGUID", ["ObjectGUID", "SourceOrganization"], widths,
-                      extra=[("enabled", "cast", ~flag_ok)])
+    return enforce_schema(staged, schema, widths, ["ObjectGUID", "SourceOrganization"], key="ObjectGUID")
+
+
+def schema_violations(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG) -> DataFrame:
+    """Every staged directory value that would break the master schema at merge time."""
+    return _checked_users(spark, base_dir, org)[1]
+
+
+def quarantined(users: DataFrame, violations: DataFrame) -> DataFrame:
+    """The ``violations``, and one row of rule 'unique' for every user whose ObjectGUID others share."""
+    guid = F.lower("ObjectGUID")
+    shared = (users.where(F.col("ObjectGUID").isNotNull()).groupBy(guid.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).select("_k"))
+    repeated = users.select("ObjectGUID").join(shared, guid == F.col("_k"), "left_semi")
+    return violations.unionByName(repeated.select("ObjectGUID", F.lit("ObjectGUID").alias("column_name"),
+                                                  F.lit("unique").alias("rule"), F.col("ObjectGUID").alias("value")))
+
+
+def without_quarantined(users: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The users that have an ObjectGUID and no row in ``quarantine``."""
+    held = quarantine.select(F.lower("ObjectGUID").alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    return users.where(F.col("ObjectGUID").isNotNull()).join(held, F.lower("ObjectGUID") == F.col("_k"), "left_anti")
+
+
+def load_typed_users(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG, warehouse: str | None = None) -> DataFrame:
+    """Load the directory users that keep every rule of the master's schema, with its types; set the others aside.
+
+    The others go to the ``quarantined_users`` table, one row for each rule they break. It is
+    written first, and a rerun after a stop over unchanged inputs takes up what was committed.
+    """
+    check_landed_columns(spark, base_dir, "directory_users")
+    users, violations = _checked_users(spark, base_dir, org)
+    token = _token(spark, base_dir, ["directory_users"], org)
+    held = _table(spark, base_dir, "quarantined_users", warehouse, "load_typed_users")
+    quarantine = held.read(version=held.write(quarantined(users, violations), token=token))
+    loaded = _table(spark, base_dir, "typed_users", warehouse, "load_typed_users")
+    typed = without_quarantined(users, quarantine).withColumnRenamed("SamAccountName", "sAMAccountName")
+    return loaded.read(version=loaded.write(typed, token=token))
 
 
 def profile_column_lengths(spark: SparkSession, base_dir: str) -> DataFrame:

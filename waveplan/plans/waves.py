@@ -285,3 +285,9 @@ def wave_plan_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """What applying the planners' request log would change in the wave plan."""
     t = Tables(spark, base_dir)
     return wave_plan_diff_from(t.wave_members, edits_ops.apply_wave_edits(t.wave_members, t.wave_edits))
+
+
+def wave_plan_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who moved which user when: every wave the plan has given a user, with the request behind it."""
+    t = Tables(spark, base_dir)
+    return edits_ops.plan_history(t.wave_members, t.wave_edits)

@@ -6,7 +6,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Timestamps are wall-clock (timestamp_ntz), so a
 # fixed UTC session zone keeps text casts deterministic.
@@ -83,11 +83,14 @@ def run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def cut_lineage(df, eager: bool = True):
-    """Checkpoint ``df`` into the shared folder, cutting its lineage.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder below the shared one and read back.
 
-    Iterative jobs call this every few rounds so plans stay small and a lost
-    executor recomputes from the last checkpoint, not from the inputs.
+    Iterative jobs call this every round, so plans stay small and a lost
+    executor's work starts again from the files, not from the inputs. Unlike a
+    checkpoint's, their size is known to the planner as it is: estimates
+    carried over from round to round would multiply without end.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
+    path = f"{shared_dir(df.sparkSession)}/rounds/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
