@@ -1,22 +1,42 @@
-from waveplan.llm.line_dedup import line_chunks, remove_repeated_lines
+import random
+
+from waveplan.llm.line_dedup import line_pairs, remove_repeated_lines
 
 
 def lines(prefix, n):
     return [f"{prefix} line number {i}" for i in range(n)]
 
 
-def test_chunks_join_to_the_text():
+def test_pairs_cover_the_text():
     for text in ("", "a", "a\n", "\n\n", "\n".join(lines("x", 300)), "same\n" * 200):
-        chunks = line_chunks(text)
-        assert "".join(line for chunk in chunks for line in chunk) == text
-        assert max(map(len, chunks)) <= 64
+        own = text.split("\n")
+        filled = [line for line in own if line]
+        assert [p for _, _, p in line_pairs(own)] == [f"{a}\n{b}" for a, b in zip(filled, filled[1:])]
 
 
-def test_boundaries_do_not_shift():
+def test_pairs_do_not_depend_on_what_stands_around():
     shared = lines("shared", 100)
-    chunks = {"".join(c) for c in line_chunks("\n".join(shared))}
-    moved = {"".join(c) for c in line_chunks("\n".join(lines("other", 7) + shared + lines("more", 3)))}
-    assert len(chunks & moved) > 0.8 * len(chunks)
+    pairs = {p for _, _, p in line_pairs(shared)}
+    assert len(pairs) == 99
+    assert pairs <= {p for _, _, p in line_pairs(lines("other", 7) + shared + lines("more", 3))}
+
+
+def test_every_short_passage_is_cut_and_nothing_else(documents):
+    rng = random.Random(1)
+    pairs, left = [], {}
+    for k in range(140):
+        shared = lines(f"shared {k}", 2 + k % 7)
+        for doc_id in (k, 1000 + k):
+            above, below = lines(f"above {doc_id}", rng.randrange(5)), lines(f"below {doc_id}", 1 + rng.randrange(5))
+            pairs.append((doc_id, "\n".join(above + shared + below)))
+            left[doc_id] = "\n".join(above + (shared if doc_id < 1000 else []) + below)
+    assert {r["doc_id"]: r["text"] for r in remove_repeated_lines(documents(pairs)).collect()} == left
+
+
+def test_blank_and_equal_lines(documents):
+    pairs = [(1, "title\n\none\n\ntwo"), (2, "title\n\nother"), (3, "new\none\ntwo\n"), (4, "x\nx\nx"), (5, "y\ny\ny\ny\ny")]
+    left = {r["doc_id"]: r["text"] for r in remove_repeated_lines(documents(pairs)).collect()}
+    assert left == dict(pairs) | {3: "new\n", 5: "y\ny\n"}
 
 
 def test_later_copies_go_and_first_ones_stay(documents):

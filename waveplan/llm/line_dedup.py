@@ -1,9 +1,9 @@
 """Removing runs of lines that repeat across documents.
 
-A document's lines are grouped into chunks whose boundaries depend on the lines
-around them only, so that a passage is cut the same way wherever it stands.
-The first occurrence of a chunk stays; later ones of two lines or more go, once their
-bytes have been compared.
+Each line is compared together with the next one, so that every passage of two lines or
+more is found, wherever it stands and whatever stands around it. The first occurrence
+of such a pair stays; the lines of later ones go, once their bytes have been
+compared. Blank lines do not count as lines of a pair.
 """
 
 from __future__ import annotations
@@ -19,65 +19,49 @@ from pyspark.sql import types as T
 
 from waveplan.llm.storage import landed, stored
 
-MIN_LINES = 2
-MEAN_LINES = 4
-MAX_LINES = 64
-_MASK = (1 << 64) - 1
-_FACTOR = 0x9E3779B97F4A7C15
+_BLOCK_CHARS = 1 << 24
 
 
-def line_chunks(text: str) -> list[list[str]]:
-    """The text's lines, each with its line end, in chunks.
+def line_pairs(lines: list[str]) -> Iterator[tuple[int, int, str]]:
+    """Where each pair of neighbouring lines begins and ends, and its text as it is compared:
+    without white space around it and blank lines within."""
+    filled = [n for n, line in enumerate(lines) if line and not line.isspace()]
+    for first, second in zip(filled, filled[1:]):
+        yield first, second, f"{lines[first]}\n{lines[second]}".strip()
+
+
+def _hashed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary(), pa.string()))],
+            names=["doc_id", "number", "hash", "pair"])
 
-    A rolling hash over the hashes of two neighbouring lines ends a chunk
-    where it falls below one in ``MEAN_LINES``.
-    """
-    chunks: list[list[str]] = []
-    chunk: list[str] = []
-    before = 0
-    for line in text.split("\n"):
-        chunk.append(line + "\n")
-        here = xxhash.xxh64_intdigest(line.strip())
-        rolled = (before * _FACTOR + here) * _FACTOR & _MASK
-        before = here
-        if len(chunk) == MAX_LINES or len(chunk) >= MIN_LINES and (rolled >> 32) % MEAN_LINES == 0:
-            chunks.append(chunk)
-            chunk = []
-    if chunk:
-        chunks.append(chunk)
-    chunks[-1][-1] = chunks[-1][-1][:-1]
-    return chunks
-
-
-def _comparable(chunk: list[str]) -> str:
-    """A chunk's text as it is compared: without white space around it."""
-    return "".join(chunk).strip()
-
-
-def _numbered_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(doc_id, number, xxhash.xxh3_128_digest(text), text)
-                for doc_id, whole in zip(batch.column(0).to_pylist(), batch.column(1))
-                for number, chunk in enumerate(line_chunks(whole.as_py() or ""))
-                if len(chunk) >= MIN_LINES and (text := _comparable(chunk))]
-        columns = zip(*rows) if rows else [[]] * 4
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary(), pa.string()))],
-            names=["doc_id", "number", "hash", "chunk"])
-
-
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """(``doc_id``, ``numbers``): the chunks of each document that stand earlier already,
+        rows, chars = [], 0
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for number, (_, _, pair) in enumerate(line_pairs((text.as_py() or "").split("\n"))):
+                rows.append((doc_id, number, xxhash.xxh3_128_digest(pair), pair))
+                chars += len(pair)
+                if chars > _BLOCK_CHARS:
+                    yield batch_of(rows)
+                    rows, chars = [], 0
+        if rows:
+            yield batch_of(rows)
+
+
+def repeated_pairs(docs: DataFrame) -> DataFrame:
+    """(``doc_id``, ``numbers``): the pairs of lines of each document that stand earlier already,
     in a document of smaller ``doc_id`` or higher up in the same one."""
-    chunks = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-              .mapInArrow(_numbered_chunks, "doc_id long, number int, hash binary, chunk string"))
-    # Chunks that share a hash are taken as one only if all their bytes agree.
-    first = (chunks.groupBy("hash")
+    pairs = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+             .mapInArrow(_hashed_pairs, "doc_id long, number int, hash binary, pair string"))
+    # Pairs that share a hash are taken as one only if all their bytes agree.
+    first = (pairs.groupBy("hash")
              .agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("copies"),
-                  (F.min("chunk") == F.max("chunk")).alias("equal"))
+                  (F.min("pair") == F.max("pair")).alias("equal"))
              .where("copies > 1 and equal").select("hash", "first"))
-    later = (chunks.select("doc_id", "number", "hash").join(stored(first, "first-chunks"), "hash")
-             .where(~F.struct("doc_id", "number").eqNullSafe(F.col("first"))))
+    # In three equal lines, the second pair shares a line with the first one, which stays.
+    overlaps = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("number") <= F.col("first.number") + 1)
+    later = pairs.select("doc_id", "number", "hash").join(stored(first, "first-pairs"), "hash").where(~overlaps)
     return later.groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
 
 
@@ -88,21 +72,24 @@ def _without(texts: pd.Series, numbers: pd.Series) -> pd.DataFrame:
         if gone is None:
             rows.append((text, 0))
             continue
-        left, gone = line_chunks(text or ""), set(gone)
-        rows.append(("".join(line for n, chunk in enumerate(left) if n not in gone for line in chunk),
-                     sum(len(chunk) for n, chunk in enumerate(left) if n in gone)))
+        lines, gone, cut = (text or "").split("\n"), set(gone), set()
+        for number, (first, last, _) in enumerate(line_pairs(lines)):
+            if number in gone:
+                cut.update(range(first, last + 1))
+        ends = ["\n"] * (len(lines) - 1) + [""]
+        rows.append(("".join(line + end for n, (line, end) in enumerate(zip(lines, ends)) if n not in cut), len(cut)))
     return pd.DataFrame(rows, columns=["text", "removed_lines"])
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated chunks cut from ``text``, and ``removed_lines`` added last.
+    """``docs`` with repeated runs of lines cut from ``text``, and ``removed_lines`` added last.
 
     All other columns stay as they are (a ``removed_lines`` column in the input is replaced).
-    A null or empty text stays as it is, as does one whose chunks all
-    come first. A text all of whose chunks repeat becomes empty. Rows that share a
+    A null or empty text stays as it is, as does one whose pairs of lines all
+    come first. A text all of whose lines repeat becomes empty. Rows that share a
     ``doc_id``, null included, are seen as one document and treated alike if their texts are equal.
     """
-    repeats = stored(repeated_chunks(docs), "repeated-chunks")
+    repeats = stored(repeated_pairs(docs), "repeated-pairs")
     rows = docs.select(F.struct("*").alias("row"))
     cut = rows.join(repeats, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left").select(
         "row", _without("row.text", "numbers").alias("cut"))
