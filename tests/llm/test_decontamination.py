@@ -23,6 +23,13 @@ def test_copies_and_changed_values_are_found(documents, prose, benchmark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(d, i) for d in (1, 2, 7) for i in (1, 5)}
 
 
+def test_case_does_not_matter(documents, prose, benchmark):
+    pairs = [(1, prose(50, 1) + " " + QUESTION.upper() + " " + prose(50, 2)), (2, prose(50, 3) + " " + QUESTION.lower()),
+             (3, QUESTION.upper().replace("12", "17")), (4, prose(300, 4).upper())]
+    found = contaminated(documents(pairs), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(d, i) for d in (1, 2, 3) for i in (1, 5)}
+
+
 def test_values_must_match_up_one_to_one(documents):
     def consistent(question, document):
         return _consistent(*(F.array(*map(F.lit, words)) for words in (question, document)))

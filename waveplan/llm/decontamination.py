@@ -1,14 +1,19 @@
 """Finding benchmark questions in documents, re-parameterised ones included.
 
 Numbers, names and units become typed placeholders, so that a question and its
-copy with other values share a template. Template windows of both sides are
-joined by hash. A shared window counts if its slots were filled consistently: one
-value of the question always stands for the same value of the document.
+copy with other values share a template. As names are told by their capitals, there is a
+second form of template for texts in other case: it keeps names and ignores case.
+Template windows of both sides are joined by hash. A shared window counts if its
+slots were filled consistently: one value of the question always stands for the same
+value of the document.
 Only Spark's own functions are used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,28 +27,36 @@ UNITS = ("mm", "cm", "km", "mg", "kg", "ml", "kb", "mb", "gb", "hz", "khz", "mhz
 
 _WORD = r"\p{L}+|\p{N}+(?:[.,]\p{N}+)*"
 _NUMBER, _NAME, _UNIT = "0", "N", "U"  # no lower-case word looks like these
+_ANY_NAME, _ANY_CASE = "any name", "any case"  # the forms of templates
+_FORMS = (_ANY_NAME, _ANY_CASE)
 
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))
 
 
-def _placeholder(word: Column) -> Column:
-    """A word of the template: itself, or a placeholder for a number, a
-    capitalised word or a unit of measure."""
-    return (F.when(word < ":", _NUMBER)  # digits sort before it, letters after
-            .when(word.isin(*UNITS), _UNIT)
-            .when(F.lower(word) != word, _NAME)
-            .otherwise(word))
+def _without_case(word: Column) -> Column:
+    return F.lower(F.upper(word))  # in capitals, ß is SS
+
+
+def _placeholder(word: Column, form: str) -> Column:
+    """A word of the template: itself, or a placeholder for a number, a unit of
+    measure or, in one form, a capitalised word."""
+    if form == _ANY_CASE:
+        word = _without_case(word)
+    slots = F.when(word < ":", _NUMBER).when(word.isin(*UNITS), _UNIT)  # digits sort before it, letters after
+    return (slots.when(F.lower(word) != word, _NAME) if form == _ANY_NAME else slots).otherwise(word)
 
 
-def _window_hashes(words: Column, size: int) -> Column:
-    """Hash of each template window of ``size`` words, or of all words if there are fewer."""
-    hashes = F.transform(words, lambda w: F.xxhash64(_placeholder(w)))
-    # Bound as a lambda's variable, the array is computed once and not once a window.
-    return F.element_at(F.transform(F.array(hashes), lambda h: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(h) - size + 1, F.lit(1))),
-        lambda i: F.xxhash64(F.slice(h, i, size)))), 1)
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Bound as a lambda's variable, the value is computed once and not at each use."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _window_hashes(words: Column, form: str, size: int) -> Column:
+    """Hash of the template window that begins at each word. The last ones have fewer than ``size`` words."""
+    return _bound(F.transform(words, lambda w: F.xxhash64(_placeholder(w, form))), lambda h: F.transform(
+        h, lambda _, i: F.xxhash64(F.slice(h, i + 1, size), F.lit(form))))
 
 
 def _consistent(question: Column, document: Column) -> Column:
@@ -52,17 +65,31 @@ def _consistent(question: Column, document: Column) -> Column:
     return (pairs == F.size(F.array_distinct(question))) & (pairs == F.size(F.array_distinct(document)))
 
 
+def _shares_question(question: Column, document: Column, form: Column) -> Column:
+    """True if two windows have the same template of this form, with slots filled consistently."""
+    def same(form: str) -> Column:
+        return F.transform(question, lambda w: _placeholder(w, form)) == F.transform(
+            document, lambda w: _placeholder(w, form))
+
+    return F.when(form == _ANY_NAME, same(_ANY_NAME) & _consistent(question, document)).otherwise(
+        same(_ANY_CASE) & _consistent(F.transform(question, _without_case), F.transform(document, _without_case)))
+
+
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """(``hash``, ``item_id``, ``words``) of every template window that is made up of plain words by half or more.
+    """(``hash``, ``item_id``, ``form``, ``words``) of every template window that is made up of plain words by half or more.
 
     A question of fewer than ``size`` words is one window of its own length.
     """
-    words = benchmark.select("item_id", _words(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("all"))
-    windows = words.where(F.size("all") > 0).select(
-        "item_id", "all", F.posexplode(_window_hashes(F.col("all"), size)).alias("at", "hash"))
-    sliced = windows.select("hash", "item_id", F.slice("all", F.col("at") + 1, size).alias("words"))
-    plain = F.size(F.filter("words", lambda w: _placeholder(w) == w))
-    return sliced.where(2 * plain >= F.size("words")).distinct()
+    texts = benchmark.select("item_id", _words(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("all"))
+
+    def of_form(form: str) -> DataFrame:
+        windows = texts.select("item_id", "all", F.posexplode(_window_hashes(F.col("all"), form, size)).alias("at", "hash"))
+        sliced = windows.where((F.col("at") == 0) | (F.col("at") + size <= F.size("all"))).select(
+            "hash", "item_id", F.lit(form).alias("form"), F.slice("all", F.col("at") + 1, size).alias("words"))
+        plain = F.size(F.filter("words", lambda w: ~_placeholder(w, form).isin(_NUMBER, _NAME, _UNIT)))
+        return sliced.where(2 * plain >= F.size("words"))
+
+    return reduce(DataFrame.unionByName, map(of_form, _FORMS)).distinct()
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -77,15 +104,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS
     questions = stored(benchmark_windows(benchmark, size), "benchmark-windows")
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         "doc_id", F.col("text").cast("string").alias("text"))
-    windows = texts.select("doc_id", F.posexplode(_window_hashes(_words(F.col("text")), size)).alias("at", "hash"))
-    shared = stored(windows.join(questions, "hash").groupBy("doc_id").agg(
-        F.collect_set(F.struct("at", "item_id", "words")).alias("shared")), "shared-windows")
-
-    def consistent(words):
-        return F.filter("shared", lambda s: _consistent(s["words"], F.slice(words, s["at"] + 1, size)))
-
-    found = texts.join(shared, "doc_id").select(
-        "doc_id", F.explode(F.element_at(F.transform(F.array(_words(F.col("text"))), consistent), 1)).alias("s"))
+    # Each form has as many windows as the text has words.
+    windows = texts.select("doc_id", F.posexplode(_bound(_words(F.col("text")), lambda words: F.concat(
+        *(_window_hashes(words, form, size) for form in _FORMS)))).alias("place", "hash"))
+    # The hashes alone are small enough to be sent to where the documents' windows are.
+    hashes = stored(questions.select("hash").distinct(), "benchmark-hashes")
+    shared = stored(windows.join(hashes, "hash", "left_semi").join(questions, "hash").groupBy("doc_id").agg(
+        F.collect_set(F.struct("place", "item_id", "form", "words")).alias("shared")), "shared-windows")
+
+    def found_in(words: Column) -> Column:
+        placed = F.transform("shared", lambda s: s.withField("at", s["place"] % F.greatest(F.size(words), F.lit(1))))
+        return F.filter(placed, lambda s: _shares_question(
+            s["words"], F.slice(words, s["at"] + 1, F.size(s["words"])), s["form"]))
+
+    found = texts.join(shared, "doc_id").select("doc_id", F.explode(_bound(_words(F.col("text")), found_in)).alias("s"))
     return found.groupBy("doc_id", "s.item_id").agg(F.count_distinct("s.at").alias("windows"))
 
 
