@@ -30,6 +30,15 @@ def test_case_does_not_matter(documents, prose, benchmark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(d, i) for d in (1, 2, 3) for i in (1, 5)}
 
 
+def test_short_questions_inside_longer_texts(spark, documents, prose):
+    short = spark.createDataFrame([(1, "Which river runs through the old town?"), (2, "Who wrote this?"), (3, QUESTION)],
+                                  "item_id long, text string")
+    pairs = [(1, prose(50, 1) + " which river runs through the old town " + prose(50, 2)), (2, prose(90, 3)),
+             (3, prose(50, 4) + " Who wrote this? " + QUESTION), (4, "Who wrote this?"), (5, "Who wrote")]
+    found = contaminated(documents(pairs), short).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (3, 2), (3, 3), (4, 2)}
+
+
 def test_values_must_match_up_one_to_one(documents):
     def consistent(question, document):
         return _consistent(*(F.array(*map(F.lit, words)) for words in (question, document)))

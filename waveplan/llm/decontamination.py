@@ -53,10 +53,10 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _window_hashes(words: Column, form: str, size: int) -> Column:
-    """Hash of the template window that begins at each word. The last ones have fewer than ``size`` words."""
-    return _bound(F.transform(words, lambda w: F.xxhash64(_placeholder(w, form))), lambda h: F.transform(
-        h, lambda _, i: F.xxhash64(F.slice(h, i + 1, size), F.lit(form))))
+def _window_hashes(words: Column, form: str, *sizes: int) -> Column:
+    """For each size, hash of the template window that begins at each word. The last ones have fewer words."""
+    return _bound(F.transform(words, lambda w: F.xxhash64(_placeholder(w, form))), lambda h: F.concat(
+        *(F.transform(h, lambda _, i: F.xxhash64(F.slice(h, i + 1, size), F.lit(form))) for size in sizes)))
 
 
 def _consistent(question: Column, document: Column) -> Column:
@@ -96,17 +96,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS
     """(``doc_id``, ``item_id``, ``windows``): questions found in documents, with the number of shared windows.
 
     Reads ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of
-    ``benchmark``. Null and empty texts share nothing, nor do questions shorter
-    than ``size`` words unless they are the whole document or stand
-    in it with ``size`` given as their length. Rows without ``doc_id`` are not
+    ``benchmark``. Null and empty texts share nothing. Questions shorter than ``size``
+    words are looked for in windows of their own length. Rows without ``doc_id`` are not
     reported; rows that repeat one are reported once. Either table may be empty.
     """
     questions = stored(benchmark_windows(benchmark, size), "benchmark-windows")
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         "doc_id", F.col("text").cast("string").alias("text"))
-    # Each form has as many windows as the text has words.
+    kinds = [(r["form"], *r["lengths"]) for r in questions.groupBy("form").agg(
+        F.collect_set(F.size("words")).alias("lengths")).collect()]
+    # Each form and length has as many windows as the text has words.
     windows = texts.select("doc_id", F.posexplode(_bound(_words(F.col("text")), lambda words: F.concat(
-        *(_window_hashes(words, form, size) for form in _FORMS)))).alias("place", "hash"))
+        F.array().cast("array<bigint>"), *(_window_hashes(words, *kind) for kind in kinds)))).alias("place", "hash"))
     # The hashes alone are small enough to be sent to where the documents' windows are.
     hashes = stored(questions.select("hash").distinct(), "benchmark-hashes")
     shared = stored(windows.join(hashes, "hash", "left_semi").join(questions, "hash").groupBy("doc_id").agg(
