@@ -20,7 +20,7 @@ def test_copies_and_changed_values_are_found(documents, prose, benchmark):
              (3, prose(3000, 4)), (4, None), (5, ""), (6, "1 2 3"), (7, QUESTION), (7, QUESTION), (None, QUESTION),
              (8, " ".join(reversed(QUESTION.split())))]
     found = contaminated(documents(pairs), benchmark).collect()
-    assert {(r["doc_id"], r["item_id"]) for r in found} == {(d, i) for d in (1, 2, 7) for i in (1, 5)}
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(d, i) for d in (1, 2, 7) for i in (1, 5)} | {(6, 4)}
 
 
 def test_case_does_not_matter(documents, prose, benchmark):
@@ -39,6 +39,15 @@ def test_short_questions_inside_longer_texts(spark, documents, prose):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (3, 2), (3, 3), (4, 2)}
 
 
+def test_questions_of_numbers_and_names(spark, documents, prose):
+    series, title = "2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37, 41, 43, 47", "The Old Man Who Sold Red Boats To Young Ann And Her Three Sons"
+    questions = spark.createDataFrame([(1, series), (2, title), (3, "7 kg + 5 kg")], "item_id long, text string")
+    pairs = [(1, f"{prose(50, 1)} {series} {prose(50, 2)}"), (2, f"{prose(50, 3)} {title}."), (3, "so 7 kg + 5 kg is"),
+             (4, " ".join(map(str, range(100, 200)))), (5, "so 8 kg + 6 kg is"), (6, prose(90, 4).title())]
+    found = contaminated(documents(pairs), questions).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 2), (3, 3)}
+
+
 def test_values_must_match_up_one_to_one(documents):
     def consistent(question, document):
         return _consistent(*(F.array(*map(F.lit, words)) for words in (question, document)))

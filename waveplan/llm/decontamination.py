@@ -5,7 +5,8 @@ copy with other values share a template. As names are told by their capitals, th
 second form of template for texts in other case: it keeps names and ignores case.
 Template windows of both sides are joined by hash. A shared window counts if its
 slots were filled consistently: one value of the question always stands for the same
-value of the document.
+value of the document. Windows made up mostly of numbers and units must have
+equal values, as their templates say too little.
 Only Spark's own functions are used.
 """
 
@@ -27,8 +28,8 @@ UNITS = ("mm", "cm", "km", "mg", "kg", "ml", "kb", "mb", "gb", "hz", "khz", "mhz
 
 _WORD = r"\p{L}+|\p{N}+(?:[.,]\p{N}+)*"
 _NUMBER, _NAME, _UNIT = "0", "N", "U"  # no lower-case word looks like these
-_ANY_NAME, _ANY_CASE = "any name", "any case"  # the forms of templates
-_FORMS = (_ANY_NAME, _ANY_CASE)
+_ANY_NAME, _ANY_CASE, _SAME_VALUES = "any name", "any case", "same values"  # the forms of templates
+_FORMS = (_ANY_NAME, _ANY_CASE, _SAME_VALUES)
 
 
 def _words(text: Column) -> Column:
@@ -42,6 +43,8 @@ def _without_case(word: Column) -> Column:
 def _placeholder(word: Column, form: str) -> Column:
     """A word of the template: itself, or a placeholder for a number, a unit of
     measure or, in one form, a capitalised word."""
+    if form == _SAME_VALUES:
+        return _without_case(word)
     if form == _ANY_CASE:
         word = _without_case(word)
     slots = F.when(word < ":", _NUMBER).when(word.isin(*UNITS), _UNIT)  # digits sort before it, letters after
@@ -71,13 +74,15 @@ def _shares_question(question: Column, document: Column, form: Column) -> Column
         return F.transform(question, lambda w: _placeholder(w, form)) == F.transform(
             document, lambda w: _placeholder(w, form))
 
-    return F.when(form == _ANY_NAME, same(_ANY_NAME) & _consistent(question, document)).otherwise(
+    return F.when(form == _SAME_VALUES, same(_SAME_VALUES)).when(
+        form == _ANY_NAME, same(_ANY_NAME) & _consistent(question, document)).otherwise(
         same(_ANY_CASE) & _consistent(F.transform(question, _without_case), F.transform(document, _without_case)))
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """(``hash``, ``item_id``, ``form``, ``words``) of every template window that is made up of plain words by half or more.
+    """(``hash``, ``item_id``, ``form``, ``words``) of every template window.
 
+    Slots may be filled anew where plain words make up half of the window or more; other windows keep their values.
     A question of fewer than ``size`` words is one window of its own length.
     """
     texts = benchmark.select("item_id", _words(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("all"))
@@ -86,8 +91,9 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFra
         windows = texts.select("item_id", "all", F.posexplode(_window_hashes(F.col("all"), form, size)).alias("at", "hash"))
         sliced = windows.where((F.col("at") == 0) | (F.col("at") + size <= F.size("all"))).select(
             "hash", "item_id", F.lit(form).alias("form"), F.slice("all", F.col("at") + 1, size).alias("words"))
-        plain = F.size(F.filter("words", lambda w: ~_placeholder(w, form).isin(_NUMBER, _NAME, _UNIT)))
-        return sliced.where(2 * plain >= F.size("words"))
+        slots = _ANY_NAME if form == _ANY_NAME else _ANY_CASE
+        plain = F.size(F.filter("words", lambda w: ~_placeholder(w, slots).isin(_NUMBER, _NAME, _UNIT)))
+        return sliced.where((2 * plain < F.size("words")) == F.lit(form == _SAME_VALUES))
 
     return reduce(DataFrame.unionByName, map(of_form, _FORMS)).distinct()
 
