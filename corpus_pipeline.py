@@ -17,9 +17,19 @@ from waveplan.llm.simhash import near_duplicates
 from waveplan.llm.storage import landed, stored
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Give each row without ``doc_id`` one of its own, above all others, so that later stages judge it by itself."""
+    last = docs.agg(F.max("doc_id")).first()[0] or 0
+    own = (F.monotonically_increasing_id() + (last + 1)).cast(docs.schema["doc_id"].dataType)
+    return docs.withColumn("doc_id", F.coalesce("doc_id", own))
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, such as those without text or letters."""
-    found = with_language(docs, train_language_model(docs))
+    """Drop documents in which no language can be told, such as those without text or letters.
+
+    Those left all have a ``doc_id``.
+    """
+    found = with_language(with_own_ids(docs), train_language_model(docs))
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 

@@ -23,5 +23,15 @@ def test_each_stage_does_its_work(spark, documents, prose, tmp_path):
     assert sum(r["length"] for r in packed) == sum(len(encoder.encode(r["text"])) // 4 + 1 for r in docs.collect())
 
 
+def test_rows_without_id_are_judged_one_by_one(spark, documents, prose, tmp_path):
+    question = " ".join(f"question{i}" if i % 3 else "what" for i in range(40))
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    near, clean = prose(3000, 1).replace("\n", " "), prose(200, 2).replace("\n", " ")
+    docs = documents([(1, near), (None, near + " end"), (None, clean), (None, prose(200, 4).replace("\n", " ") + question)])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).cache()
+    assert {r["text"] for r in docs.collect()} == {near, clean}
+
+
 def test_whole_run(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).count() > 0
