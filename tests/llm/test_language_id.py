@@ -1,6 +1,6 @@
 import numpy as np
 
-from waveplan.llm.language_id import documents_by_language, linear_svm, train_language_model, with_language
+from waveplan.llm.language_id import PairwiseVote, documents_by_language, linear_svm, train_language_model, with_language
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -23,6 +23,15 @@ def test_odd_texts(documents, prose):
     assert {r["lang_pred"] for r in with_language(docs, None).collect()} == {"und"}
 
 
+def test_copies_of_a_text_are_learned_once(documents, monkeypatch):
+    learned = []
+    train = PairwiseVote.train.__func__
+    monkeypatch.setattr(PairwiseVote, "train", classmethod(lambda cls, x, *a: learned.append(len(x)) or train(cls, x, *a)))
+    texts = ["the same text again"] * 300 + [f"text of its own {chr(97 + i % 26)}{i}" for i in range(20)]
+    train_language_model(documents(enumerate(texts)), sample_per_language=21)
+    assert max(learned) == 21
+
+
 def test_machine_separates_what_can_be_separated():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(200, 5)).astype("f4")

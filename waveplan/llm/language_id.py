@@ -118,17 +118,19 @@ def group_families(centres: dict[str, np.ndarray]) -> list[list[str]]:
 
 
 def train_language_model(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
-    """Learn from about ``sample_per_language`` whole texts of every value of ``lang``, drawn by a hash of the text.
+    """Learn from about ``sample_per_language`` distinct whole texts of every value of ``lang``, drawn by a hash of the text.
 
     Rows without text, letters or ``lang`` are passed over. Returns None if nothing is left.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", "text", F.xxhash64("text").alias("hash"))
+    sizes = {r["lang"]: r["count"] for r in usable.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not sizes:
         return None
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    drawn = F.pmod("hash", F.lit(1 << 30)) / float(1 << 30)
     share = F.create_map(*(F.lit(v) for lang, n in sizes.items() for v in (lang, sample_per_language / n)))
-    sample = usable.where((drawn < share[F.col("lang")])).select("lang", "text")
+    # All copies of a text are drawn together; one of them is enough.
+    sample = usable.where(drawn < share[F.col("lang")]).dropDuplicates(["lang", "hash"]).select("lang", "text")
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
