@@ -184,4 +184,5 @@ def test_component_sizes_add_up(spark):
 def test_wave_prediction_not_below_baseline(spark, sf001):
     from waveplan.plans.predict import wave_prediction_accuracy
     r = wave_prediction_accuracy(spark, sf001).first()
-    assert r["heldout_accuracy"] >= r["baseline_accuracy"]
+    assert r["heldout_accuracy"] >= r["department_accuracy"]
+    assert r["heldout_accuracy"] >= r["batch_accuracy"] - 0.02 > 0.3

@@ -2,10 +2,13 @@
 
 from decimal import Decimal
 
+import pytest
+
 from helpers import frame
-from waveplan.plans import moves
+from waveplan.plans import cycle, moves
 from waveplan.plans.cycle import migration_planning_cycle
-from waveplan.plans.reports import candidate_list
+from waveplan.plans.reports import candidate_list, read_candidate_list
+from waveplan.sources.staging import LoadError, VersionedTable
 
 
 def wave(n):
@@ -62,3 +65,21 @@ def test_a_second_cycle_changes_nothing(spark, sf0001, tmp_path):
     first = rows()
     assert first and rows() == first
     assert migration_planning_cycle(spark, sf0001).columns == candidate_list(spark, sf0001).columns
+
+
+def test_a_failed_cycle_publishes_nothing(spark, sf0001, tmp_path, monkeypatch):
+    def published():
+        return {name: VersionedTable(spark, name, str(tmp_path)).committed_versions()
+                for name in ("user_master", "wave_plan", "MigrationCandidateList")}
+
+    def fail(*_):
+        raise LoadError("no list")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(cycle, "candidate_list_from", fail)
+        with pytest.raises(LoadError):
+            migration_planning_cycle(spark, sf0001, warehouse=str(tmp_path))
+    assert not any(published().values())
+    rows = migration_planning_cycle(spark, sf0001, warehouse=str(tmp_path)).count()
+    assert rows and all(published().values())
+    assert read_candidate_list(spark, warehouse=str(tmp_path)).count() == rows

@@ -5,9 +5,11 @@ import subprocess
 import sys
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from waveplan.plans import sync, waves
+from waveplan.sources.staging import LoadError
 
 ONE_SESSION = """
 import sys
@@ -89,3 +91,30 @@ def test_a_stored_batch_is_read_again_after_a_stop(spark, sf0001, tmp_path):
         os.remove(path)
     again = run_stream_top_targets(spark, str(landed), 1, warehouse=f"{tmp_path}/w")
     assert sorted(map(tuple, again.collect())) == expected
+
+
+def test_ids_are_never_given_twice_over_many_syncs(spark, sf0001, tmp_path):
+    """The user with the largest ID leaves, then others join."""
+    guids = sorted(r[0] for r in spark.read.parquet(f"{sf0001}/directory_users.parquet").where("sAMAccountType = 805306368")
+                   .select(F.lower("ObjectGUID")).collect())
+    known, late, last = set(guids[:-20]), set(guids[-20:-10]), set(guids[-10:])
+    owners, ids = {}, []
+    for n, present in enumerate((known | late, known, known | last, known | last | late)):
+        landed = landed_folder(spark, sf0001, tmp_path / str(n), F.lower("ObjectGUID").isin(*present))
+        rows = sync.sync_user_master(spark, landed, warehouse=f"{tmp_path}/w").collect()
+        ids.append({r["ObjectGUID"].lower(): r["ID"] for r in rows})
+        for guid, i in ids[-1].items():
+            owners.setdefault(i, set()).add(guid)
+    assert all(len(guids) == 1 for guids in owners.values())
+    assert all(ids[3][g] > max(ids[0].values()) for g in late)  # who comes back is a new user
+
+
+def test_renamed_columns_stop_wave_requests(spark, sf0001, tmp_path):
+    landed, warehouse = str(tmp_path / "landed"), str(tmp_path / "w")
+    spark.read.parquet(f"{sf0001}/wave_members.parquet").write.parquet(f"{landed}/wave_members.parquet")
+    edits = spark.read.parquet(f"{sf0001}/wave_edits.parquet")
+    edits.withColumnRenamed("wave_text", "wave").write.parquet(f"{landed}/wave_edits.parquet")
+    with pytest.raises(LoadError):
+        waves.apply_wave_edits(spark, landed, warehouse=warehouse)
+    assert (waves.apply_wave_edits(spark, sf0001, warehouse=warehouse).count()
+            == waves.apply_wave_edits(spark, sf0001, warehouse=f"{tmp_path}/other").count())

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, MapType, StringType, StructType
 
 from waveplan.functions.guids import guid_from_bytes
 from waveplan.functions.text import eq_ci
 from waveplan.functions.values import bool_text, join_list, null_if_falsy
+from waveplan.functions.xml import xml_text
 from waveplan.operators.cleaning import (
     derive_immutable_ids, flatten_licenses, null_falsy_values, parse_size_columns, size_columns_to_gb, tag_source,
 )
@@ -26,9 +27,9 @@ def conformed_columns(df: DataFrame, renames: dict[str, str] | None = None,
                       flags_as_text: bool = True) -> list[Column]:
     """Staging expressions for every column of ``df``, in its column order.
 
-    Falsy values become NULL first. Then string lists are joined with '|',
-    16-byte binaries become GUID text, and (with ``flags_as_text``) a
-    remaining true flag becomes 'True'. Other types keep their value.
+    Falsy values become NULL first. Then string lists are joined with '|', other
+    nested values become XML text, 16-byte binaries become GUID text, and (with
+    ``flags_as_text``) a remaining true flag becomes 'True'. Other types keep their value.
     """
     renames = renames or {}
     out = []
@@ -36,6 +37,8 @@ def conformed_columns(df: DataFrame, renames: dict[str, str] | None = None,
         v = null_if_falsy(F.col(f"`{f.name}`"), f.dataType)
         if isinstance(f.dataType, ArrayType) and isinstance(f.dataType.elementType, StringType):
             v = join_list(v)
+        elif isinstance(f.dataType, (ArrayType, MapType, StructType)):
+            v = xml_text(v, f.dataType)
         elif isinstance(f.dataType, BinaryType):
             v = guid_from_bytes(v)
         elif isinstance(f.dataType, BooleanType) and flags_as_text:
@@ -49,6 +52,14 @@ def conform_records(df: DataFrame, renames: dict[str, str] | None = None, flags_
     return df.select(*conformed_columns(df, renames, flags_as_text))
 
 
+def flat_records(df: DataFrame) -> DataFrame:
+    """Any export as a flat table: nested values, string lists too, become XML text, and falsy values NULL."""
+    nested = (ArrayType, MapType, StructType)
+    columns = [(F.col(f"`{f.name}`"), f) for f in df.schema]
+    return df.select(*[(xml_text(c, f.dataType) if isinstance(f.dataType, nested) else null_if_falsy(c, f.dataType)).alias(f.name)
+                       for c, f in columns])
+
+
 def normalize_directory_users(raw: DataFrame, org: str, columns: list[str] | None = None) -> DataFrame:
     """Directory staging rows: user accounts only, flat lists, decoded GUIDs,
     the expected cloud anchor and the organisation tag. ``columns`` limits

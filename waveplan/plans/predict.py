@@ -1,13 +1,13 @@
 """Predicting a wave for unassigned users from users already placed.
 
-The model is multinomial naive Bayes over the user's department, company,
+The model is multinomial naive Bayes over the user's migration batch, department, company,
 city and OU path, plus one token per delegation link to a labelled peer
 (the peer's wave). Training is a handful of grouped counts; scoring joins a
 user's tokens to the token counts and adds, per wave, the smoothing mass of
 the features the user has. The per-feature, per-wave smoothing table has at
 most (features x waves) rows, and waves are decimal(3,2) values, so it is
-broadcast. A department-majority baseline is computed alongside; the model
-used for predictions is chosen on a validation slice of the training users.
+broadcast. Two plain rules are computed alongside, the most common wave of the user's migration batch and of its department; the
+method used for predictions is chosen on a validation slice of the training users.
 """
 
 from __future__ import annotations
@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveplan.functions.text import fold_trim
-from waveplan.operators.graph import edge_weights, links, user_keys
+from waveplan.operators.graph import edge_weights, links, pick_most_voted, user_keys
 from waveplan.plans.directory import ou_path
 from waveplan.session import cut_lineage
 from waveplan.sources.tables import Tables
 
 ALPHA = 1.0
+MODEL = "naive_bayes"
 FEATURES = ("department", "company", "city", "ou")
 HELD_OUT_SUFFIXES = ("0", "1", "2")   # GUID endings of the held-out evaluation users
 VALIDATION_SUFFIXES = ("3", "4", "5", "6")  # GUID endings used to choose between model and baseline
@@ -120,24 +121,30 @@ class NaiveBayes:
         return out.unionByName(missing)
 
 
-def department_baseline(users: DataFrame, train: DataFrame, targets: DataFrame) -> DataFrame:
-    """Most common training wave of the user's department (ties to the smallest),
-    else the overall most common training wave; confidence is that wave's
-    share of the department's (or all) training users."""
-    dept = users.select(fold_trim("ObjectGUID").alias("_k"), _norm("department").alias("_d"))
-    t = train.join(dept, "_k")
-    per = t.groupBy("_d", "Wave").agg(F.count(F.lit(1)).alias("n"))
-    best = (per.groupBy("_d").agg(F.max(F.struct("n", (-F.col("Wave")).alias("neg"))).alias("_b"),
-                                  F.sum("n").alias("_total"))
-            .select(F.col("_d").alias("_bd"), (-F.col("_b.neg")).cast("decimal(3,2)").alias("_w"),
-                    (F.col("_b.n") / F.col("_total")).alias("_share")))
-    total = train.count()
+def departments(users: DataFrame) -> DataFrame:
+    """(``_k``, ``group``): each user's department, compared trimmed and ignoring case."""
+    return users.select(fold_trim("ObjectGUID").alias("_k"), _norm("department").alias("group"))
+
+
+def batches(batch_feed: DataFrame) -> DataFrame:
+    """(``_k``, ``group``): the smallest migration batch that names each user."""
+    return batch_feed.groupBy(fold_trim("ObjectGUID").alias("_k")).agg(F.min("BatchName").alias("group"))
+
+
+def group_rule(groups: DataFrame, train: DataFrame, targets: DataFrame) -> DataFrame:
+    """Most common training wave of the user's group (ties to the smallest), else the overall most common one.
+
+    Confidence is that wave's share of the group's (or all) training users.
+    """
+    named = groups.where(F.col("group").isNotNull())
+    votes = train.join(named, "_k").groupBy("group", "Wave").agg(F.count(F.lit(1)).alias("votes"))
+    best = pick_most_voted(votes, "group").select(
+        "group", F.col("Wave").alias("_w"), (F.col("votes") / F.col("total_votes")).alias("_share"))
     overall = train.groupBy("Wave").count().orderBy(F.col("count").desc(), F.col("Wave").asc()).first()
-    fallback = overall["Wave"] if overall else None
-    fallback_share = overall["count"] / total if overall else 0.0
-    return (targets.join(dept, "_k", "left").join(best, F.col("_d").eqNullSafe(F.col("_bd")), "left")
+    fallback, share = (overall["Wave"], overall["count"] / train.count()) if overall else (None, 0.0)
+    return (targets.join(named, "_k", "left").join(best, "group", "left")
             .select("_k", F.coalesce("_w", F.lit(fallback).cast("decimal(3,2)")).alias("predicted_wave"),
-                    F.coalesce("_share", F.lit(fallback_share)).cast("double").alias("confidence")))
+                    F.coalesce("_share", F.lit(share)).cast("double").alias("confidence")))
 
 
 def _accuracy(pred: DataFrame, truth: DataFrame) -> float:
@@ -152,66 +159,64 @@ def _split(labels: DataFrame, suffixes) -> tuple[DataFrame, DataFrame]:
     return labels.where(~cond), labels.where(cond)
 
 
-def _fit_predict(users, link_weights, train, targets, use_model: bool) -> DataFrame:
-    if not use_model:
-        return department_baseline(users, train, targets)
-    tokens = attribute_tokens(users).unionByName(peer_tokens(link_weights, train))
-    model = NaiveBayes(tokens.join(train.select("_k"), "_k", "left_semi"), train)
-    return model.predict(tokens.join(targets, "_k", "left_semi"), targets)
-
-
-def _choose_model(users, link_weights, train) -> bool:
-    """True when the model beats the baseline on the validation slice by more
-    than two standard errors of the baseline's accuracy; otherwise the
-    simpler baseline is kept, as extra features showed no reliable signal."""
-    fit, val = _split(train, VALIDATION_SUFFIXES)
-    targets = val.select("_k")
-    n = val.count()
-    if n == 0:
-        return False
-    model_acc = _accuracy(_fit_predict(users, link_weights, fit, targets, True), val)
-    base_acc = _accuracy(department_baseline(users, fit, targets), val)
-    margin = 2.0 * math.sqrt(max(base_acc * (1.0 - base_acc), 1e-12) / n)
-    return model_acc > base_acc + margin
-
-
-def _inputs(users: DataFrame, waves: DataFrame, grants: DataFrame):
-    """Checkpointed users, labels and delegation links shared by every fit."""
-    users = cut_lineage(users.select("ObjectGUID", "department", "company", "city", "DistinguishedName"))
-    labels = cut_lineage(labelled_users(users, waves))
-    lw = cut_lineage(links(edge_weights(grants, users)))
-    return users, labels, lw
-
-
-def wave_prediction_accuracy_from(users: DataFrame, waves: DataFrame, grants: DataFrame) -> DataFrame:
-    """Held-out accuracy of the chosen predictor and of the department baseline."""
-    users, labels, lw = _inputs(users, waves, grants)
-    train, held = _split(labels, HELD_OUT_SUFFIXES)
-    targets = held.select("_k")
-    use_model = _choose_model(users, lw, train)
-    acc = _accuracy(_fit_predict(users, lw, train, targets, use_model), held)
-    base = _accuracy(department_baseline(users, train, targets), held)
-    spark = users.sparkSession
-    return spark.createDataFrame([("naive_bayes" if use_model else "department_majority", acc, base,
-                                   held.count())],
-                                 "model string, heldout_accuracy double, baseline_accuracy double, heldout_users bigint")
-
-
-def predict_wave_for_unassigned_from(users: DataFrame, waves: DataFrame, grants: DataFrame) -> DataFrame:
+class Inputs:
+    """Users, labels, groups and tokens that every fit shares, written once."""
+
+    def __init__(self, users: DataFrame, waves: DataFrame, grants: DataFrame, batch_feed: DataFrame):
+        self.users = cut_lineage(users.select("ObjectGUID", "department", "company", "city", "DistinguishedName"))
+        self.labels = cut_lineage(labelled_users(self.users, waves))
+        self.links = cut_lineage(links(edge_weights(grants, self.users)))
+        self.groups = {"batch_majority": cut_lineage(batches(batch_feed)), "department_majority": departments(self.users)}
+        in_batch = self.groups["batch_majority"].where(F.col("group").isNotNull()).select(
+            "_k", F.lit("batch").alias("f"), F.col("group").alias("v"), F.lit(1).cast("bigint").alias("c"))
+        self.tokens = cut_lineage(attribute_tokens(self.users).unionByName(in_batch))
+
+    def predict(self, method: str, train: DataFrame, targets: DataFrame) -> DataFrame:
+        if method in self.groups:
+            return group_rule(self.groups[method], train, targets)
+        tokens = self.tokens.unionByName(peer_tokens(self.links, train))
+        model = NaiveBayes(tokens.join(train.select("_k"), "_k", "left_semi"), train)
+        return model.predict(tokens.join(targets, "_k", "left_semi"), targets)
+
+    def best_method(self, train: DataFrame) -> str:
+        """The method that is right most often on a part of ``train`` that it has not learned from.
+
+        The model has to beat the better rule by more than two standard errors: with less, its many features show no reliable signal.
+        """
+        fit, val = _split(train, VALIDATION_SUFFIXES)
+        n = val.count()
+        rules = {m: _accuracy(self.predict(m, fit, val.select("_k")), val) for m in self.groups}
+        best = max(rules, key=rules.get)
+        if not n:
+            return best
+        margin = 2.0 * math.sqrt(max(rules[best] * (1.0 - rules[best]), 1e-12) / n)
+        return MODEL if _accuracy(self.predict(MODEL, fit, val.select("_k")), val) > rules[best] + margin else best
+
+
+def wave_prediction_accuracy_from(users: DataFrame, waves: DataFrame, grants: DataFrame, batch_feed: DataFrame) -> DataFrame:
+    """How often the chosen method is right about users it has not seen, beside the batch and department rules."""
+    inputs = Inputs(users, waves, grants, batch_feed)
+    train, held = _split(inputs.labels, HELD_OUT_SUFFIXES)
+    method = inputs.best_method(train)
+    right = {m: _accuracy(inputs.predict(m, train, held.select("_k")), held) for m in {method, *inputs.groups}}
+    return users.sparkSession.createDataFrame(
+        [(method, right[method], right["batch_majority"], right["department_majority"], held.count())],
+        "model string, heldout_accuracy double, batch_accuracy double, department_accuracy double, heldout_users bigint")
+
+
+def predict_wave_for_unassigned_from(users: DataFrame, waves: DataFrame, grants: DataFrame, batch_feed: DataFrame) -> DataFrame:
     """A wave and a confidence for every user with no plan row."""
-    targets = unassigned_users(users, waves)
-    users, labels, lw = _inputs(users, waves, grants)
-    use_model = _choose_model(users, lw, labels)
-    pred = _fit_predict(users, lw, labels, targets, use_model)
-    return pred.select(F.col("_k").alias("ObjectGUID"), "predicted_wave",
-                       F.coalesce(F.col("confidence"), F.lit(0.0)).cast("double").alias("confidence"))
+    inputs = Inputs(users, waves, grants, batch_feed)
+    found = inputs.predict(inputs.best_method(inputs.labels), inputs.labels, unassigned_users(users, waves))
+    return found.select(F.col("_k").alias("ObjectGUID"), "predicted_wave",
+                        F.coalesce(F.col("confidence"), F.lit(0.0)).cast("double").alias("confidence"))
 
 
 def predict_wave_for_unassigned(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return predict_wave_for_unassigned_from(t.user_master, t.wave_members, t.grants)
+    return predict_wave_for_unassigned_from(t.user_master, t.wave_members, t.grants, t.batch_feed)
 
 
 def wave_prediction_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return wave_prediction_accuracy_from(t.user_master, t.wave_members, t.grants)
+    return wave_prediction_accuracy_from(t.user_master, t.wave_members, t.grants, t.batch_feed)

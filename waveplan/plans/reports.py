@@ -128,7 +128,7 @@ def candidate_list(spark: SparkSession, base_dir: str, onprem_org: str = ONPREM_
 def publish_candidate_list(spark: SparkSession, base_dir: str, name: str = "MigrationCandidateList",
                            warehouse: str | None = None) -> DataFrame:
     """Write the candidate list as a new version of table ``name`` and register
-    it as a view of that name; later jobs read it with ``read_candidate_list``."""
+    it as a view of that name for SQL; later jobs read it with ``read_candidate_list``."""
     from waveplan.sources.staging import VersionedTable
     table = VersionedTable(spark, name, warehouse)
     version = table.write(candidate_list(spark, base_dir))
@@ -139,10 +139,7 @@ def publish_candidate_list(spark: SparkSession, base_dir: str, name: str = "Migr
 
 def read_candidate_list(spark: SparkSession, name: str = "MigrationCandidateList",
                         warehouse: str | None = None) -> DataFrame:
-    """The published candidate list: the session view if registered, else the
-    table's current version."""
-    if spark.catalog.tableExists(name):
-        return spark.table(name)
+    """The candidate list last published in ``warehouse``."""
     from waveplan.sources.staging import VersionedTable
     df = VersionedTable(spark, name, warehouse).read()
     if df is None:

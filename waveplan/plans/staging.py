@@ -20,7 +20,7 @@ from waveplan.operators.cleaning import enforce_schema
 from waveplan.operators.constraints import raise_if_violations, violations
 from waveplan.operators.filters import CLOUD_ORG, ONPREM_ORG
 from waveplan.operators.normalize import (
-    initial_domain_name, normalize_cloud_users, normalize_directory_users, normalize_mailbox_stats,
+    flat_records, initial_domain_name, normalize_cloud_users, normalize_directory_users, normalize_mailbox_stats,
     normalize_mailboxes, normalize_recipients,
 )
 from waveplan.operators.profile import profile_max_lengths
@@ -283,6 +283,16 @@ def profile_column_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile_max_lengths(spark.read.parquet(table_path(base_dir, "directory_users")))
 
 
+def load_nested_export(spark: SparkSession, base_dir: str, export: str = "cloud_users", warehouse: str | None = None) -> DataFrame:
+    """Load an export that has no staging job of its own into the flat table ``<export>_flat``, whatever its columns.
+
+    Nested values become XML text. The load replaces the last one of the same export.
+    """
+    table = _table(spark, base_dir, f"{export}_flat", warehouse, "load_nested_export")
+    rows = flat_records(spark.read.parquet(table_path(base_dir, export)))
+    return table.read(version=table.write(rows, token=_token(spark, base_dir, [export])))
+
+
 def load_batch_feed(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the staging table of the migration batch feed, the mailboxes that the permission analysis would move together.
 

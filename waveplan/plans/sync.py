@@ -5,7 +5,8 @@ it. The job checks S (keys, emptiness, widths) before writing anything, then
 writes the next master as a new version of the ``user_master`` table with the
 change set stored in the same version folder, written first. A rerun over
 unchanged inputs finds the committed version and returns it, so it yields the
-same master and the same IDs.
+same master and the same IDs. Each version keeps the largest ID ever given, so the
+ID of a user who left is never given to another, however many syncs lie between.
 """
 
 from __future__ import annotations
@@ -39,9 +40,11 @@ def current_master(spark: SparkSession, base_dir: str, warehouse: str | None = N
 
 
 def plan_sync(spark: SparkSession, base_dir: str, master: DataFrame, org: str = DIRECTORY_ORG,
-              allow_empty: bool = False) -> tuple[DataFrame, DataFrame]:
+              allow_empty: bool = False, last_id: int = 0) -> tuple[DataFrame, DataFrame]:
     """Check the snapshot and return the (paired rows, staged snapshot) plans.
 
+    New IDs start above ``last_id`` and above every ID in ``master``.
+
     The staged snapshot is persisted: the checks and the pairing both read
     it, and a lost block is recomputed from the export. The caller
     unpersists both once the next master and the change set are written.
@@ -52,12 +55,15 @@ def plan_sync(spark: SparkSession, base_dir: str, master: DataFrame, org: str =
     except Exception:
         staged.unpersist()
         raise
-    return sync_join(master, staged, high_water_mark(master)).persist(), staged
+    return sync_join(master, staged, max(last_id, high_water_mark(master))).persist(), staged
 
 
-def run_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG, allow_empty: bool = False,
-             warehouse: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Run the sync: write the next master, then the change set beside it, then commit.
+LAST_ID = "_LAST_ID"
+
+
+def write_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG, allow_empty: bool = False,
+               warehouse: str | None = None, commit: bool = True) -> tuple[VersionedTable, int]:
+    """Run the sync: write the next master, then the change set beside it, then commit (unless the caller does).
 
     Both are projections of one persisted full outer join of the master and
     the snapshot. Each sync starts from the master that the last one published in
@@ -68,19 +74,28 @@ def run_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG, allow
     token = input_token(spark, [table_path(base_dir, t) for t in ("user_master", "directory_users")],
                         org, allow_empty)
     current = table.current_version()
-    if current is None or table.token(current) != token:
-        joined, staged = plan_sync(spark, base_dir, current_master(spark, base_dir, warehouse), org, allow_empty)
-
-        def write_changes(path: str) -> None:
-            changes_of(joined).write.mode("errorifexists").parquet(f"{path}/changes")
-
-        try:
-            version = table.write(snapshot_of(joined), token=token, before_commit=write_changes)
-        finally:
-            joined.unpersist()
-            staged.unpersist()
-    else:
-        version = current
+    if current is not None and table.token(current) == token:
+        return table, current
+    master = current_master(spark, base_dir, warehouse)
+    last_id = max(int(table.note(LAST_ID) or 0), high_water_mark(master))
+    joined, staged = plan_sync(spark, base_dir, master, org, allow_empty, last_id)
+
+    def write_beside(path: str) -> None:
+        changes_of(joined).write.mode("errorifexists").parquet(f"{path}/changes")
+        written = spark.read.schema(raw_schema("user_master")).parquet(f"{path}/data")
+        table.write_note(LAST_ID, str(max(last_id, high_water_mark(written))), path)
+
+    try:
+        return table, table.write(snapshot_of(joined), token=token, before_commit=write_beside, commit=commit)
+    finally:
+        joined.unpersist()
+        staged.unpersist()
+
+
+def run_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG, allow_empty: bool = False,
+             warehouse: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The next master and its change set, as published by the sync."""
+    table, version = write_sync(spark, base_dir, org, allow_empty, warehouse)
     master_rows = table.read(raw_schema("user_master"), version=version)
     change_rows = spark.read.parquet(f"{table.version_path(version)}/changes")
     return master_rows, change_rows

@@ -20,7 +20,7 @@ from waveplan.operators.filters import (
 from waveplan.operators.normalize import normalize_mailbox_stats
 from waveplan.schemas import raw_schema
 from waveplan.session import job_warehouse
-from waveplan.sources.staging import VersionedTable, input_token
+from waveplan.sources.staging import VersionedTable, check_landed_columns, input_token
 from waveplan.sources.tables import Tables, table_path
 
 DEFAULT_REASSIGN_WAVE = "9.00"
@@ -47,6 +47,8 @@ class PlanJob:
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, job: str, params: tuple, warehouse: str | None):
+        # A renamed column would read as NULL, and every request would count as rejected for good.
+        check_landed_columns(spark, base_dir, "wave_members", "wave_edits")
         tables = Tables(spark, base_dir)
         self.table = VersionedTable(spark, "wave_plan", warehouse or job_warehouse(spark, base_dir, job))
         self.token = input_token(spark, [table_path(base_dir, t) for t in ("wave_members", "wave_edits")], job, *params)
@@ -57,14 +59,16 @@ class PlanJob:
         if applied:
             self.requests = self.requests.join(spark.read.parquet(*applied).distinct(), "edit_id", "left_anti")
 
-    def publish(self, plan: DataFrame, requests: DataFrame) -> DataFrame:
+    def write(self, plan: DataFrame, requests: DataFrame, commit: bool = True) -> int:
         """Write ``plan`` with the ``requests`` it took in, the rejected ones apart."""
         def beside(path: str) -> None:
             requests.select("edit_id").write.mode("errorifexists").parquet(f"{path}/applied")
             edits_ops.rejected_edits(requests).write.mode("errorifexists").parquet(f"{path}/rejected")
 
-        version = self.table.write(plan, token=self.token, before_commit=beside)
-        return self.table.read(raw_schema("wave_members"), version=version)
+        return self.table.write(plan, token=self.token, before_commit=beside, commit=commit)
+
+    def publish(self, plan: DataFrame, requests: DataFrame) -> DataFrame:
+        return self.table.read(raw_schema("wave_members"), version=self.write(plan, requests))
 
 
 def add_wave_members(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:

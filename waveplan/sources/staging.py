@@ -149,7 +149,20 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
-    def write(self, df: DataFrame, token: str | None = None, before_commit=None) -> int:
+    def note(self, name: str, version: int | None = None) -> str | None:
+        """A line of text kept with a version (the current one by default)."""
+        version = self.current_version() if version is None else version
+        return None if version is None else self._fs().read_text(f"version={version}", name)
+
+    def write_note(self, name: str, text: str, version_path: str) -> None:
+        _FS(self.spark, version_path).write_text(text, name)
+
+    def commit(self, version: int) -> None:
+        """Make a written version the current one; a committed version stays as it is."""
+        if not self._fs().exists(f"version={version}", _COMMIT_FILE):
+            self._fs().write_text("committed", f"version={version}", _COMMIT_FILE)
+
+    def write(self, df: DataFrame, token: str | None = None, before_commit=None, commit: bool = True) -> int:
         """Write ``df`` as the next version and return its number.
 
         With a ``token`` naming the run, a rerun of a run that already
@@ -159,6 +172,7 @@ class VersionedTable:
         is called with the new version's folder after its snapshot is
         written and before the commit marker, to store companion outputs
         (it may read the snapshot back) that must exist once it is current.
+        Without ``commit``, readers don't see the version until ``commit()`` is called.
         """
         if token is not None:
             current = self.current_version()
@@ -171,7 +185,8 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(f"{self.version_path(version)}/data")
         if before_commit is not None:
             before_commit(self.version_path(version))
-        self._fs().write_text("committed", f"version={version}", _COMMIT_FILE)
+        if commit:
+            self.commit(version)
         return version
 
     def has_batch(self, batch_id: str) -> bool:
