@@ -51,7 +51,8 @@ def links(weights: DataFrame) -> DataFrame:
     return both.groupBy("u", "p").agg(F.sum("n").alias("n"))
 
 
-def _undirected(weights: DataFrame) -> DataFrame:
+def user_pairs(weights: DataFrame) -> DataFrame:
+    """Each pair of linked users once, as (``a``, ``b``) with b < a."""
     e = weights.where(F.col("t") != F.col("r"))
     return (e.select(F.greatest("t", "r").alias("a"), F.least("t", "r").alias("b")).distinct())
 
@@ -61,14 +62,15 @@ def _large_star(edges: DataFrame) -> DataFrame:
     neighbour-or-self. Edges are (a, b) with b < a, undirected."""
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    # Written out, the smallest neighbours are a plain side of the join, so that a hub's edges can be split among tasks.
+    m = cut_lineage(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
     bigger = both.where(F.col("v") > F.col("u")).join(m, "u")
     return bigger.select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
-    m = edges.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
+    m = cut_lineage(edges.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m")))
     smaller = edges.join(m, edges["a"] == m["u"])
     out = (smaller.where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
            .unionByName(m.select(F.col("u").alias("a"), F.col("m").alias("b"))))
@@ -107,7 +109,7 @@ def connected_components(nodes: DataFrame, weights: DataFrame) -> DataFrame:
     ``nodes`` has column ``_k``; the result has ``_k``, ``component`` and
     ``component_size``.
     """
-    parent = component_roots(_undirected(weights)).select(F.col("a").alias("_k"), F.col("b").alias("_root"))
+    parent = component_roots(user_pairs(weights)).select(F.col("a").alias("_k"), F.col("b").alias("_root"))
     labelled = nodes.join(parent, "_k", "left").select("_k", F.coalesce("_root", "_k").alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labelled.join(sizes, "component").select("_k", "component", "component_size")

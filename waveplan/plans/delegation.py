@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from waveplan.functions.text import eq_ci, fold_trim
 from waveplan.operators.balance import balanced_waves, outside_peers
+from waveplan.operators.bridges import bridges
 from waveplan.operators.filters import ONPREM_ORG, delegate_grants
 from waveplan.operators.graph import (
-    between_users, connected_components, edge_weights, grant_pairs, links, min_wave, pick_most_voted, user_keys,
+    between_users, connected_components, edge_weights, grant_pairs, links, min_wave, pick_most_voted, user_keys, user_pairs,
 )
+from waveplan.operators.reach import reach_counts
 from waveplan.session import cut_lineage, job_warehouse
 from waveplan.sources.staging import VersionedTable
 from waveplan.sources.tables import Tables
@@ -84,6 +86,30 @@ def delegation_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return delegation_components_from(t.grants, t.user_master)
 
 
+def component_bridges_from(grants: DataFrame, users: DataFrame) -> DataFrame:
+    """Pairs of users without whose delegation their component would fall into two parts, with both parts' sizes."""
+    found = bridges(user_pairs(edge_weights(grants, users)))
+    return found.select(F.col("b").alias("user_a"), F.col("a").alias("user_b"), "component", F.col("side_b").alias("side_a"),
+                        F.col("side_a").alias("side_b"))
+
+
+def component_bridges(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return component_bridges_from(t.grants, t.user_master)
+
+
+def delegation_reach_from(grants: DataFrame, users: DataFrame) -> DataFrame:
+    """How many users have a chain of delegations of any length to each mailbox (estimated), and how many a direct one."""
+    edges = edge_weights(grants, users).where(F.col("t") != F.col("r")).select(F.col("r").alias("u"), F.col("t").alias("v"))
+    return user_keys(users).withColumnRenamed("_k", "v").join(reach_counts(edges), "v", "left").select(
+        F.col("v").alias("ObjectGUID"), *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("direct", "reach")])
+
+
+def delegation_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return delegation_reach_from(t.grants, t.user_master)
+
+
 def component_wave_conflicts_from(grants: DataFrame, users: DataFrame, waves: DataFrame) -> DataFrame:
     """Components of two or more users split over waves or only partly assigned."""
     comps = delegation_components_from(grants, users).where(F.col("component_size") >= 2)

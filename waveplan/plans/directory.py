@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from waveplan.functions.guids import immutable_id
 from waveplan.functions.text import blank_to_null, fold_trim
 from waveplan.operators.filters import user_accounts
+from waveplan.operators.matching import comparable_name, similar_names
 from waveplan.operators.ranking import flag_newest
 from waveplan.sources.tables import Tables
 
@@ -75,6 +76,31 @@ def cloud_only_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return cloud_only_users_from(t.cloud_users, t.directory_users)
 
 
+def cloud_match_candidates_from(directory_users: DataFrame, cloud_users: DataFrame) -> DataFrame:
+    """Cloud users that may belong to accounts without an active one: by equal sign-in name or similar display name.
+
+    Names are compared as distinct pairs, then matched back to everyone who bears them.
+    """
+    unmatched = (cloud_match_report_from(directory_users, cloud_users).where(F.col("status").isin("missing", "deleted_only"))
+                 .select("ObjectGUID"))
+    accounts = user_accounts(directory_users).join(unmatched, "ObjectGUID", "left_semi").select(
+        "ObjectGUID", blank_to_null(fold_trim("userPrincipalName")).alias("upn"), comparable_name("displayName").alias("name"))
+    cloud = cloud_users.join(cloud_only_users_from(cloud_users, directory_users), "ObjectId", "left_semi").select(
+        "ObjectId", blank_to_null(fold_trim("UserPrincipalName")).alias("cloud_upn"), comparable_name("DisplayName").alias("cloud_name"))
+    alike = similar_names(accounts, cloud.select(F.col("cloud_name").alias("name")))
+    by_name = (alike.select(F.col("left").alias("name"), F.col("right").alias("cloud_name"))
+               .join(accounts, "name").join(cloud, "cloud_name").select("ObjectGUID", "ObjectId"))
+    by_upn = accounts.join(cloud, accounts["upn"] == cloud["cloud_upn"]).select("ObjectGUID", "ObjectId")
+    return (by_name.unionByName(by_upn).distinct().join(accounts, "ObjectGUID").join(cloud, "ObjectId")
+            .select("ObjectGUID", "ObjectId", F.coalesce(F.col("upn") == F.col("cloud_upn"), F.lit(False)).alias("upn_match"),
+                    F.levenshtein("name", "cloud_name").alias("name_distance")))
+
+
+def cloud_match_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return cloud_match_candidates_from(t.directory_users, t.cloud_users)
+
+
 def restore_candidates_from(cloud_users: DataFrame, directory_users: DataFrame) -> DataFrame:
     """Soft-deleted cloud users whose account has no active cloud user."""
     acc = account_anchors(directory_users).select("anchor", "ObjectGUID")
