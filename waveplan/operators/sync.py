@@ -97,18 +97,18 @@ def check_snapshot(staged_master: DataFrame, allow_empty: bool = False) -> None:
         raise ConstraintError("values exceed the master widths: " + ", ".join(wide))
 
 
-def sync_join(master: DataFrame, staged_master: DataFrame, high_water: int | None = None) -> DataFrame:
+def sync_join(master: DataFrame, staged_master: DataFrame, high_water: int | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """Master and staged users paired in one full outer join on the folded GUID.
 
     Columns: ``old_<c>`` (the master row), ``_s_<c>`` (the staged row),
     ``_in_old`` / ``_in_new`` presence flags and ``_id`` (the kept or newly
-    assigned ID of a staged user). Both the next master and the change set
+    assigned ID of a staged user). Columns of the master named in ``also`` come along as ``old_<c>``. Both the next master and the change set
     are projections of it. New users are found and numbered on their GUIDs alone, so
     whole rows are shuffled once.
     """
     if high_water is None:
         high_water = high_water_mark(master)
-    old = master.select(fold("ObjectGUID").alias("_k"), *[F.col(c).alias(f"old_{c}") for c in MASTER_COLUMNS],
+    old = master.select(fold("ObjectGUID").alias("_k"), *[F.col(c).alias(f"old_{c}") for c in (*MASTER_COLUMNS, *also)],
                         F.lit(True).alias("_in_old"))
     new = staged_master.select(fold("ObjectGUID").alias("_k"),
                                *[F.col(c).alias(f"_s_{c}") for c in MASTER_COLUMNS if c != "ID"],

@@ -6,18 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveplan.functions.text import eq_ci, fold, fold_trim
+from waveplan.operators.calendar import after_smaller_waves, calendar, hours_for
 from waveplan.operators.filters import ONPREM_ORG, onprem_mailbox_rows
 from waveplan.operators.graph import between_users, min_wave
 from waveplan.operators.normalize import normalize_mailbox_stats
 from waveplan.plans.delegation import mutual_delegations_from
 from waveplan.plans.directory import active_cloud_users, cloud_match_report_from, proxy_address_conflicts_from
 from waveplan.plans.mailboxes import cloud_twin_gaps_from
-from waveplan.plans.waves import user_wave_pairs
+from waveplan.plans.waves import mailbox_places, user_wave_pairs
+from waveplan.session import cut_lineage, job_warehouse
+from waveplan.sources.staging import VersionedTable
 from waveplan.sources.tables import Tables
 
 RIGHTS = ("FullAccess", "SendAs", "SendOnBehalf")
 
 
+def copies_on_servers(users: DataFrame, stats_staging: DataFrame, databases: DataFrame) -> DataFrame:
+    """What each user (``_uk``) has on each server: the number of mailbox and archive ``copies``, their ``bytes`` and ``items``."""
+    server = databases.select(fold("Name").alias("_db"), "Server")
+    held = (stats_staging.join(server, fold(stats_staging["DatabaseName"]) == server["_db"], "left")
+            .groupBy(fold_trim("MailboxGuid").alias("_mg"), "Server")
+            .agg(F.count(F.lit(1)).alias("copies"), F.sum("TotalItemSizeInBytes").alias("bytes"),
+                 F.sum("ItemCount").alias("items")))
+    boxes = F.array_distinct(F.array(fold_trim("msExchMailboxGUID"), fold_trim("msExchArchiveGUID")))
+    return (users.select(fold_trim("ObjectGUID").alias("_uk"), F.explode(boxes).alias("_mg")).join(held, "_mg")
+            .groupBy("_uk", "Server").agg(*[F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in ("copies", "bytes", "items")]))
+
+
 def move_window_estimate_from(waves: DataFrame, users: DataFrame, stats_staging: DataFrame, databases: DataFrame,
                               rates: DataFrame) -> DataFrame:
     """Per wave, the hours that its slowest database server takes to copy the members' mailboxes and archives.
@@ -26,19 +41,11 @@ def move_window_estimate_from(waves: DataFrame, users: DataFrame, stats_staging:
     whichever takes longer; one without a measured byte rate is left out, and
     its bytes are reported as ``unrated_bytes``.
     """
-    server = databases.select(fold("Name").alias("_db"), "Server")
-    held = (stats_staging.join(server, fold(stats_staging["DatabaseName"]) == server["_db"], "left")
-            .groupBy(fold_trim("MailboxGuid").alias("_mg"), "Server")
-            .agg(F.count(F.lit(1)).alias("copies"), F.sum("TotalItemSizeInBytes").alias("bytes"),
-                 F.sum("ItemCount").alias("items")))
-    boxes = F.array_distinct(F.array(fold_trim("msExchMailboxGUID"), fold_trim("msExchArchiveGUID")))
-    members = (user_wave_pairs(users, waves).where(F.col("Wave").isNotNull())
-               .join(users.select(fold_trim("ObjectGUID").alias("_uk"), F.explode(boxes).alias("_mg")), "_uk"))
-    per_server = (members.join(held, "_mg").groupBy("Wave", "Server")
-                  .agg(*[F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in ("copies", "bytes", "items")])
+    members = user_wave_pairs(users, waves).where(F.col("Wave").isNotNull())
+    per_server = (members.join(copies_on_servers(users, stats_staging, databases), "_uk").groupBy("Wave", "Server")
+                  .agg(*[F.sum(c).alias(c) for c in ("copies", "bytes", "items")])
                   .join(rates.select("Server", "BytesPerHour", "ItemsPerHour"), "Server", "left"))
-    by_items = F.when(F.col("ItemsPerHour") > 0, F.col("items") / F.col("ItemsPerHour"))
-    hours = F.when(F.col("BytesPerHour") > 0, F.greatest(F.col("bytes") / F.col("BytesPerHour"), by_items))
+    hours = hours_for(F.col("bytes"), F.col("items"), F.col("BytesPerHour"), F.col("ItemsPerHour"))
     slowest = F.min(F.when(F.col("hours").isNotNull(), F.struct((-F.col("hours")).alias("less"), "Server")))
     totals = (per_server.withColumn("hours", hours).groupBy("Wave")
               .agg(*[F.sum(c).alias(c) for c in ("copies", "bytes", "items")], slowest.alias("slowest"),
@@ -59,6 +66,39 @@ def move_window_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     return move_window_estimate_from(t.wave_members, t.user_master, stats, t.mail_databases, t.copy_rates)
 
 
+NIGHT_HOURS = 8.0
+
+
+def move_calendar_from(waves: DataFrame, users: DataFrame, recipients: DataFrame, stats_staging: DataFrame, databases: DataFrame,
+                       rates: DataFrame, window: float = NIGHT_HOURS) -> DataFrame:
+    """A night for every planned mailbox that is still on premises, wave after wave, within every server's ``window`` of hours.
+
+    A mailbox too large for any night has its servers to itself for one.
+    """
+    waiting = mailbox_places(recipients).where("onprem").select("_uk")
+    members = (user_wave_pairs(users, waves).where(F.col("Wave").isNotNull()).groupBy("_uk").agg(F.min("Wave").alias("Wave"))
+               .join(waiting, "_uk", "left_semi"))
+    nights = cut_lineage(calendar(members, copies_on_servers(users, stats_staging, databases), rates, window))
+    return after_smaller_waves(nights).select("Wave", F.col("_uk").alias("ObjectGUID"), "night", "hours")
+
+
+def move_calendar(spark: SparkSession, base_dir: str, window: float = NIGHT_HOURS, warehouse: str | None = None) -> DataFrame:
+    """The move calendar, stored as a new version of the ``move_calendar`` table.
+
+    Its ``waves`` folder reports each wave's first and last night.
+    """
+    t = Tables(spark, base_dir)
+    stats = normalize_mailbox_stats(t.mailbox_stats, t.mail_databases, ONPREM_ORG)
+    nights = move_calendar_from(t.wave_members, t.user_master, t.recipients, stats, t.mail_databases, t.copy_rates, window)
+    table = VersionedTable(spark, "move_calendar", warehouse or job_warehouse(spark, base_dir, "move_calendar"))
+
+    def report(path: str) -> None:
+        (spark.read.parquet(f"{path}/data").groupBy("Wave").agg(F.min("night").alias("first_night"), F.max("night").alias("last_night"))
+         .write.mode("errorifexists").parquet(f"{path}/waves"))
+
+    return table.read(version=table.write(nights, before_commit=report))
+
+
 def user_move_blockers_from(waves: DataFrame, users: DataFrame, recipients: DataFrame, directory_users: DataFrame,
                             cloud_users: DataFrame, grants: DataFrame) -> DataFrame:
     """What would block the move of every planned on-premises mailbox, as a list of codes for each wave it is in."""

@@ -216,16 +216,19 @@ def orphan_wave_members(spark: SparkSession, base_dir: str) -> DataFrame:
     return orphan_wave_members_from(t.wave_members, t.directory_users, t.user_master)
 
 
+def mailbox_places(recipients: DataFrame, org: str = ONPREM_ORG) -> DataFrame:
+    """Whether each recipient's (``_uk``) mailbox has moved (``moved``), or is still on premises (``onprem``)."""
+    moved, mailbox = F.lower("RecipientTypeDetails").startswith("remote"), F.lower("RecipientType").contains("mailbox")
+    return (recipients.where(eq_ci("SourceOrganization", org)).groupBy(fold_trim("Guid").alias("_uk"))
+            .agg(F.coalesce(F.max(moved), F.lit(False)).alias("moved"), F.coalesce(F.max(mailbox), F.lit(False)).alias("onprem"))
+            .withColumn("onprem", F.col("onprem") & ~F.col("moved")))
+
+
 def migration_progress_by_wave_from(waves: DataFrame, users: DataFrame, recipients: DataFrame,
                                     org: str = ONPREM_ORG) -> DataFrame:
     """Members whose mailbox has moved, is still on premises, or has none, per wave."""
-    r = recipients.where(eq_ci("SourceOrganization", org))
-    cls = (r.groupBy(fold_trim("Guid").alias("_uk"))
-           .agg(F.max(F.lower("RecipientTypeDetails").startswith("remote")).alias("_moved"),
-                F.max(F.lower("RecipientType").contains("mailbox")).alias("_onprem")))
-    j = user_wave_pairs(users, waves).join(cls, "_uk", "left")
-    moved = F.coalesce("_moved", F.lit(False))
-    onprem = ~moved & F.coalesce("_onprem", F.lit(False))
+    j = user_wave_pairs(users, waves).join(mailbox_places(recipients, org), "_uk", "left")
+    moved, onprem = F.coalesce("moved", F.lit(False)), F.coalesce("onprem", F.lit(False))
     agg = (j.groupBy("Wave")
            .agg(F.count(F.lit(1)).alias("members"), F.count(F.when(moved, 1)).alias("moved"),
                 F.count(F.when(onprem, 1)).alias("on_premises"),
