@@ -1,15 +1,18 @@
 """Removing runs of lines that repeat across documents.
 
-Each line is compared together with the next one, so that every passage of two lines or
-more is found, wherever it stands and whatever stands around it. The first occurrence
-of such a pair stays; the lines of later ones go, once their bytes have been
-compared. Blank lines do not count as lines of a pair.
+A rolling hash over every two neighbouring lines says where chunks lie: a chunk is taken where this hash is smaller
+than at the line before or after. The choice depends on the lines alone, so a passage has the same chunks wherever it
+stands, and one of three lines or more always holds at least one. Later copies of a chunk go, once their bytes have
+been compared, and with them the next line on either side if it is the same at the first copy: together, the
+chunks of a passage reach its ends. Blank lines don't count as lines.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -19,80 +22,145 @@ from pyspark.sql import types as T
 
 from waveplan.llm.storage import landed, stored
 
-_BLOCK_CHARS = 1 << 24
+LEAST_WORDS = 10  # a shorter run, such as the closing brackets of a function, is no passage
 
+_BLOCK_CHARS = 1 << 21
+_WORD = re.compile(r"[^\W\d_]+")
+_CHUNKS = "doc_id long, number int, a long, b long, before long, after long"
+_TEXTS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("least", pa.string()), ("most", pa.string())])
 
-def line_pairs(lines: list[str]) -> Iterator[tuple[int, int, str]]:
-    """Where each pair of neighbouring lines begins and ends, and its text as it is compared:
-    without white space around it and blank lines within."""
-    filled = [n for n, line in enumerate(lines) if line and not line.isspace()]
-    for first, second in zip(filled, filled[1:]):
-        yield first, second, f"{lines[first]}\n{lines[second]}".strip()
 
+def filled_lines(text: str | None) -> list[tuple[int, str]]:
+    """(place, line) of each line that isn't blank, without white space around it."""
+    return [(n, line.strip()) for n, line in enumerate((text or "").split("\n")) if line and not line.isspace()]
 
-def _hashed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary(), pa.string()))],
-            names=["doc_id", "number", "hash", "pair"])
 
+def _line_hash(line: str) -> int:
+    return xxhash.xxh3_64_intdigest(line)
+
+
+def chunk_places(hashes: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """Where chunks of two lines begin, given the lines' hashes and the document each is in.
+
+    Of any two neighbouring places in a document, the one with the smaller rolling hash is chosen.
+    """
+    if len(hashes) < 2:
+        return np.empty(0, "i8")
+    rolling = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
+    rolling = (rolling ^ (rolling >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    inside = documents[:-1] == documents[1:]
+    followed = np.append(inside[:-1] & inside[1:], False)
+    preceded = np.append(False, followed[:-1])
+    less_than_next = np.append(rolling[:-1] <= rolling[1:], False)
+    less_than_last = np.append(False, rolling[1:] < rolling[:-1])
+    return np.flatnonzero(inside & ((followed & less_than_next) | (preceded & less_than_last) | ~(followed | preceded)))
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[list[tuple]]:
+    """The batch's rows in groups of a few million characters."""
+    rows, chars = [], 0
+    for row in zip(*(column for column in batch.columns)):
+        rows.append(tuple(v.as_py() for v in row))
+        chars += len(rows[-1][1] or "")
+        if chars >= _BLOCK_CHARS:
+            yield rows
+            rows, chars = [], 0
+    if rows:
+        yield rows
+
+
+def _find_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in _blocks(batch):
+            lines = [filled_lines(text) for _, text in rows]
+            counts = list(map(len, lines))
+            hashes = np.array([_line_hash(line) for own in lines for _, line in own], "u8")
+            documents = np.repeat(np.arange(len(rows)), counts)
+            at = chunk_places(hashes, documents)
+            signed = np.concatenate([[0], hashes.view("i8"), [0, 0]])
+            same = np.concatenate([[-1], documents, [-1, -1]])
+            doc_ids = pa.array([i for i, _ in rows], pa.int64())
+            number = at - np.concatenate([[0], np.cumsum(counts)])[documents[at]]
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids.take(pa.array(documents[at])), pa.array(number, pa.int32()), pa.array(signed[at + 1]), pa.array(signed[at + 2]),
+                 pa.array(signed[at], mask=same[at] != documents[at]), pa.array(signed[at + 3], mask=same[at + 3] != documents[at])],
+                names=["doc_id", "number", "a", "b", "before", "after"])
+
+
+def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts behind the chunks ``numbers`` of each document: of equal hashes, the least and greatest text of every block."""
     for batch in batches:
-        rows, chars = [], 0
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            for number, (_, _, pair) in enumerate(line_pairs((text.as_py() or "").split("\n"))):
-                rows.append((doc_id, number, xxhash.xxh3_128_digest(pair), pair))
-                chars += len(pair)
-                if chars > _BLOCK_CHARS:
-                    yield batch_of(rows)
-                    rows, chars = [], 0
-        if rows:
-            yield batch_of(rows)
-
-
-def repeated_pairs(docs: DataFrame) -> DataFrame:
-    """(``doc_id``, ``numbers``): the pairs of lines of each document that stand earlier already,
-    in a document of smaller ``doc_id`` or higher up in the same one."""
-    pairs = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-             .mapInArrow(_hashed_pairs, "doc_id long, number int, hash binary, pair string"))
-    # Pairs that share a hash are taken as one only if all their bytes agree.
-    first = (pairs.groupBy("hash")
-             .agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("copies"),
-                  (F.min("pair") == F.max("pair")).alias("equal"))
-             .where("copies > 1 and equal").select("hash", "first"))
-    # In three equal lines, the second pair shares a line with the first one, which stays.
-    overlaps = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("number") <= F.col("first.number") + 1)
-    later = pairs.select("doc_id", "number", "hash").join(stored(first, "first-pairs"), "hash").where(~overlaps)
-    return later.groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
-
-
-@F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed_lines", T.LongType())]))
-def _without(texts: pd.Series, numbers: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text, gone in zip(texts, numbers):
-        if gone is None:
-            rows.append((text, 0))
-            continue
-        lines, gone, cut = (text or "").split("\n"), set(gone), set()
-        for number, (first, last, _) in enumerate(line_pairs(lines)):
-            if number in gone:
-                cut.update(range(first, last + 1))
-        ends = ["\n"] * (len(lines) - 1) + [""]
-        rows.append(("".join(line + end for n, (line, end) in enumerate(zip(lines, ends)) if n not in cut), len(cut)))
-    return pd.DataFrame(rows, columns=["text", "removed_lines"])
-
-
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+        for rows in _blocks(batch):
+            found: dict[tuple[int, int], tuple[str, str]] = {}
+            for _, text, numbers in rows:
+                lines = filled_lines(text)
+                for n in numbers:
+                    first, second = lines[n][1], lines[n + 1][1]
+                    key, chunk = (_line_hash(first), _line_hash(second)), f"{first}\n{second}"
+                    least, most = found.get(key, (chunk, chunk))
+                    found[key] = min(least, chunk), max(most, chunk)
+            keys = np.array(list(found), "u8").reshape(-1, 2).view("i8")
+            yield pa.RecordBatch.from_arrays([pa.array(keys[:, 0].copy()), pa.array(keys[:, 1].copy()),
+                                              *(pa.array([v[i] for v in found.values()], pa.string()) for i in (0, 1))], schema=_TEXTS)
+
+
+def repeated_chunks(docs: DataFrame) -> DataFrame:
+    """(``doc_id``, ``chunks``): each document's chunks that stand earlier already, in a document of smaller ``doc_id`` or higher up in
+    the same one, and whether the lines around them are the same there."""
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    chunks = stored(texts.mapInArrow(_find_chunks, _CHUNKS), "line-chunks")
+    # Written out, the first copies are a plain side of the joins, so that a very common chunk can be split among tasks.
+    first = stored(chunks.groupBy("a", "b").agg(F.min(F.struct("doc_id", "number", "before", "after")).alias("first"), F.count("*").alias("copies"))
+                   .where("copies > 1").select("a", "b", "first"), "first-chunks")
+    copies = stored(chunks.join(first, ["a", "b"]), "repeated-chunks")
+
+    numbers = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("number").alias("numbers"))
+    compared = (texts.join(numbers, F.col("doc_id").eqNullSafe(F.col("_id"))).select("doc_id", "text", "numbers")
+                .mapInArrow(_read_chunks, "a long, b long, least string, most string"))
+    unequal = stored(compared.groupBy("a", "b").agg(F.min("least").alias("least"), F.max("most").alias("most"))
+                     .where("least <> most").select("a", "b"), "unequal-chunks")
+
+    # In three equal lines, the second chunk shares a line with the first one, which stays.
+    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+    later = copies.join(unequal, ["a", "b"], "left_anti").where(~same | (F.col("number") > F.col("first.number") + 1))
+    around = [(~same & F.coalesce(F.col(c) == F.col(f"first.{c}"), F.lit(False))).alias(c) for c in ("before", "after")]
+    return later.groupBy("doc_id").agg(F.collect_list(F.struct("number", *around)).alias("chunks"))
+
+
+def without_lines(text: str | None, chunks: list, least_words: int) -> tuple[str | None, int]:
+    """``text`` without the lines of ``chunks``, and how many went; runs of fewer words than ``least_words`` stay."""
+    lines = filled_lines(text)
+    gone = sorted({n for c in chunks for n in range(c["number"] - c["before"], c["number"] + 2 + c["after"]) if n < len(lines)})
+    cut: set[int] = set()
+    while gone:
+        run = next((i for i, (a, b) in enumerate(zip(gone, gone[1:]), 1) if b != a + 1), len(gone))
+        if sum(len(_WORD.findall(lines[n][1])) for n in gone[:run]) >= least_words:
+            cut.update(range(lines[gone[0]][0], lines[gone[run - 1]][0] + 1))
+        gone = gone[run:]
+    if not cut:
+        return text, 0
+    own = text.split("\n")
+    ends = ["\n"] * (len(own) - 1) + [""]
+    return "".join(line + end for n, (line, end) in enumerate(zip(own, ends)) if n not in cut), len(cut)
+
+
+def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with repeated runs of lines cut from ``text``, and ``removed_lines`` added last.
 
-    All other columns stay as they are (a ``removed_lines`` column in the input is replaced).
-    A null or empty text stays as it is, as does one whose pairs of lines all
-    come first. A text all of whose lines repeat becomes empty. Rows that share a
+    Passages of three lines or more are always found, one of two lines only where it is a chunk in both places. A run
+    with fewer than ``least_words`` words stays. All other columns stay as they are (a ``removed_lines`` column in the input is replaced).
+    A null or empty text stays as it is. A text all of whose lines repeat becomes empty. Rows that share a
     ``doc_id``, null included, are seen as one document and treated alike if their texts are equal.
     """
-    repeats = stored(repeated_pairs(docs), "repeated-pairs")
+    @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed_lines", T.LongType())]))
+    def cut_lines(texts: pd.Series, chunks: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(t, 0) if c is None else without_lines(t, c, least_words) for t, c in zip(texts, chunks)],
+                            columns=["text", "removed_lines"])
+
+    repeats = stored(repeated_chunks(docs), "later-chunks")
     rows = docs.select(F.struct("*").alias("row"))
     cut = rows.join(repeats, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left").select(
-        "row", _without("row.text", "numbers").alias("cut"))
+        "row", cut_lines("row.text", "chunks").alias("cut"))
     kept = [F.col("cut.text").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns
             if c != "removed_lines"]
     return cut.select(*kept, "cut.removed_lines")
