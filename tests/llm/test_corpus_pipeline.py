@@ -33,5 +33,16 @@ def test_rows_without_id_are_judged_one_by_one(spark, documents, prose, tmp_path
     assert {r["text"] for r in docs.collect()} == {near, clean}
 
 
+def test_documents_without_labels_stay(spark, documents, prose, tmp_path):
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    unlabelled, empty = documents([(i, prose(80, i)) for i in range(9)] + [(9, "12 34")], lang=None), documents([])
+    kept = []
+    for docs in (unlabelled, empty):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, str(tmp_path)).cache()
+        kept.append(sorted(r["doc_id"] for r in docs.collect()))
+    assert kept == [list(range(9)), []]
+
+
 def test_whole_run(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).count() > 0

@@ -14,10 +14,10 @@ def test_held_out_accuracy(spark, sf001):
 
 
 def test_odd_texts(documents, prose):
-    docs = documents([(1, None), (2, ""), (3, "12 %%% 34"), (4, prose(2000, 1)), (None, "word")])
+    docs = documents([(1, None), (2, ""), (3, "12 %%% 34"), (4, prose(2000, 1)), (None, "word"), (5, "½ ² ① Ⅷ")])
     model = train_language_model(docs)
     rows = {r["doc_id"]: r for r in with_language(docs, model).collect()}
-    assert [rows[i]["lang_pred"] for i in (1, 2, 3, 4, None)] == ["und", "und", "und", "en", "en"]
+    assert [rows[i]["lang_pred"] for i in (1, 2, 3, 4, None, 5)] == ["und", "und", "und", "en", "en", "und"]
     assert rows[4]["row"] == "x"
     assert train_language_model(documents([])) is None
     assert {r["lang_pred"] for r in with_language(docs, None).collect()} == {"und"}

@@ -18,17 +18,14 @@ PIECES = [" ", "  ", "\n", "\t", "a", "the", "É", "ß", "ő", "'s", "'t", "12",
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    plain = Tokenizer.from_file(token_ids.tokenizer_path())
-    plain.encode_special_tokens = True
-    return plain
+    return Tokenizer.from_file(token_ids.tokenizer_path())
 
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(PIECES), max_size=15).map("".join) | st.text(max_size=20))
-def test_word_by_word_equals_whole_text(text):
+def test_word_by_word_equals_whole_text(tokenizer, text):
     encoder = token_ids.text_encoder(token_ids.tokenizer_path())
-    whole = encoder._tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_long_texts_and_a_full_store(monkeypatch, tokenizer, prose):

@@ -42,6 +42,12 @@ def test_scores_equal_matrix_products(spark):
         shares = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
         seed = np.eye(6)[start] * 0.4
         score = seed
-        for _ in range(10):
+        for _ in range(100):
             score = seed + 0.6 * score @ shares
-        assert np.allclose([found.get((kind, i), 0) for i in range(6)], score)
+        assert np.allclose([found.get((kind, i), 0) for i in range(6)], score, rtol=1e-3)
+
+
+def test_distance_from_a_blocked_host_makes_no_difference(spark):
+    chain = [(i, f"http://h{i}.com/", f'<a href="http://h{i - 1}.com/">x</a>' if i else "", "", "") for i in range(16)]
+    found = judge_pages(spark.createDataFrame(chain, PAGES), (Rule("h0.com", "/", BLOCK),)).collect()
+    assert len(found) == 16 and {r["verdict"] for r in found} == {BLOCK}

@@ -7,7 +7,6 @@ groups of languages whose letter sequences are most alike in the training texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -23,7 +22,6 @@ from waveplan.llm.storage import landed
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 1000
 FEATURES = 2048
-_LETTER = re.compile(r"[^\W\d_]")
 _BLOCK_CHARS = 1 << 20
 
 
@@ -94,7 +92,7 @@ class LanguageModel:
     languages: dict[int, PairwiseVote]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not _LETTER.search(text):
+        if not any(map(str.isalpha, text or "")):
             return UNDETERMINED, 0.0
         x = features(text)
         family, sure_of_family = self.families.choose(x)

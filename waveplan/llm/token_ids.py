@@ -33,8 +33,8 @@ def tokenizer_path(path: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids. Special tokens'
-    spellings in a text are ordinary text."""
+    """Encodes texts as little-endian unsigned 32-bit ids. Where a text spells a
+    special token, it has that token's id, as the tokenizer itself does it."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -42,13 +42,21 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        self._special = {t.content: struct.pack("<I", i) for i, t in self._tokenizer.get_added_tokens_decoder().items()}
+        self._spelled = re.compile(f"({'|'.join(map(re.escape, sorted(self._special, key=len, reverse=True)))})")
 
     @property
     def vocabulary_size(self) -> int:
         return self._tokenizer.get_vocab_size()
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(self._encode_words(_WORD.findall(part)) for part in _slices(text or ""))
+        text = text or ""
+        if any(spelling in text for spelling in self._special):
+            return b"".join(self._special.get(part) or self._encode_ordinary(part) for part in self._spelled.split(text))
+        return self._encode_ordinary(text)
+
+    def _encode_ordinary(self, text: str) -> bytes:
+        return b"".join(self._encode_words(_WORD.findall(part)) for part in _slices(text))
 
     def _encode_words(self, words: list[str]) -> bytes:
         new = list(set(words).difference(self._known))

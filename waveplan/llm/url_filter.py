@@ -16,7 +16,7 @@ from waveplan.llm.storage import landed, stored
 
 ALLOW, BLOCK = "allow", "block"
 DAMPING = 0.6
-ROUNDS = 10  # 0.6 ** 10: what is left to spread is under a hundredth
+SETTLED = 0.001  # the largest part of a score that may still change
 ROUNDS_PER_WRITE = 5
 
 _AFTER_SCHEME = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -72,11 +72,11 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank of trust along ``links`` and of distrust against them.
 
     ``seeds``: (``kind``, ``host``, ``score``) with kind ``allow`` or ``block``. Returns the
-    same columns for every host reached.
+    same columns for every host that seeds can reach, however far: rounds go on until none is new and all scores settle.
     """
     both = links.select(F.lit(ALLOW).alias("kind"), "source", "target", "weight").unionByName(
         links.select(F.lit(BLOCK).alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "weight"))
@@ -85,13 +85,16 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds:
                     .select("kind", "source", "target", (F.col("weight") / F.col("total")).alias("share")), "link-shares")
     start = stored(seeds.select("kind", "host", (F.col("score") * (1 - damping)).alias("score")), "seeds")
     scores = start
-    for n in range(1, rounds + 1):
-        passed = scores.withColumnRenamed("host", "source").join(shares, ["kind", "source"]).select(
-            "kind", F.col("target").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
-        scores = start.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if n % ROUNDS_PER_WRITE == 0 or n == rounds:
-            scores = stored(scores, "host-scores")
-    return scores
+    while True:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(ROUNDS_PER_WRITE):
+            passed = scores.withColumnRenamed("host", "source").join(shares, ["kind", "source"]).select(
+                "kind", F.col("target").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
+            scores = start.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = stored(scores, "host-scores")
+        change = F.abs(F.col("score") - F.coalesce("before", F.lit(0.0)))
+        if scores.join(before, ["kind", "host"], "left").where(change > SETTLED * F.col("score")).isEmpty():
+            return scores
 
 
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: float = 0.5) -> DataFrame:
