@@ -20,17 +20,19 @@ from waveplan.llm.storage import landed, stored
 def with_own_ids(docs: DataFrame) -> DataFrame:
     """Give each row without ``doc_id`` one of its own, above all others, so that later stages judge it by itself."""
     last = docs.agg(F.max("doc_id")).first()[0] or 0
-    own = (F.monotonically_increasing_id() + (last + 1)).cast(docs.schema["doc_id"].dataType)
-    return docs.withColumn("doc_id", F.coalesce("doc_id", own))
+    return docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.monotonically_increasing_id() + (last + 1)))
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents in which no language can be told, such as those without text or letters.
 
-    Those left all have a ``doc_id``.
+    If no document is labelled with its language, none can be learned, and all with a letter stay. Those left all
+    have a ``doc_id``. Repeated rows are judged alike; no documents give none.
     """
-    found = with_language(with_own_ids(docs), train_language_model(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    own, model = with_own_ids(docs), train_language_model(docs)
+    if model is None:
+        return own.where(F.col("text").rlike(r"\p{L}"))
+    return with_language(own, model).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
