@@ -17,6 +17,7 @@ from waveplan.operators.filters import (
     CLOUD_ORG, DELEGATE_RIGHTS, ONPREM_ORG, cloud_recipients, delegate_grants, onprem_mailbox_rows,
     user_accounts,
 )
+from waveplan.operators.graph import pick_most_voted
 from waveplan.operators.normalize import normalize_mailbox_stats
 from waveplan.schemas import raw_schema
 from waveplan.session import job_warehouse
@@ -298,3 +299,22 @@ def wave_plan_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Who moved which user when: every wave the plan has given a user, with the request behind it."""
     t = Tables(spark, base_dir)
     return edits_ops.plan_history(t.wave_members, t.wave_edits)
+
+
+def batch_wave_conflicts_from(batch_feed: DataFrame, waves: DataFrame) -> DataFrame:
+    """Migration batches whose mailboxes the plan puts into different waves, and which of them to move to the wave most are in."""
+    members = (batch_feed.where(F.col("BatchName").isNotNull()).select("BatchName", fold_trim("ObjectGUID").alias("_k")).distinct()
+               .join(waves.select(fold_trim("ObjectGUID").alias("_k"), "Wave").distinct(), "_k", "left"))
+    main = pick_most_voted(members.where(F.col("Wave").isNotNull()).groupBy("BatchName", "Wave").agg(F.count(F.lit(1)).alias("votes")),
+                           "BatchName").select("BatchName", F.col("Wave").alias("main_wave"), F.col("votes").alias("in_main_wave"))
+    in_other = F.when(F.col("Wave") != F.col("main_wave"), F.col("_k"))
+    return (members.join(main, "BatchName").groupBy("BatchName", "main_wave", "in_main_wave")
+            .agg(F.count_distinct("_k").alias("mailboxes"), F.sort_array(F.collect_set("Wave")).alias("waves"),
+                 F.sort_array(F.collect_set(in_other)).alias("to_move"), F.count(F.when(F.col("Wave").isNull(), 1)).alias("unassigned"))
+            .where(F.size("waves") >= 2)
+            .select("BatchName", "mailboxes", "waves", "main_wave", "in_main_wave", "to_move", "unassigned"))
+
+
+def batch_wave_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return batch_wave_conflicts_from(t.batch_feed, t.wave_members)
