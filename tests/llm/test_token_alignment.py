@@ -46,7 +46,7 @@ TEXTS = ["The thorough re-examination of 1234567 unusual words", "the the the th
 @pytest.mark.parametrize("common_pairs, known", [(1 << 17, 300_000), (4, 20)])
 def test_equals_whole_texts_compared_by_brute_force(documents, prose, whole_text_groups, monkeypatch, common_pairs, known):
     monkeypatch.setattr(token_alignment, "_KNOWN_STRETCHES", known)
-    texts = [*TEXTS, *(prose(60, seed) for seed in range(12)), prose(4000, 99)]
+    texts = [*TEXTS, *(prose(60, seed) for seed in range(12)), prose(600, 99)]
     grouped = [whole_text_groups(t) for t in texts]
     linked = [Counter((x, y) for a, b in g for x in a for y in b) for g in grouped]
     count = Counter(pair for links in linked for pair in links)

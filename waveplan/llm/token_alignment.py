@@ -13,8 +13,9 @@ import hashlib
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveplan.llm.storage import landed, stored
-from waveplan.llm.token_ids import _SPACE, tokenizer_path
+from waveplan.llm.token_ids import _LETTERS, _SPACE, tokenizer_path
 
 PIECE_FILE = "piece_bpe_32k.model"
 
@@ -31,11 +32,14 @@ PIECE_FILE = "piece_bpe_32k.model"
 # many of all (document, pair) rows, so the join of the others has no frequent key.
 COMMON_PAIRS = 1 << 17
 
-# Both tokenizers start a new token at a space or line break behind another character, so the
-# stretches between such places can be encoded one by one.
-_STRETCH = re.compile(f"[ \n][{_SPACE}]*[^{_SPACE}]*(?:(?![ \n])[{_SPACE}]+[^{_SPACE}]*)*")
-_KNOWN_STRETCHES = 300_000
-_CHARS_AT_ONCE = 1 << 22
+# Both tokenizers start a new token at a space or line break behind another character, and at punctuation
+# behind a letter, so the stretches between such places can be encoded one by one.
+_PUNCTUATION = r"!-/:-@\[-`{-~"
+_STRETCH = re.compile(f"[ \n]?[{_LETTERS}]++(?=[{_PUNCTUATION} \n]|\\Z)"
+                      f"|(?=.)[{_SPACE}]*[^{_SPACE}]*(?:(?![ \n])[{_SPACE}]+[^{_SPACE}]*)*", re.DOTALL)
+_SPANNING = re.compile(f"[^▁]▁|\n|[{_LETTERS}][{_PUNCTUATION}]")
+_KNOWN_STRETCHES = 250_000
+_CHARS_AT_ONCE = 1 << 21
 
 ALIGNED = ("row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
            "same array<long>, same_times array<long>, pairs array<long>, pair_times array<long>")
@@ -62,6 +66,11 @@ def common_ends(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[in
             first_a, first_b = i, j
 
 
+def _counted(ids: list[int]) -> Iterable[tuple[int, int]]:
+    """The ids with how often each occurs; those of a short list one by one."""
+    return Counter(ids).items() if len(ids) > 8 else [(i, 1) for i in ids]
+
+
 class Aligner:
     """Aligns texts in two vocabularies, and keeps what it has found for each stretch of text."""
 
@@ -75,7 +84,8 @@ class Aligner:
         entries = [self._a.id_to_token(i) or "" for i in range(self._a.get_vocab_size())]
         self.a_bytes = [bytes(map(value.__getitem__, e)) if set(e) <= value.keys() else e.encode() for e in entries]
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
-        if any(re.search("[^▁]▁|\n", p) for p in pieces):
+        if any(_SPANNING.search(p) for i, p in enumerate(pieces)
+               if not (self._b.is_byte(i) or self._b.is_control(i) or self._b.is_unknown(i))):
             raise ValueError(f"{b_path} has pieces that span words or lines")
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
@@ -93,31 +103,33 @@ class Aligner:
 
     def _learn(self, stretches: list[str]) -> None:
         a_ids = [found.ids for found in self._a.encode_batch_fast(stretches, add_special_tokens=False)]
-        # The piece tokenizer puts a space before its input; before a line break it is a piece of its own.
-        b_ids = self._b.encode([s[1:] if s[0] == " " else s for s in stretches], num_threads=1)
+        # The piece tokenizer puts a space before its input, and never joins anything to a line break.
+        b_ids = self._b.encode([s[1:] if s[0] == " " else f"\n{s}" for s in stretches], num_threads=1)
         totals, same, pairs = [], [], []
         for stretch, a, b in zip(stretches, a_ids, b_ids):
-            b = b if stretch[0] == " " else b[1:]
+            b = b if stretch[0] == " " else b[2:]
             self._known[stretch] = len(self._known)
             text = stretch.encode()
-            if b"".join(map(self.a_bytes.__getitem__, a)) != text or b"".join(map(self.b_bytes.__getitem__, b)) != text:
-                self._groups.append("")
-                totals.append((0, 0, 0, 0, 1))
-                same.append({})
-                pairs.append({})
-                continue
-            twins, others, groups, links = Counter(), Counter(), [], 0
-            for in_a, in_b in common_ends(a, b, self._a_sizes, self._b_sizes):
+            twins: list[tuple[int, int]] = []
+            others: list[tuple[int, int]] = []
+            groups, links, differs = [], 0, sum(map(self._a_sizes.__getitem__, a)) != len(text) or b"".join(
+                map(self.b_bytes.__getitem__, b)) != text
+            for in_a, in_b in () if differs else common_ends(a, b, self._a_sizes, self._b_sizes):
+                if len(in_a) == len(in_b) == 1 and self.twin[in_a[0]] == in_b[0]:
+                    twins.append((in_a[0], 1))
+                    groups.append(f"{in_a[0]}|{in_b[0]}")
+                    links += 1
+                    continue
                 groups.append(f"{','.join(map(str, in_a))}|{','.join(map(str, in_b))}")
                 links += len(in_a) * len(in_b)
-                for x, x_times in Counter(in_a).items():
-                    for y, y_times in Counter(in_b).items():
+                for x, x_times in _counted(in_a):
+                    for y, y_times in _counted(in_b):
                         if self.twin[x] == y:
-                            twins[x] += x_times * y_times
+                            twins.append((x, x_times * y_times))
                         else:
-                            others[x * len(self.b_bytes) + y] += x_times * y_times
+                            others.append((x * len(self.b_bytes) + y, x_times * y_times))
             self._groups.append(";".join(groups))
-            totals.append((len(a), len(b), len(groups), links, 0))
+            totals.append((0, 0, 0, 0, 1) if differs else (len(a), len(b), len(groups), links, 0))
             same.append(twins)
             pairs.append(others)
         self._totals = np.concatenate([self._totals, np.array(totals, "i8")])
@@ -152,11 +164,10 @@ class _Lists:
     def __init__(self):
         self._starts, self._keys, self._times = np.zeros(1, "i8"), np.empty(0, "i8"), np.empty(0, "i8")
 
-    def extend(self, counters: list[dict[int, int]]) -> None:
-        ends = np.cumsum([len(c) for c in counters]) + self._starts[-1]
-        self._starts = np.concatenate([self._starts, ends])
-        self._keys = np.concatenate([self._keys, np.array([k for c in counters for k in c], "i8")])
-        self._times = np.concatenate([self._times, np.array([n for c in counters for n in c.values()], "i8")])
+    def extend(self, lists: list[list[tuple[int, int]]]) -> None:
+        self._starts = np.concatenate([self._starts, np.cumsum(list(map(len, lists))) + self._starts[-1]])
+        added = np.array(list(chain.from_iterable(lists)), "i8").reshape(-1, 2)
+        self._keys, self._times = np.concatenate([self._keys, added[:, 0]]), np.concatenate([self._times, added[:, 1]])
 
     def gathered(self, owners: np.ndarray, lists: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ``lists`` of each of ``count`` owners joined, equal keys added up: (offsets, keys, times)."""
