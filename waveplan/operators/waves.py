@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from waveplan.functions.text import fold_trim
 from waveplan.functions.waves import WAVE_TYPE, check_wave, parse_wave_text
+from waveplan.session import cut_lineage
 
 PLAN_COLUMNS = ["Wave", "ObjectGUID"]
 
@@ -121,3 +122,25 @@ def plan_history(waves: DataFrame, edits: DataFrame) -> DataFrame:
                .where((F.col("_turn") == 0) | (F.col("waves") != F.col("_before"))))
     return changed.select("ObjectGUID", F.sum("_turn").over(so_far).cast("int").alias("step"), "waves", "action", "edit_id",
                           "requested_at", "requested_by")
+
+
+def separations(pairs: DataFrame, waves: DataFrame, edits: DataFrame) -> DataFrame:
+    """When requests put the users of each pair (``user_a``, ``user_b``) into different waves, and together again.
+
+    ``waves`` is the plan before the first request. One row for each unbroken run of plans in which both users have waves but none in common:
+    ``started_by`` and ``ended_by`` are the requests around it (NULL: the starting plan, and not ended), ``waves_a`` and ``waves_b`` the
+    waves right after its start.
+    """
+    history = cut_lineage(plan_history(waves, edits).select("ObjectGUID", F.array_distinct("waves").alias("waves"), "requested_at", "edit_id"))
+    sides = [pairs.join(history.withColumnRenamed("ObjectGUID", user).withColumnRenamed("waves", own), user)
+             for user, own in (("user_a", "waves_a"), ("user_b", "waves_b"))]
+    # The starting plan is one event for both users; each request changes one of them.
+    events = (sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy("user_a", "user_b", "requested_at", "edit_id")
+              .agg(F.max("waves_a").alias("waves_a"), F.max("waves_b").alias("waves_b")))
+    order = Window.partitionBy("user_a", "user_b").orderBy("requested_at", "edit_id")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plans = events.withColumns({c: F.last(c, ignorenulls=True).over(so_far) for c in ("waves_a", "waves_b")})
+    apart = F.coalesce((F.size("waves_a") > 0) & (F.size("waves_b") > 0) & ~F.arrays_overlap("waves_a", "waves_b"), F.lit(False))
+    changes = (plans.withColumn("apart", apart).withColumn("_before", F.coalesce(F.lag("apart").over(order), F.lit(False)))
+               .where(F.col("apart") != F.col("_before")).withColumn("ended_by", F.lead("edit_id").over(order)))
+    return changes.where("apart").select("user_a", "user_b", F.col("edit_id").alias("started_by"), "ended_by", "waves_a", "waves_b")
