@@ -8,7 +8,7 @@ from waveplan.plans import delegation, directory, mailboxes, permissions, report
 
 # Jobs that write or run Spark actions while building their plan; checked elsewhere.
 RUN_WHILE_PLANNING = {"delegation_components", "component_wave_conflicts", "pack_components_into_waves",
-                 "balanced_wave_plan", "propagate_waves", "grant_hierarchy_roots", "add_wave_members", "reassign_wave",
+                 "balanced_wave_plan", "component_bridges", "delegation_reach", "propagate_waves", "grant_hierarchy_roots", "add_wave_members", "reassign_wave",
                  "apply_wave_edits", "publish_candidate_list", "read_candidate_list"}
 JOBS = [f for m in (reports, directory, permissions, mailboxes, waves, delegation)
         for name, f in vars(m).items()

@@ -20,8 +20,8 @@ from waveplan.session import build_session
 MODULES = ["waveplan.plans.reports", "waveplan.plans.staging", "waveplan.plans.sync", "waveplan.plans.directory",
            "waveplan.plans.permissions", "waveplan.plans.mailboxes", "waveplan.plans.waves",
            "waveplan.plans.delegation", "waveplan.plans.moves", "waveplan.plans.cycle", "waveplan.plans.predict",
-           "waveplan.streaming.latest_state",
-           "waveplan.streaming.top_targets", "waveplan.streaming.wave_edits"]
+           "waveplan.plans.history", "waveplan.plans.list_changes", "waveplan.streaming.latest_state",
+           "waveplan.streaming.top_targets", "waveplan.streaming.wave_edits", "waveplan.streaming.wave_separations"]
 
 
 def jobs() -> dict:
