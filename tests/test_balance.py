@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from waveplan.operators.balance import balanced_waves, outside_peers
+from waveplan.operators.balance import balanced_waves, outside_peers, swapped, tie_order
 
 
 def check_plan(spark, users, pairs, cap):
@@ -51,3 +51,31 @@ def test_no_users_and_no_room(spark):
     assert balanced_waves(keys, peers, 5).count() == 0
     with pytest.raises(ValueError):
         balanced_waves(keys, peers, 0)
+
+
+def test_close_teams_of_one_component_share_a_wave(spark):
+    rng = random.Random(5)
+    teams = [[f"{rng.randrange(16 ** 6):06x}-{team}-{i}" for i in range(10)] for team in range(8)]
+    pairs = {tuple(sorted((a, b))) for team in teams for a in team for b in team if a != b}
+    pairs |= {tuple(sorted((teams[i][0], teams[i + 1][1]))) for i in range(7)}
+    assert check_plan(spark, [u for team in teams for u in team], sorted(pairs), 20) <= 30
+
+
+def test_users_swap_places_and_leave_none_empty(spark):
+    users = [(f"u{i:03}", i, i % 5 - 1, 1) for i in range(100)]
+    places = spark.createDataFrame(users, "_k string, _place bigint, gain bigint, outside bigint")
+    for half in (10, 25):
+        after = {r["_k"]: r["_place"] for r in swapped(places, half, turn=1).collect()}
+        assert sorted(after.values()) == list(range(100))
+        assert all(after[k] // (2 * half) == place // (2 * half) for k, place, _, _ in users)
+        assert any(after[k] != place for k, place, _, _ in users)
+
+
+def test_merging_orders_users_once_each_with_hubs_and_loners(spark):
+    keys = spark.createDataFrame([(f"u{i}",) for i in range(60)], "_k string")
+    star = [("u0", f"u{i}") for i in range(1, 40)]
+    peers = spark.createDataFrame(star + [(b, a) for a, b in star], "u string, p string")
+    order = [r["_k"] for r in tie_order(keys, peers).orderBy("_path", "_k").collect()]
+    assert sorted(order) == sorted(f"u{i}" for i in range(60))
+    found = sorted(order.index(f"u{i}") for i in range(40))
+    assert found == list(range(found[0], found[0] + 40))
