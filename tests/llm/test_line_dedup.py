@@ -81,6 +81,21 @@ def test_texts_behind_equal_hashes_are_compared(monkeypatch):
     assert [(r["a"], r["b"], r["least"], r["most"]) for r in rows] == [(7, 7, "a\nb", "c\nd")]
 
 
+def test_chunks_with_equal_hashes_but_other_texts_stay(documents, monkeypatch):
+    first, second = lines("first", 12), lines("second", 12)
+    docs = documents([(1, "\n".join(first)), (2, "\n".join(first)), (3, "\n".join(second)), (4, "\n".join(second))])
+    hashes = [int(np.uint64(line_dedup._line_hash(line)).astype("i8")) for line in first]
+    found = docs.sparkSession.createDataFrame(list(zip(hashes, hashes[1:])), "a long, b long")
+    monkeypatch.setattr(line_dedup, "unequal_chunks", lambda marked: found)
+    assert {r["doc_id"]: r["removed_lines"] for r in remove_repeated_lines(docs).collect()} == {1: 0, 2: 0, 3: 0, 4: 12}
+
+
+def test_rows_that_share_a_key_may_hold_texts_of_other_lengths(documents):
+    shared = "\n".join(lines("shared", 30))
+    left = remove_repeated_lines(documents([(1, shared), (2, shared), (2, "short"), (2, None)])).collect()
+    assert sorted((r["doc_id"], r["removed_lines"]) for r in left) == [(1, 0), (2, 0), (2, 0), (2, 30)]
+
+
 def test_later_copies_go_and_first_ones_stay(documents):
     shared, own = lines("shared", 60), lines("own", 20)
     pairs = [(5, "\n".join(own + shared)), (2, "\n".join(shared)), (7, "\n\n".join(shared)), (3, None), (4, ""),

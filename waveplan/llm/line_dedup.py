@@ -95,6 +95,8 @@ def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, text, numbers in rows:
                 lines = filled_lines(text)
                 for n in numbers:
+                    if n + 1 >= len(lines):  # a line of another text with the same doc_id
+                        continue
                     first, second = lines[n][1], lines[n + 1][1]
                     key, chunk = (_line_hash(first), _line_hash(second)), f"{first}\n{second}"
                     least, most = found.get(key, (chunk, chunk))
@@ -105,26 +107,37 @@ def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """(``doc_id``, ``chunks``): each document's chunks that stand earlier already, in a document of smaller ``doc_id`` or higher up in
-    the same one, and whether the lines around them are the same there."""
+    """Every chunk that stands in two places or more, at each of them: (``a``, ``b``, ``doc_id``, ``number``, ``before``, ``after``, ``later``).
+
+    ``later`` tells copies from the first one, in the smallest ``doc_id`` and highest up there; ``before`` and ``after``
+    say whether the lines around a copy are the same as at the first one.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     chunks = stored(texts.mapInArrow(_find_chunks, _CHUNKS), "line-chunks")
     # Written out, the first copies are a plain side of the joins, so that a very common chunk can be split among tasks.
     first = stored(chunks.groupBy("a", "b").agg(F.min(F.struct("doc_id", "number", "before", "after")).alias("first"), F.count("*").alias("copies"))
                    .where("copies > 1").select("a", "b", "first"), "first-chunks")
-    copies = stored(chunks.join(first, ["a", "b"]), "repeated-chunks")
-
-    numbers = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("number").alias("numbers"))
-    compared = (texts.join(numbers, F.col("doc_id").eqNullSafe(F.col("_id"))).select("doc_id", "text", "numbers")
-                .mapInArrow(_read_chunks, "a long, b long, least string, most string"))
-    unequal = stored(compared.groupBy("a", "b").agg(F.min("least").alias("least"), F.max("most").alias("most"))
-                     .where("least <> most").select("a", "b"), "unequal-chunks")
-
     # In three equal lines, the second chunk shares a line with the first one, which stays.
     same = F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
-    later = copies.join(unequal, ["a", "b"], "left_anti").where(~same | (F.col("number") > F.col("first.number") + 1))
     around = [(~same & F.coalesce(F.col(c) == F.col(f"first.{c}"), F.lit(False))).alias(c) for c in ("before", "after")]
-    return later.groupBy("doc_id").agg(F.collect_list(F.struct("number", *around)).alias("chunks"))
+    return stored(chunks.join(first, ["a", "b"]).select(
+        "a", "b", "doc_id", "number", *around, (~same | (F.col("number") > F.col("first.number") + 1)).alias("later")), "repeated-chunks")
+
+
+def with_chunks(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """(``row``, ``chunks``): every row of ``docs`` as a struct, with the list of its document's ``copies`` or null."""
+    lists = copies.groupBy("doc_id").agg(F.collect_set(F.struct("number", "before", "after", "later")).alias("chunks"))
+    return (docs.select(F.struct("*").alias("row")).join(lists, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left")
+            .select("row", "chunks"))
+
+
+def unequal_chunks(marked: DataFrame) -> DataFrame:
+    """Hashes (``a``, ``b``) that stand for more than one text."""
+    compared = (marked.where("chunks is not null").select(
+        F.col("row.doc_id").cast("long").alias("doc_id"), F.col("row.text").cast("string").alias("text"), F.col("chunks.number").alias("numbers"))
+                .mapInArrow(_read_chunks, "a long, b long, least string, most string"))
+    return (compared.groupBy("a", "b").agg(F.min("least").alias("least"), F.max("most").alias("most"))
+            .where("least <> most").select("a", "b"))
 
 
 def without_lines(text: str | None, chunks: list, least_words: int) -> tuple[str | None, int]:
@@ -157,10 +170,14 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
         return pd.DataFrame([(t, 0) if c is None else without_lines(t, c, least_words) for t, c in zip(texts, chunks)],
                             columns=["text", "removed_lines"])
 
-    repeats = stored(repeated_chunks(docs), "later-chunks")
-    rows = docs.select(F.struct("*").alias("row"))
-    cut = rows.join(repeats, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left").select(
-        "row", cut_lines("row.text", "chunks").alias("cut"))
+    copies = repeated_chunks(docs)
+    # Texts move once, to their chunks; comparing and cutting both read them from there.
+    marked = stored(with_chunks(docs, copies), "marked-documents")
+    unequal = stored(unequal_chunks(marked), "unequal-chunks")
+    if not unequal.isEmpty():
+        marked = with_chunks(docs, copies.join(unequal, ["a", "b"], "left_anti"))
+    later = F.filter("chunks", lambda c: c["later"])
+    cut = marked.select("row", cut_lines("row.text", F.when(F.size(later) > 0, later)).alias("cut"))
     kept = [F.col("cut.text").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns
             if c != "removed_lines"]
     return cut.select(*kept, "cut.removed_lines")
