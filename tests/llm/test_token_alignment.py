@@ -40,7 +40,7 @@ def whole_text_groups():
 
 TEXTS = ["The thorough re-examination of 1234567 unusual words", "the the the thorough", "", None, " ", "two  spaces\n\n and\nlines \n",
          "<|endoftext|> and <s> are plain text", "a▁b", "中文 テキスト　x", "Ünïcödé ß ½ ﬁ", "\x00\x1c \x85 tab\tx", "🙂🙂 🙂",
-         "=" * 301, "x" * 1000, "the the the thorough", "don't we'll\r\nit's"]
+         "=" * 301, "x" * 1000, "the the the thorough", "don't we'll\r\nit's", "one space ends it ", "1. "]
 
 
 @pytest.mark.parametrize("common_pairs, known", [(1 << 17, 300_000), (4, 20)])

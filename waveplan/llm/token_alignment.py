@@ -103,11 +103,12 @@ class Aligner:
 
     def _learn(self, stretches: list[str]) -> None:
         a_ids = [found.ids for found in self._a.encode_batch_fast(stretches, add_special_tokens=False)]
-        # The piece tokenizer puts a space before its input, and never joins anything to a line break.
-        b_ids = self._b.encode([s[1:] if s[0] == " " else f"\n{s}" for s in stretches], num_threads=1)
+        # The piece tokenizer puts a space before its input, unless that is empty, and never joins anything to a line break.
+        spaced = [s[0] == " " and s != " " for s in stretches]
+        b_ids = self._b.encode([s[1:] if own_space else f"\n{s}" for s, own_space in zip(stretches, spaced)], num_threads=1)
         totals, same, pairs = [], [], []
-        for stretch, a, b in zip(stretches, a_ids, b_ids):
-            b = b if stretch[0] == " " else b[2:]
+        for stretch, own_space, a, b in zip(stretches, spaced, a_ids, b_ids):
+            b = b if own_space else b[2:]
             self._known[stretch] = len(self._known)
             text = stretch.encode()
             twins: list[tuple[int, int]] = []
