@@ -66,3 +66,9 @@ def test_reach_is_near_the_true_number(spark, n, edges):
         row, true = rows[f"u{u:03d}"], len(reachable(u, sources)) - 1
         assert row["direct"] == len(sources[u]) <= row["reach"] and (row["reach"] == 0) == (true == 0)
         assert abs(row["reach"] - true) <= max(2, 0.1 * true)
+
+
+def test_users_who_all_reach_one_another_are_counted_exactly(spark):
+    n = 2500
+    users, grants, _ = graph_tables(spark, n, [(0, i, "FullAccess") for i in range(1, n)] + [(i, 0, "FullAccess") for i in range(1, n)])
+    assert {r["reach"] for r in delegation_reach_from(grants, users).collect()} == {n - 1}

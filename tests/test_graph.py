@@ -8,6 +8,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 from helpers import frame
+from waveplan.operators.graph import numbered_edges, numbered_users, with_keys
 from waveplan.operators.packing import first_fit_ranges
 from waveplan.plans.delegation import (
     delegation_components_from, pack_components_into_waves_from, propagate_waves_from,
@@ -186,3 +187,12 @@ def test_wave_prediction_not_below_baseline(spark, sf001):
     r = wave_prediction_accuracy(spark, sf001).first()
     assert r["heldout_accuracy"] >= r["department_accuracy"]
     assert r["heldout_accuracy"] >= r["batch_accuracy"] - 0.02 > 0.3
+
+
+def test_numbers_stand_for_users_in_the_order_of_their_keys(spark):
+    users, grants, _ = graph_tables(spark, 30, [(3, 7, "FullAccess"), (3, 7, "SendOnBehalf"), (9, None, "FullAccess"), (29, 0, "SendAs")])
+    numbers = numbered_users(users.unionByName(users))
+    assert [r["_k"] for r in numbers.orderBy("id").collect()] == [f"u{i:03d}" for i in range(30)]
+    edges = numbered_edges(grants, numbers)
+    assert dict(edges.dtypes) == {"t": "bigint", "r": "bigint", "n": "bigint"}
+    assert [tuple(r) for r in with_keys(edges, numbers, "t", "r").select("t", "r", "n").collect()] == [("u003", "u007", 2)]
