@@ -12,7 +12,7 @@ from waveplan.operators.bridges import bridges
 from waveplan.operators.filters import ONPREM_ORG, delegate_grants
 from waveplan.operators.graph import (
     between_users, connected_components, edge_weights, grant_pairs, links, min_wave, numbered_edges, numbered_users, pick_most_voted,
-    user_keys, user_pairs,
+    user_keys, user_pairs, with_keys,
 )
 from waveplan.operators.reach import reach_counts
 from waveplan.session import cut_lineage, job_warehouse
@@ -89,7 +89,8 @@ def delegation_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def component_bridges_from(grants: DataFrame, users: DataFrame) -> DataFrame:
     """Pairs of users without whose delegation their component would fall into two parts, with both parts' sizes."""
-    found = bridges(user_pairs(edge_weights(grants, users)))
+    numbers = numbered_users(users)
+    found = with_keys(bridges(user_pairs(numbered_edges(grants, numbers))), numbers, "a", "b", "component")
     return found.select(F.col("b").alias("user_a"), F.col("a").alias("user_b"), "component", F.col("side_b").alias("side_a"),
                         F.col("side_a").alias("side_b"))
 
