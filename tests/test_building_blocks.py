@@ -7,6 +7,7 @@ from waveplan.operators.cleaning import (
     size_columns_to_gb, tag_source,
 )
 from waveplan.operators.joins import all_cloud_users, both_directions
+from waveplan.operators.peers import peer_lists
 from waveplan.plans.reports import publish_candidate_list, read_candidate_list
 
 
@@ -41,3 +42,13 @@ def test_published_candidate_list_reads_back(spark, sf0001):
     spark.catalog.dropTempView("PlanCandidates")
     from_table = read_candidate_list(spark, "PlanCandidates", warehouse=wh)
     assert from_table.count() == published.count()
+
+
+def test_peers_are_listed_and_counted_without_a_group_for_each(spark):
+    peers = spark.createDataFrame([("u", 1, "a", 2), ("u", 1, "a", 3), ("u", 1, "b", None), ("u", 1, "b", None), ("u", 1, None, 2), ("v", None, None, 1)],
+                                  "_u string, _w int, _name string, _pw int")
+    lists = peer_lists(peers, "names", "count")
+    assert {tuple(r) for r in lists.collect()} == {("u", 1, " a 2| a 3| b ", 2), ("v", None, None, 0)}
+    assert dict(lists.dtypes)["count"] == "bigint"
+    plan = lists._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("HashAggregate(") == 2

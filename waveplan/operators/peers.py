@@ -32,8 +32,11 @@ def peer_lists(peers: DataFrame, list_name: str, count_name: str) -> DataFrame:
 
 
 def peer_counts() -> Column:
-    """Distinct non-NULL peer principal names (an aggregate expression)."""
-    return F.count_distinct("_name")
+    """Distinct non-NULL peer principal names (an aggregate expression).
+
+    Collected as a set like the items beside them: a distinct count would make a group, with a set of its own, of every single peer first.
+    """
+    return F.size(F.collect_set("_name")).cast("bigint")
 
 
 def boundary_counts(boundary: DataFrame, owners: DataFrame, waves: DataFrame) -> DataFrame:
