@@ -3,7 +3,7 @@
 import random
 
 from helpers import frame
-from waveplan.operators.matching import comparable_name, similar_names
+from waveplan.operators.matching import EDITS, _parts, comparable_name, similar_names
 from waveplan.plans.directory import cloud_match_candidates_from
 
 
@@ -57,3 +57,8 @@ def test_candidates_share_a_sign_in_name_or_a_similar_one(spark):
         for i, (name, upn) in enumerate([("mariane  webber", "other@x"), ("Quite Different", "se@X "), ("Marianne", "y@x"), ("", "")])])
     rows = cloud_match_candidates_from(directory, cloud).collect()
     assert sorted(map(tuple, rows)) == [(guid(0), "c0", False, 2), (guid(1), "c1", True, edits("someone else", "quite different"))]
+
+
+def test_pieces_of_a_name_come_once_each(spark):
+    rows = _parts(spark.createDataFrame([("aaaaaaa",), ("é",), ("anna b",)], "name string"), EDITS).collect()
+    assert len(rows) == len(set(rows)) and {r["name"] for r in rows} == {"aaaaaaa", "é", "anna b"}

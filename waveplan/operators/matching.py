@@ -25,16 +25,20 @@ def _parts(names: DataFrame, shift: int) -> DataFrame:
     """(``name``, ``length``, ``part``, ``text``): what stands where names of ``length`` have each of their parts.
 
     With ``shift`` 0, these are the parts of the name itself; else the pieces up to ``shift`` places beside those
-    of all names up to ``shift`` characters shorter or longer.
+    of all names up to ``shift`` characters shorter or longer. A name's rows differ from one another.
     """
     own = F.length("name")
-    lengths = names.withColumn("length", F.explode(F.sequence(own - shift, own + shift)))
-    parts = lengths.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-    places = (parts.withColumns({"first": F.expr(f"length * part div {PARTS} + 1"), "end": F.expr(f"length * (part + 1) div {PARTS} + 1")})
-              .where(F.col("end") > F.col("first")).withColumn("shift", F.explode(F.sequence(F.lit(-shift), F.lit(shift)))))
-    inside = (F.col("first") + F.col("shift") >= 1) & (F.col("end") + F.col("shift") <= own + 1)
-    return places.where(inside).select("name", "length", "part", F.substring(
-        "name", F.col("first") + F.col("shift"), F.col("end") - F.col("first")).alias("text"))
+
+    def pieces(length: Column, part: Column) -> Column:
+        first, end = (F.floor(length * (part + n) / PARTS).cast("int") + 1 for n in (0, 1))
+        places = F.filter(F.sequence(F.lit(-shift), F.lit(shift)), lambda by: (end > first) & (first + by >= 1) & (end + by <= own + 1))
+        return F.transform(places, lambda by: F.struct(length.alias("length"), part.alias("part"), F.substring(
+            "name", first + by, end - first).alias("text")))
+
+    parts = F.sequence(F.lit(0), F.lit(PARTS - 1))
+    found = F.flatten(F.transform(F.sequence(own - shift, own + shift), lambda length: F.flatten(
+        F.transform(parts, lambda part: pieces(length, part)))))
+    return names.select("name", F.inline(F.array_distinct(found)))
 
 
 def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -44,7 +48,7 @@ def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
     longer name. Each distinct pair comes once.
     """
     filed = _parts(right.select("name").where("name is not null").distinct(), 0).withColumnRenamed("name", "right")
-    wanted = _parts(left.select("name").where("name is not null").distinct(), EDITS).withColumnRenamed("name", "left").distinct()
+    wanted = _parts(left.select("name").where("name is not null").distinct(), EDITS).withColumnRenamed("name", "left")
     pairs = wanted.join(filed, ["length", "part", "text"]).select("left", "right").distinct()
     distance = F.levenshtein("left", "right", EDITS)
     return (pairs.withColumn("distance", distance)
