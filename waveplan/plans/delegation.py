@@ -322,10 +322,11 @@ def balanced_wave_plan(spark: SparkSession, base_dir: str, cap: int = DEFAULT_WA
     reports how many pairs there are and how many of them the plan separates.
     """
     t = Tables(spark, base_dir)
-    users = cut_lineage(user_keys(t.user_master))
-    peers = cut_lineage(links(edge_weights(t.grants, t.user_master)).select("u", "p"))
-    plan = outside_peers(peers, balanced_waves(users, peers, cap)).select(
-        F.col("_k").alias("ObjectGUID"), F.col("wave").alias("proposed_wave"), F.col("outside").alias("outside_peers"))
+    numbers = numbered_users(t.user_master)
+    peers = cut_lineage(links(numbered_edges(t.grants, numbers)).select("u", "p"))
+    plan = outside_peers(peers, balanced_waves(numbers.select(F.col("id").alias("_k")), peers, cap))
+    plan = with_keys(plan.withColumnRenamed("_k", "ObjectGUID"), numbers, "ObjectGUID").select(
+        "ObjectGUID", F.col("wave").alias("proposed_wave"), F.col("outside").alias("outside_peers"))
     table = VersionedTable(spark, "balanced_wave_plan", warehouse or job_warehouse(spark, base_dir, "balanced_wave_plan"))
 
     def report(path: str) -> None:
