@@ -1,5 +1,7 @@
 """Past masters, list changes and the move calendar, each held against a full run or its rules."""
 
+import os
+import re
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -11,6 +13,7 @@ from waveplan.operators.normalize import normalize_mailbox_stats
 from waveplan.operators.sync import SyncError
 from waveplan.plans import history, list_changes, moves, reports, sync, waves
 from waveplan.schemas import MASTER_COLUMNS
+from waveplan.sources.staging import VersionedTable
 from waveplan.sources.tables import Tables
 
 
@@ -57,6 +60,34 @@ def test_changed_rows_turn_the_old_list_into_the_new_one(spark, sf0001, tmp_path
     assert list_changes.candidate_list_changes(spark, sf0001, warehouse=warehouse).count() == 0
 
 
+def test_a_published_list_follows_the_next_sync(spark, sf0001, tmp_path):
+    warehouse = str(tmp_path / "w")
+    list_changes.candidate_list_changes(spark, sf0001, warehouse=warehouse)
+    old = Counter(map(tuple, reports.read_candidate_list(spark, warehouse=warehouse).collect()))
+    landed = landed_folder(spark, sf0001, tmp_path / "next", F.crc32("ObjectGUID") % 9 != 0)
+    for name in ("recipients", "mailbox_stats", "mail_databases", "wave_members", "wave_edits", "grants"):
+        os.symlink(f"{sf0001}/{name}.parquet", f"{landed}/{name}.parquet")
+    changes = list_changes.candidate_list_changes(spark, landed, warehouse=warehouse).collect()
+    t = Tables(spark, landed)
+    stats = normalize_mailbox_stats(t.mailbox_stats, t.mail_databases, "EMD")
+    built = reports.candidate_list_from(t.recipients, sync.current_master(spark, landed, warehouse), stats,
+                                        VersionedTable(spark, "wave_plan", warehouse).read(), t.grants)
+    new = Counter(map(tuple, built.collect()))
+    assert Counter(map(tuple, reports.read_candidate_list(spark, warehouse=warehouse).collect())) == new != old
+    assert sum(copies if change == "added" else -copies for change, copies, *_ in changes) == new.total() - old.total()
+
+
+def test_list_rows_and_peer_lists_meet_by_user_alone(spark, sf0001):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = reports.candidate_list(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    keys = re.findall(r"hashpartitioning\((.*)\)", plan)
+    assert keys and not [k for k in keys if "isnull(Wave" in k]
+
 def test_no_server_is_overloaded_and_no_earlier_night_has_room(spark, sf001, tmp_path):
     window = 2.0
     found = moves.move_calendar(spark, sf001, window, str(tmp_path)).collect()

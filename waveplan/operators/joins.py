@@ -72,22 +72,20 @@ def delegate_pairs(grants: DataFrame, rights=DELEGATE_RIGHTS) -> DataFrame:
             .groupBy("_t", "_r").agg(F.count(F.lit(1)).alias("_n")))
 
 
-def cross_wave_peers(grants: DataFrame, users: DataFrame, waves: DataFrame, role: str,
-                     rights=DELEGATE_RIGHTS) -> DataFrame:
+def cross_wave_peers(pairs: DataFrame, users: DataFrame, waves: DataFrame, role: str) -> DataFrame:
     """Peers of each user that are unassigned or in another wave.
 
     ``role`` is the user's end of the grant: 'target' pairs it with its
     trustees, 'trustee' with its targets. Returns (``_u`` user, ``_w`` own
     wave, ``_name`` peer principal name, ``_pw`` peer wave). A peer counts when
     its wave is NULL or differs from the user's; for an unassigned user only
-    unassigned peers count. Grants are grouped to pairs before any
-    join, and in the same way for both roles, so that a report of both scans and
-    shuffles them once.
+    unassigned peers count. ``pairs`` are the ``delegate_pairs`` of the grants,
+    the same for both roles, so that a report of both scans and shuffles the grants once.
     """
     if role not in ROLES:
         raise ValueError(f"role must be one of {ROLES}")
     user_col, peer_col = ("_t", "_r") if role == "target" else ("_r", "_t")
-    p = delegate_pairs(grants, rights).select(F.col(user_col).alias("_u"), F.col(peer_col).alias("_p"))
+    p = pairs.select(F.col(user_col).alias("_u"), F.col(peer_col).alias("_p"))
     u = keyed_users(users)
     w = keyed_waves(waves)
     names = u.select(F.col("_uk").alias("_p"), F.col("userPrincipalName").alias("_name"))

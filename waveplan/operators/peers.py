@@ -24,19 +24,18 @@ def peer_lists(peers: DataFrame, list_name: str, count_name: str) -> DataFrame:
 
     The list is one value per user, as long as the user's distinct peers.
     """
-    lists = (peers.groupBy("_u", "_w")
-             .agg(F.sort_array(F.collect_set(peer_items(peers))).alias("_items"),
-                  peer_counts().alias(count_name)))
-    text = F.substr(F.array_join("_items", ""), F.lit(2))
-    return lists.select("_u", "_w", F.when(F.size("_items") > 0, text).alias(list_name), count_name)
+    item = F.struct(peer_items(peers).alias("item"), F.col("_name").alias("name"))
+    lists = peers.groupBy("_u", "_w").agg(F.collect_set(F.when(F.col("_name").isNotNull(), item)).alias("_peers"))
+    text = F.substr(F.array_join(F.sort_array("_peers.item"), ""), F.lit(2))
+    return lists.select("_u", "_w", F.when(F.size("_peers") > 0, text).alias(list_name), peer_counts("_peers.name").alias(count_name))
 
 
-def peer_counts() -> Column:
-    """Distinct non-NULL peer principal names (an aggregate expression).
+def peer_counts(names: str) -> Column:
+    """Distinct principal names in the list of a user's peers.
 
-    Collected as a set like the items beside them: a distinct count would make a group, with a set of its own, of every single peer first.
+    Counted in the list, which has a name once for each wave: a distinct count beside it would make a group of every single peer first.
     """
-    return F.size(F.collect_set("_name")).cast("bigint")
+    return F.size(F.array_distinct(names)).cast("bigint")
 
 
 def boundary_counts(boundary: DataFrame, owners: DataFrame, waves: DataFrame) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waveplan.functions.text import eq_ci, fold_trim
+from waveplan.functions.text import fold
 from waveplan.operators import waves as edits_ops
-from waveplan.operators.filters import ONPREM_ORG, delegate_grants
-from waveplan.operators.graph import grant_pairs
+from waveplan.operators.filters import ONPREM_ORG
+from waveplan.operators.joins import delegate_pairs
 from waveplan.operators.normalize import normalize_mailbox_stats
-from waveplan.plans.reports import candidate_list_from
-from waveplan.plans.sync import current_master, write_sync
+from waveplan.plans.reports import candidate_rows
+from waveplan.plans.sync import current_master, new_changes, write_sync
 from waveplan.plans.waves import PlanJob
 from waveplan.schemas import raw_schema
 from waveplan.session import cut_lineage, job_warehouse, run_id
@@ -23,37 +26,30 @@ SHOWN = ["ObjectGUID", "userPrincipalName", "employeeNumber", "enabled", "Distin
          "msExchMailboxGUID"]
 
 
-def _differing(before: DataFrame, after: DataFrame) -> DataFrame:
-    """(``_k``) folded GUIDs of rows that one table holds more often than the other."""
-    return before.exceptAll(after).unionByName(after.exceptAll(before)).select(fold_trim("ObjectGUID").alias("_k")).distinct()
+def _uneven(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that one table holds more often than the other, with ``_n``: how many more ``after`` has."""
+    both = before.withColumn("_n", F.lit(-1)).unionByName(after.withColumn("_n", F.lit(1)))
+    return both.groupBy(*before.columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
+
 
+def touched_users(synced: DataFrame, plan: tuple[DataFrame, DataFrame], pairs: DataFrame) -> DataFrame:
+    """(``_k``) users whose rows of the list may differ: their own data or waves changed, or those of someone they share grants with.
 
-def touched_users(master: tuple[DataFrame, DataFrame], plan: tuple[DataFrame, DataFrame], grants: DataFrame) -> DataFrame:
-    """(``_k``) users whose rows of the list may differ: their own data or waves changed, or those of someone they share grants with."""
-    own = cut_lineage(_differing(*[m.select(*SHOWN) for m in master])
-                      .unionByName(_differing(*[p.select("Wave", "ObjectGUID") for p in plan])).distinct())
-    pairs = grant_pairs(delegate_grants(grants), F.count(F.lit(1)).alias("n"))
+    ``synced`` is the change set of the master's sync, ``plan`` the wave plan before and after, ``pairs`` the delegate pairs.
+    """
+    same = [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in SHOWN]
+    users = synced.where(~reduce(and_, same)).select(fold(F.coalesce("new_ObjectGUID", "old_ObjectGUID")).alias("_k"))
+    moved = _uneven(*[p.select("Wave", "ObjectGUID") for p in plan]).select(fold("ObjectGUID").alias("_k"))
+    own = cut_lineage(users.unionByName(moved).distinct())
     peers = [pairs.join(own.withColumnRenamed("_k", end), end, "left_semi").select(F.col(other).alias("_k"))
-             for end, other in (("t", "r"), ("r", "t"))]
+             for end, other in (("_t", "_r"), ("_r", "_t"))]
     return cut_lineage(own.unionByName(peers[0]).unionByName(peers[1]).distinct())
 
 
-def list_rows_of(touched: DataFrame, recipients: DataFrame, users: DataFrame, stats: DataFrame, waves: DataFrame,
-                 grants: DataFrame) -> DataFrame:
-    """The candidate list's rows of the ``touched`` users alone."""
-    own = recipients.where(eq_ci("SourceOrganization", ONPREM_ORG)).join(touched, fold_trim("Guid") == F.col("_k"), "left_semi")
-    cloud = recipients.where(~eq_ci("SourceOrganization", ONPREM_ORG))
-    theirs = grants.join(touched, (fold_trim("TargetObjectGUID") == F.col("_k")), "left_semi").unionByName(
-        grants.join(touched, (fold_trim("TrusteeObjectGUID") == F.col("_k")), "left_semi"))
-    # A grant between two touched users comes twice; the list counts distinct peers.
-    return candidate_list_from(own.unionByName(cloud), users, stats, waves, theirs)
-
-
 def list_difference(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows that two lists hold in different numbers: ``change``, ``copies``, then the list's columns."""
-    both = before.withColumn("_n", F.lit(-1)).unionByName(after.withColumn("_n", F.lit(1)))
-    found = both.groupBy(*before.columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
-    return found.select(F.when(F.col("_n") > 0, "added").otherwise("removed").alias("change"), F.abs("_n").alias("copies"), *before.columns)
+    return _uneven(before, after).select(F.when(F.col("_n") > 0, "added").otherwise("removed").alias("change"),
+                                         F.abs("_n").alias("copies"), *before.columns)
 
 
 def candidate_list_changes(spark: SparkSession, base_dir: str, warehouse: str | None = None,
@@ -74,14 +70,19 @@ def candidate_list_changes(spark: SparkSession, base_dir: str, warehouse: str |
     new_plan = job.table.read(raw_schema("wave_members"), version=plan)
 
     stats = cut_lineage(normalize_mailbox_stats(t.mailbox_stats, t.mail_databases, ONPREM_ORG))
-    touched = touched_users((old_master, new_master), (job.plan, new_plan), t.grants)
-    before = cut_lineage(list_rows_of(touched, t.recipients, old_master, stats, job.plan, t.grants))
-    after = cut_lineage(list_rows_of(touched, t.recipients, new_master, stats, new_plan, t.grants))
+    pairs = cut_lineage(delegate_pairs(t.grants))
+    touched = touched_users(new_changes(masters, master), (job.plan, new_plan), pairs)
+    after = cut_lineage(candidate_rows(t.recipients, new_master, stats, new_plan, pairs, only=touched))
     lists = VersionedTable(spark, name, warehouse)
     published = lists.read()
     if published is None:
-        published = candidate_list_from(t.recipients, old_master, stats, job.plan, t.grants)
-    untouched = published.join(touched, fold_trim("ObjectGUID") == F.col("_k"), "left_anti")
+        # The whole list is built once, and holds the touched users' old rows too.
+        built = candidate_rows(t.recipients, old_master, stats, job.plan, pairs)
+        marked = cut_lineage(built.join(touched.withColumn("_touched", F.lit(True)), fold("ObjectGUID") == F.col("_k"), "left").drop("_k"))
+        before, untouched = [marked.where(rows).drop("_touched") for rows in (F.col("_touched").isNotNull(), F.col("_touched").isNull())]
+    else:
+        before = cut_lineage(candidate_rows(t.recipients, old_master, stats, job.plan, pairs, only=touched))
+        untouched = published.join(touched, fold("ObjectGUID") == F.col("_k"), "left_anti")
     lists.write(untouched.unionByName(after))
     masters.commit(master)
     job.table.commit(plan)

@@ -10,7 +10,7 @@ aggregation or a distinct on the join key before joining them to users.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveplan.functions.text import fold
@@ -19,7 +19,7 @@ from waveplan.operators.filters import (
     CLOUD_ORG, DELEGATE_RIGHTS, ONPREM_ORG, cloud_recipients, onprem_mailboxes, reportable_grants, wave_roster,
 )
 from waveplan.operators.joins import (
-    both_directions, cross_wave_peers, grants_with_known_status, keyed_waves, mailbox_owners,
+    both_directions, cross_wave_peers, delegate_pairs, grants_with_known_status, keyed_waves, mailbox_owners,
     wave_boundary_grants, with_cloud_counterpart, with_mailbox_stats, with_wave,
 )
 from waveplan.operators.normalize import normalize_mailbox_stats
@@ -92,6 +92,35 @@ def top_trustees(spark: SparkSession, base_dir: str, min_count: int = 10, exclud
 
 # ----------------------------------------------------------------- candidate list
 
+def candidate_rows(recipients: DataFrame, users: DataFrame, stats_staging: DataFrame, waves: DataFrame, pairs: DataFrame,
+                   onprem_org: str = ONPREM_ORG, cloud_org: str = CLOUD_ORG, only: DataFrame | None = None) -> DataFrame:
+    """The candidate list's rows in no order, from the ``delegate_pairs`` of the grants.
+
+    ``only`` limits them to the users with these folded GUIDs (``_k``).
+    """
+    mailboxes = onprem_mailboxes(recipients, onprem_org)
+    of_targets = of_trustees = pairs
+    if only is not None:
+        mailboxes, of_targets, of_trustees = [
+            rows.join(only.withColumnRenamed("_k", key), key, "left_semi") for rows, key in ((mailboxes, "_ek"), (pairs, "_t"), (pairs, "_r"))]
+    owners = mailbox_owners(mailboxes, users)
+    twins = with_cloud_counterpart(owners, cloud_recipients(recipients, cloud_org))
+    base = with_wave(with_mailbox_stats(twins, stats_staging), waves)
+    trustees = peer_lists(cross_wave_peers(of_targets, users, waves, "target"), "TrusteeAndWave", "TrusteeCount")
+    targets = peer_lists(cross_wave_peers(of_trustees, users, waves, "trustee"), "TargetAndWave", "TargetCount")
+
+    def of_row(lists: DataFrame) -> Column:
+        # Not a null-safe equality: as a join key, the wave would have rows and lists, both dealt out by user, shuffled again.
+        same_wave = F.coalesce(base["Wave"] == lists["_w"], base["Wave"].isNull() & lists["_w"].isNull())
+        return (base["_uk"] == lists["_u"]) & same_wave
+
+    out = base.join(trustees, of_row(trustees), "left").drop("_u", "_w").join(targets, of_row(targets), "left")
+    return out.select(*PREFIX_COLUMNS, "EOLRecipientType", "EOLPrimarySMTP", "ItemCount", "TotalItemSizeInGB",
+                      "DeletedItemCount", "TotalDeletedItemSizeInGB", "TrusteeAndWave",
+                      F.coalesce("TrusteeCount", F.lit(0)).alias("TrusteeCount"), "TargetAndWave",
+                      F.coalesce("TargetCount", F.lit(0)).alias("TargetCount"), "Wave")
+
+
 def candidate_list_from(recipients: DataFrame, users: DataFrame, stats_staging: DataFrame,
                         waves: DataFrame, grants: DataFrame, onprem_org: str = ONPREM_ORG,
                         cloud_org: str = CLOUD_ORG, rights=DELEGATE_RIGHTS) -> DataFrame:
@@ -101,20 +130,8 @@ def candidate_list_from(recipients: DataFrame, users: DataFrame, stats_staging:
     Rows multiply with repeated recipients, statistics and wave rows, as the
     joins dictate; nothing is deduplicated silently.
     """
-    owners = mailbox_owners(onprem_mailboxes(recipients, onprem_org), users)
-    twins = with_cloud_counterpart(owners, cloud_recipients(recipients, cloud_org))
-    base = with_wave(with_mailbox_stats(twins, stats_staging), waves)
-    trustees = peer_lists(cross_wave_peers(grants, users, waves, "target", rights), "TrusteeAndWave", "TrusteeCount")
-    targets = peer_lists(cross_wave_peers(grants, users, waves, "trustee", rights), "TargetAndWave", "TargetCount")
-    out = (base
-           .join(trustees, (base["_uk"] == trustees["_u"]) & base["Wave"].eqNullSafe(trustees["_w"]), "left")
-           .drop("_u", "_w")
-           .join(targets, (base["_uk"] == targets["_u"]) & base["Wave"].eqNullSafe(targets["_w"]), "left"))
-    return (out.select(*PREFIX_COLUMNS, "EOLRecipientType", "EOLPrimarySMTP", "ItemCount", "TotalItemSizeInGB",
-                       "DeletedItemCount", "TotalDeletedItemSizeInGB", "TrusteeAndWave",
-                       F.coalesce("TrusteeCount", F.lit(0)).alias("TrusteeCount"), "TargetAndWave",
-                       F.coalesce("TargetCount", F.lit(0)).alias("TargetCount"), "Wave")
-            .orderBy(F.col("Wave").asc_nulls_first()))
+    rows = candidate_rows(recipients, users, stats_staging, waves, delegate_pairs(grants, rights), onprem_org, cloud_org)
+    return rows.orderBy(F.col("Wave").asc_nulls_first())
 
 
 def candidate_list(spark: SparkSession, base_dir: str, onprem_org: str = ONPREM_ORG,

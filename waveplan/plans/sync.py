@@ -12,6 +12,7 @@ ID of a user who left is never given to another, however many syncs lie between.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waveplan.operators.sync import (
     assign_ids, attribute_changes, changes_of, check_snapshot, high_water_mark, matched_users, new_user_guids, snapshot_of,
@@ -92,6 +93,12 @@ def write_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG, all
         staged.unpersist()
 
 
+def new_changes(table: VersionedTable, version: int) -> DataFrame:
+    """The change set written beside ``version`` of the master, without rows if that version is already the published one."""
+    found = table.spark.read.parquet(f"{table.version_path(version)}/changes")
+    return found.where(F.lit(version != table.current_version()))
+
+
 def run_sync(spark: SparkSession, base_dir: str, org: str = DIRECTORY_ORG, allow_empty: bool = False,
              warehouse: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The next master and its change set, as published by the sync."""
